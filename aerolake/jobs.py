@@ -7,11 +7,14 @@ The run clock and request bases come from ``RunSettings.from_session``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolake.operators import facts, readings, stations, weather
 from aerolake.operators import indicators as ind
-from aerolake.plans import analytics, dashboard, incremental, reports, views
+from aerolake.operators.merge import lineage_cut
+from aerolake.plans import analytics, constraints, dashboard, incremental, reports, views, warehouse
 from aerolake.plans.landing import Landing
+from aerolake.settings import new_run_dir
 
 
 def _land(spark: SparkSession, landing_dir: str) -> Landing:
@@ -314,3 +317,77 @@ def refresh_start(spark: SparkSession, landing_dir: str) -> DataFrame:
 def refresh_finish(spark: SparkSession, landing_dir: str) -> DataFrame:
     land = _land(spark, landing_dir)
     return incremental.finish_refresh(land.refresh_log, land.fact, land.indicators, land.as_of)
+
+
+# stored warehouse workflows --------------------------------------------------------
+
+def _fresh_root(spark: SparkSession, label: str) -> str:
+    return new_run_dir(spark, label)
+
+
+def full_rebuild(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rebuild a fresh warehouse from the landing folder (run log kept) and return its hourly fact."""
+    land = _land(spark, landing_dir)
+    root = _fresh_root(spark, "warehouse")
+    wh = warehouse.Warehouse(spark, root)
+    warehouse.seed_run_log(wh, land.refresh_log)
+    return warehouse.full_rebuild(spark, root, land)
+
+
+def pollution_only_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Pollution-only run against the landed weather; returns the stored hourly fact."""
+    land = _land(spark, landing_dir)
+    return warehouse.pollution_only_refresh(spark, _fresh_root(spark, "warehouse"), land)
+
+
+def schema_init(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Create every table of a fresh warehouse, land the raw responses into staging,
+    and report each table's creation, column count and rows."""
+    land = _land(spark, landing_dir)
+    root = _fresh_root(spark, "warehouse")
+    created = warehouse.init_tables(spark, root)
+    wh = warehouse.Warehouse(spark, root)
+    wh.replace("stg_pollution_json_raw", land.locations)
+    wh.replace("stg_sensor_measurements_raw", land.measurements)
+    wh.replace("stg_meteo_json_raw", land.weather_raw)
+    counts = None
+    for name in warehouse.TABLES:
+        part = wh.read(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        counts = part if counts is None else counts.unionByName(part)
+    return created.join(counts, "table_name")
+
+
+def column_cleanup(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rebuild a fresh warehouse, then drop the columns declared unused (twice: the second run
+    changes nothing); returns what each run dropped."""
+    land = _land(spark, landing_dir)
+    root = _fresh_root(spark, "warehouse")
+    warehouse.full_rebuild(spark, root, land)
+    first = warehouse.column_cleanup(spark, root).withColumn("run", F.lit(1))
+    first = lineage_cut(first)
+    second = warehouse.column_cleanup(spark, root).withColumn("run", F.lit(2))
+    return first.unionByName(second)
+
+
+def constraint_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Key, reference, not-null and length violations of every table a full load would write."""
+    land = _land(spark, landing_dir)
+    weather_rows = land.weather
+    tables = {
+        "dim_pays": land.countries,
+        "dim_station": land.stations,
+        "dim_temps": land.calendar,
+        "dim_polluant": facts.pollutant_dimension(spark),
+        "dim_meteo_classe": weather.weather_classes(weather_rows).unionByName(
+            weather.weather_load_classes(land.weather_raw)).distinct(),
+        "fait_pollution_heure": land.fact,
+        "fait_indicateur_air_annuel": land.indicators,
+        "stg_pollution_mesure": land.staged,
+    }
+    return constraints.constraint_violations(tables)
+
+
+def window_catchup(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Seven-day backfill replay per station and pollutant: windows needed, hours loaded, stall point."""
+    land = _land(spark, landing_dir)
+    return incremental.window_catchup(land.fact, land.sensors, land.stations, land.as_of)

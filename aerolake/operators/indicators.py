@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions import rules
 from aerolake.functions.columns import ntz_lit, whole_match
+from aerolake.operators.merge import fail_on_repeated_keys
 from aerolake.sources.raw import read_landed
 
 INDICATOR_COLUMNS = ["pays_code", "annee", "indicator_code", "indicator_nom", "indicator_valeur",
@@ -71,15 +72,6 @@ def indicator_load(csvs: dict[str, DataFrame], countries: DataFrame, as_of: dt.d
     return fail_on_repeated_keys(rows, ["pays_code", "annee", "indicator_code"])
 
 
-def fail_on_repeated_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Passes rows through, raising an error if a key occurs more than once in the batch."""
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    message = F.concat(F.lit("key repeated in batch: "), F.concat_ws("|", *[F.col(k).cast("string") for k in keys]))
-    return (rows.withColumn("_n", n)
-            .withColumn("_n", F.when(F.col("_n") == 1, F.col("_n")).otherwise(F.raise_error(message)))
-            .drop("_n"))
-
-
 def indicator_rejects(csvs: dict[str, DataFrame], countries: DataFrame) -> DataFrame:
     """Raw rows the annual load drops, with the first failing rule; repeated rows kept."""
     active = countries.filter(F.col("source_active_station")).select(

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions import rules
-from aerolake.functions.columns import iso_utc_text, ntz_lit
+from aerolake.functions.columns import iso_utc_text, ntz_lit, ntz_micros
 
 _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 WEATHER_VARIABLES = ["temperature_2m", "relative_humidity_2m", "wind_speed_10m", "precipitation"]
@@ -155,3 +157,50 @@ def finish_refresh(log: DataFrame, fact: DataFrame, indicator_fact: DataFrame, a
         pick(F.col("_pollution_after"), "pollution_rows_after"), "annual_indicator_rows_before",
         pick(F.col("_indicator_after"), "annual_indicator_rows_after"),
         pick(F.lit(FINISHED_MESSAGE), "message"))
+
+
+# backfill -----------------------------------------------------------------------
+
+_CATCHUP_OUT = ("station_code string, parameter_code string, windows long, loaded_hours long, "
+                "last_loaded_utc timestamp_ntz, status string, stalled_from_utc timestamp_ntz")
+
+
+def _walk_windows(pdf):
+    """Replays the seven-day loader over one series' sorted fact hours (epoch microseconds)."""
+    hours = np.sort(pdf["h"].dropna().to_numpy(dtype="int64"))
+    start, stop = int(pdf["start"].iloc[0]), int(pdf["stop"].iloc[0])
+    width, step = int(pdf["width"].iloc[0]), 3_600_000_000
+    windows, loaded, last, status, stalled = 0, 0, None, "caught_up", None
+    frm = max(start, int(hours[0])) if len(hours) else start
+    while frm <= stop:
+        to = min(frm + width, stop)
+        windows += 1
+        lo, hi = np.searchsorted(hours, frm, "left"), np.searchsorted(hours, to, "right")
+        if hi <= lo:
+            status, stalled = "stalled", frm
+            break
+        loaded += int(hi - lo)
+        last = int(hours[hi - 1])
+        frm = last + step
+    to_ts = (lambda v: None if v is None else pd.Timestamp(v, unit="us"))
+    return pd.DataFrame([{
+        "station_code": pdf["station_code"].iloc[0], "parameter_code": pdf["parameter_code"].iloc[0],
+        "windows": windows, "loaded_hours": loaded, "last_loaded_utc": to_ts(last), "status": status,
+        "stalled_from_utc": to_ts(stalled)}])
+
+
+def window_catchup(fact: DataFrame, sensors: DataFrame, station_dim: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Backfill plan per station and pollutant: repeat seven-day windows from the series'
+    earliest available reading (not before the station's first one), each upsert moving the mark to the window's latest fact hour, until the
+    series reaches its last reading (or the clock) or a window loads nothing (stall).
+
+    Each series is one group holding at most one row per hour of its span, so the
+    per-series replay in pandas is bounded by time, not by data volume.
+    """
+    series = sensors.select("station_code", "parameter_code").distinct()
+    st = station_dim.select("station_code", ntz_micros(F.col("datetime_first_utc")).alias("start"),
+                            F.least(ntz_micros(F.col("datetime_last_utc")), ntz_micros(ntz_lit(as_of))).alias("stop"))
+    hours = fact.select("station_code", "parameter_code", ntz_micros(F.col("date_heure_utc")).alias("h"))
+    rows = (series.join(st, "station_code").join(hours, ["station_code", "parameter_code"], "left")
+            .withColumn("width", F.lit(rules.WINDOW_DAYS * 86_400_000_000)))
+    return rows.groupBy("station_code", "parameter_code").applyInPandas(_walk_windows, _CATCHUP_OUT)
