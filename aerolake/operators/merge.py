@@ -142,3 +142,37 @@ def drop_columns(spark: SparkSession, path: str, names: list[str]) -> list[str]:
     if present:
         write_table(lineage_cut(current.drop(*present)), path, "overwrite")
     return present
+
+
+def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Rewrites only the partitions present in ``df`` (rerunning the same write is a no-op)."""
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_table(df, path, "overwrite", partition_by)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+
+
+def replace_keys(spark: SparkSession, path: str, rows: DataFrame, touched: DataFrame, keys: list[str],
+                 partition_by: list[str], preserve: list[str] | None = None) -> None:
+    """Makes the table hold exactly ``rows`` for every key in ``touched``.
+
+    Touched keys absent from ``rows`` are deleted; other keys of the touched
+    partitions are kept; ``preserve`` columns keep their stored value for keys that
+    already existed.  Only the touched partitions are read and rewritten.
+    """
+    preserve = preserve or []
+    if not table_exists(spark, path):
+        write_table(rows, path, "overwrite", partition_by)
+        return
+    existing = read_table(spark, path, rows.schema).select(*rows.columns)
+    parts = touched.select(*partition_by).distinct()
+    existing = existing.join(parts, partition_by, "left_semi")
+    kept = existing.join(touched.select(*keys), keys, "left_anti")
+    if preserve:
+        old = existing.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in preserve])
+        rows = rows.join(old, keys, "left").select(
+            *[F.coalesce(F.col(f"_old_{c}"), F.col(c)).alias(c) if c in preserve else F.col(c)
+              for c in rows.columns])
+    result = lineage_cut(kept.unionByName(rows))
+    overwrite_partitions(spark, result, path, partition_by)
