@@ -1,19 +1,16 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+"""Reference SQL (DuckDB dialect) per query name, for cross-checking the Spark jobs.
 
-Each ``.sql`` file sits beside the code of the query it checks and is named after
-it.  The SQL reads the landed tables as views named after them.
+The statements live beside the code they check (``operators/sql_checks.py`` and
+``plans/sql_checks.py``) and read the landed tables as views named after them.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-_ROOT = Path(__file__).parent
-
-
-def sql_files() -> dict[str, Path]:
-    return {p.stem: p for p in sorted(_ROOT.rglob("*.sql"))}
+from aerolake.operators import sql_checks as load_sql
+from aerolake.plans import sql_checks as plan_sql
 
 
 def all_sql() -> dict[str, str]:
-    return {name: path.read_text() for name, path in sql_files().items()}
+    out = dict(load_sql.SQL_BY_QUERY)
+    out.update(plan_sql.SQL_BY_QUERY)
+    return out
