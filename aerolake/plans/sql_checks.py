@@ -1,17 +1,199 @@
-"""Reference SQL (DuckDB dialect) for views, reports and the run log, composed from
-the load fragments in ``aerolake.operators.sql_checks``."""
+"""Reference SQL (DuckDB dialect) for views, reports, dashboard cards and the run log,
+composed from the load fragments in ``aerolake.operators.sql_checks``."""
 
 from aerolake.operators.sql_checks import (
     COUNTRIES_CTE, FACT_CTE, HOURLY_CTE, INDICATORS_CTE, READINGS_CTE, STATIONS_CTE, WEATHER_CTE,
 )
 
 _FACT_WITH = f"WITH {STATIONS_CTE},\n{COUNTRIES_CTE},\n{READINGS_CTE},\n{HOURLY_CTE},\n{WEATHER_CTE},\n{FACT_CTE}"
+_WIDE = (f"{_FACT_WITH},\nwide AS (SELECT f.*, s.pays_code, s.station_nom, s.ville, c.pays_nom, c.continent, "
+         "CAST(year(f.date_heure_utc) AS SMALLINT) AS annee, CAST(month(f.date_heure_utc) AS SMALLINT) AS mois, "
+         "CASE WHEN month(f.date_heure_utc) IN (12, 1, 2) THEN 'Hiver' WHEN month(f.date_heure_utc) IN (3, 4, 5) "
+         "THEN 'Printemps' WHEN month(f.date_heure_utc) IN (6, 7, 8) THEN 'Ete' ELSE 'Automne' END AS saison "
+         "FROM fact f JOIN stations s USING (station_code) JOIN countries c ON c.pays_code = s.pays_code)")
 
-REFRESH_STATUS_SQL = """
-SELECT *, pollution_rows_after - pollution_rows_before AS pollution_rows_added,
+_LOG_STATUS = """SELECT *, pollution_rows_after - pollution_rows_before AS pollution_rows_added,
        annual_indicator_rows_after - annual_indicator_rows_before AS annual_indicator_rows_added
 FROM refresh_log"""
 
+REFRESH_STATUS_SQL = _LOG_STATUS
+
+RECENT_REFRESHES_SQL = f"SELECT * FROM ({_LOG_STATUS}) ORDER BY started_at_utc DESC, id_refresh DESC LIMIT 5"
+
+LATEST_RUNNING_REFRESH_SQL = """SELECT * FROM refresh_log WHERE status = 'running' AND refresh_type = 'incremental'
+ORDER BY started_at_utc DESC, id_refresh DESC LIMIT 1"""
+
+STATION_YEARLY_POLLUTION_SQL = f"""{_FACT_WITH},
+cat AS (SELECT * FROM (VALUES ('co', 'Carbon monoxide'), ('no', 'Nitric oxide'), ('no2', 'Nitrogen dioxide'),
+    ('nox', 'Nitrogen oxides'), ('o3', 'Ozone'), ('pm10', 'Particulate matter 10'),
+    ('pm25', 'Particulate matter 2.5'), ('so2', 'Sulfur dioxide')) v(parameter_code, parameter_nom))
+SELECT c.pays_nom, f.station_code, s.station_nom, CAST(year(f.date_heure_utc) AS SMALLINT) AS annee,
+    f.parameter_code, cat.parameter_nom, avg(CAST(f.valeur AS DOUBLE)) AS valeur_moyenne,
+    avg(CAST(f.indice_aqi AS DOUBLE)) AS aqi_moyen, count(*) FILTER (WHERE f.seuil_oms_depasse) AS nb_depassements,
+    avg(CAST(f.temperature_c AS DOUBLE)) AS temperature_moyenne_c,
+    avg(CAST(f.humidite_relative_pct AS DOUBLE)) AS humidite_moyenne_pct,
+    max(f.inserted_at_utc) AS latest_inserted_at_utc
+FROM fact f JOIN stations s USING (station_code) JOIN countries c ON c.pays_code = s.pays_code
+JOIN cat USING (parameter_code)
+GROUP BY c.pays_nom, f.station_code, s.station_nom, year(f.date_heure_utc), f.parameter_code, cat.parameter_nom"""
+
+ACTIVE_STATION_COUNTRIES_SQL = f"""WITH {STATIONS_CTE},\n{COUNTRIES_CTE}
+SELECT c.pays_code, c.pays_nom, count(*) AS active_station_count,
+       max(s.datetime_last_utc) AS latest_station_measurement_utc
+FROM countries c JOIN stations s ON s.pays_code = c.pays_code GROUP BY c.pays_code, c.pays_nom"""
+
+ACTIVE_COUNTRY_INDICATORS_SQL = f"""WITH {STATIONS_CTE},\n{COUNTRIES_CTE},\n{INDICATORS_CTE}
+SELECT i.pays_code, c.pays_nom, i.annee, i.indicator_code, i.indicator_nom, i.indicator_valeur, i.unite,
+       i.source_fichier, i.inserted_at_utc
+FROM indicators i JOIN countries c ON c.pays_code = i.pays_code WHERE c.source_active_station"""
+
+STATION_VS_COUNTRY_PM25_SQL = f"""{_FACT_WITH},\n{INDICATORS_CTE},
+yearly AS (SELECT s.pays_code, CAST(year(f.date_heure_utc) AS SMALLINT) AS annee,
+    avg(CAST(f.valeur AS DOUBLE)) AS station_pm25_moyen, avg(CAST(f.indice_aqi AS DOUBLE)) AS station_pm25_aqi_moyen,
+    count(*) AS station_pm25_nb_mesures, max(f.inserted_at_utc) AS latest_inserted_at_utc
+    FROM fact f JOIN stations s USING (station_code) WHERE f.parameter_code = 'pm25' GROUP BY ALL)
+SELECT y.pays_code, c.pays_nom, y.annee, y.station_pm25_moyen, y.station_pm25_aqi_moyen, y.station_pm25_nb_mesures,
+    i.indicator_valeur AS country_pm25_exposure,
+    y.station_pm25_moyen - CAST(i.indicator_valeur AS DOUBLE) AS ecart_station_vs_pays_pm25, y.latest_inserted_at_utc
+FROM yearly y JOIN indicators i ON i.pays_code = y.pays_code AND i.annee = y.annee
+    AND i.indicator_code = 'PM25_EXPOSURE'
+JOIN countries c ON c.pays_code = y.pays_code"""
+
+TABLE_ROW_COUNTS_SQL = f"""{_FACT_WITH},\n{INDICATORS_CTE}
+SELECT 'dim_pays' AS check_name, (SELECT count(*) FROM countries) AS rows
+UNION ALL SELECT 'dim_station', (SELECT count(*) FROM stations)
+UNION ALL SELECT 'fait_pollution_heure', (SELECT count(*) FROM fact)
+UNION ALL SELECT 'fait_indicateur_air_annuel', (SELECT count(*) FROM indicators)"""
+
+COUNTRY_LISTING_SQL = f"""WITH {STATIONS_CTE},\n{COUNTRIES_CTE}
+SELECT pays_code, pays_nom, continent, source_active_station FROM countries ORDER BY pays_code"""
+
+STATION_MAP_SQL = f"""WITH {STATIONS_CTE},\n{COUNTRIES_CTE}
+SELECT s.station_code, s.station_nom, s.ville, c.pays_nom, s.latitude, s.longitude
+FROM stations s JOIN countries c ON c.pays_code = s.pays_code"""
+
+KPI_SUMMARY_SQL = f"""{_WIDE}
+SELECT (SELECT count(*) FROM countries) AS active_countries, (SELECT count(*) FROM stations) AS active_stations,
+    count(*) AS measurements, avg(CAST(indice_aqi AS DOUBLE)) AS mean_aqi,
+    CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE seuil_oms_depasse)) / count(*) END AS exceedance_rate,
+    max(inserted_at_utc) AS last_inserted_at_utc
+FROM wide"""
+
+POLLUTANT_TREND_SQL = f"""{_WIDE}
+SELECT parameter_code, annee, mois, avg(CAST(valeur AS DOUBLE)) AS valeur_moyenne,
+    avg(CAST(indice_aqi AS DOUBLE)) AS aqi_moyen, count(*) AS nb_mesures
+FROM wide GROUP BY parameter_code, annee, mois"""
+
+CRITICAL_PLACES_SQL = f"""{_WIDE},
+per AS (SELECT station_code, any_value(station_nom) AS station_nom, any_value(pays_nom) AS pays_nom,
+    avg(CAST(indice_aqi AS DOUBLE)) AS aqi_moyen, count(*) AS nb_mesures FROM wide GROUP BY station_code)
+SELECT CAST(row_number() OVER (ORDER BY aqi_moyen DESC, station_nom, station_code) AS INTEGER) AS rang,
+    station_code, station_nom, pays_nom, aqi_moyen, nb_mesures
+FROM per ORDER BY rang LIMIT 10"""
+
+CRITICAL_CITIES_SQL = f"""{_WIDE},
+per AS (SELECT ville, pays_code, avg(CAST(indice_aqi AS DOUBLE)) AS aqi_moyen,
+    count(DISTINCT station_code) AS nb_stations, count(*) AS nb_mesures FROM wide GROUP BY ville, pays_code)
+SELECT CAST(row_number() OVER (ORDER BY aqi_moyen DESC, ville, pays_code) AS INTEGER) AS rang,
+    ville, pays_code, aqi_moyen, nb_stations, nb_mesures
+FROM per ORDER BY rang LIMIT 10"""
+
+CONTINENT_COMPARISON_SQL = f"""{_WIDE}
+SELECT continent, parameter_code, avg(CAST(valeur AS DOUBLE)) AS valeur_moyenne,
+    avg(CAST(indice_aqi AS DOUBLE)) AS aqi_moyen,
+    (count(*) FILTER (WHERE seuil_oms_depasse)) / count(*) AS taux_depassement,
+    count(DISTINCT station_code) AS nb_stations, count(*) AS nb_mesures
+FROM wide GROUP BY continent, parameter_code"""
+
+EXCEEDANCES_BY_SEASON_SQL = f"""{_WIDE}
+SELECT saison, parameter_code, count(*) AS nb_mesures, count(*) FILTER (WHERE seuil_oms_depasse) AS nb_depassements,
+    (count(*) FILTER (WHERE seuil_oms_depasse)) / count(*) AS taux_depassement
+FROM wide GROUP BY saison, parameter_code"""
+
+WEATHER_IMPACT_SQL = f"""{_FACT_WITH}
+SELECT temp_bande, humidite_bande, vent_bande, pluie_classe, parameter_code, count(*) AS nb_mesures,
+    avg(CAST(valeur AS DOUBLE)) AS valeur_moyenne, avg(CAST(indice_aqi AS DOUBLE)) AS aqi_moyen,
+    avg(CAST(temperature_c AS DOUBLE)) AS temperature_moyenne_c,
+    avg(CAST(humidite_relative_pct AS DOUBLE)) AS humidite_moyenne_pct,
+    (count(*) FILTER (WHERE seuil_oms_depasse)) / count(*) AS taux_depassement
+FROM fact GROUP BY ALL"""
+
+DRILLDOWN_SQL = f"""{_WIDE}
+SELECT CAST(4 - grouping(pays_code) - grouping(station_code) - grouping(parameter_code) - grouping(annee) AS INTEGER)
+        AS niveau,
+    pays_code, station_code, parameter_code, annee, avg(CAST(indice_aqi AS DOUBLE)) AS aqi_moyen,
+    count(*) AS nb_mesures, count(*) FILTER (WHERE seuil_oms_depasse) AS nb_depassements
+FROM wide GROUP BY ROLLUP (pays_code, station_code, parameter_code, annee)"""
+
+FILTERED_FACTS_SQL = f"""{_WIDE}
+SELECT station_code, date_heure_utc, parameter_code, valeur, indice_aqi, seuil_oms_depasse, pays_code, continent,
+    ville, annee
+FROM wide WHERE pays_code = 'FRA' AND annee = 2024 AND parameter_code = 'pm25'"""
+
+FACT_NULL_CELLS_SQL = f"""{_FACT_WITH}
+SELECT 'fait_pollution_heure_null_cells' AS check_name,
+    CAST(sum((station_code IS NULL)::INT + (date_heure_utc IS NULL)::INT + (parameter_code IS NULL)::INT
+        + (temp_bande IS NULL OR humidite_bande IS NULL OR vent_bande IS NULL OR pluie_classe IS NULL)::INT
+        + (valeur IS NULL)::INT + (unite IS NULL)::INT + (indice_aqi IS NULL)::INT
+        + (seuil_oms_depasse IS NULL)::INT + (temperature_c IS NULL)::INT + (humidite_relative_pct IS NULL)::INT
+        + (vitesse_vent_10m_ms IS NULL)::INT + (precipitation_mm IS NULL)::INT + (rain_flag IS NULL)::INT)
+        AS BIGINT) AS null_cells
+FROM fact"""
+
+READINGS_WITHOUT_WEATHER_SQL = f"""WITH {STATIONS_CTE},\n{READINGS_CTE},\n{HOURLY_CTE},\n{WEATHER_CTE}
+SELECT h.station_code, count(*) AS nb_heures, min(h.bucket_utc) AS premiere_heure, max(h.bucket_utc) AS derniere_heure
+FROM hourly h WHERE h.station_code IN (SELECT station_code FROM stations)
+  AND NOT EXISTS (SELECT 1 FROM weather w WHERE w.station_code = h.station_code AND w.bucket_utc = h.bucket_utc)
+GROUP BY h.station_code"""
+
+STALLED_SERIES_SQL = f"""WITH {STATIONS_CTE},\n{READINGS_CTE},\n{HOURLY_CTE},
+seq AS (SELECT station_code, parameter_code, bucket_utc AS gap_start,
+    lead(bucket_utc) OVER (PARTITION BY station_code, parameter_code ORDER BY bucket_utc) AS gap_end
+    FROM hourly WHERE station_code IN (SELECT station_code FROM stations))
+SELECT station_code, parameter_code, gap_start, gap_end, CAST(date_diff('hour', gap_start, gap_end) AS BIGINT) AS gap_hours
+FROM seq WHERE gap_end IS NOT NULL AND gap_end - gap_start > INTERVAL 168 HOURS"""
+
+STATION_COVERAGE_SQL = f"""WITH {STATIONS_CTE},\n{READINGS_CTE},
+r AS (SELECT station_code, count(DISTINCT date_heure_utc) AS n, min(date_heure_utc) AS mn, max(date_heure_utc) AS mx
+      FROM readings GROUP BY station_code),
+wt AS (SELECT station_code, try_cast(unnest(json_extract_string(api_result, '$.hourly.time[*]')) AS TIMESTAMP) AS t
+       FROM weather_responses WHERE api_result IS NOT NULL AND json_valid(api_result)),
+w AS (SELECT station_code, min(t) AS wmn, max(t) AS wmx FROM wt WHERE t IS NOT NULL GROUP BY station_code)
+SELECT s.station_code, coalesce(r.n, 0) AS pollution_rows, r.mn AS pollution_min_utc, r.mx AS pollution_max_utc,
+    w.wmn AS weather_min_utc, w.wmx AS weather_max_utc
+FROM stations s LEFT JOIN r USING (station_code) LEFT JOIN w USING (station_code)"""
+
+WEATHER_CLASSES_SQL = f"""WITH {WEATHER_CTE}
+SELECT DISTINCT temp_bande, humidite_bande, vent_bande, pluie_classe, 'Open-Meteo' AS source_classe FROM weather"""
+
+LOCATION_REQUEST_URLS_SQL = """SELECT DISTINCT station_code, openaq_location_id, pays_code, pays_nom,
+    'https://aq.example/v3/locations/' || CAST(openaq_location_id AS VARCHAR) AS full_url
+FROM location_responses"""
+
 SQL_BY_QUERY: dict[str, str] = {
     "refresh_status": REFRESH_STATUS_SQL,
+    "recent_refreshes": RECENT_REFRESHES_SQL,
+    "latest_running_refresh": LATEST_RUNNING_REFRESH_SQL,
+    "station_yearly_pollution": STATION_YEARLY_POLLUTION_SQL,
+    "active_station_countries": ACTIVE_STATION_COUNTRIES_SQL,
+    "active_country_indicators": ACTIVE_COUNTRY_INDICATORS_SQL,
+    "station_vs_country_pm25": STATION_VS_COUNTRY_PM25_SQL,
+    "table_row_counts": TABLE_ROW_COUNTS_SQL,
+    "country_listing": COUNTRY_LISTING_SQL,
+    "station_map": STATION_MAP_SQL,
+    "kpi_summary": KPI_SUMMARY_SQL,
+    "pollutant_trend": POLLUTANT_TREND_SQL,
+    "critical_places": CRITICAL_PLACES_SQL,
+    "critical_cities": CRITICAL_CITIES_SQL,
+    "continent_comparison": CONTINENT_COMPARISON_SQL,
+    "exceedances_by_season": EXCEEDANCES_BY_SEASON_SQL,
+    "weather_impact": WEATHER_IMPACT_SQL,
+    "drilldown": DRILLDOWN_SQL,
+    "filtered_facts": FILTERED_FACTS_SQL,
+    "fact_null_cells": FACT_NULL_CELLS_SQL,
+    "readings_without_weather": READINGS_WITHOUT_WEATHER_SQL,
+    "stalled_series": STALLED_SERIES_SQL,
+    "station_coverage": STATION_COVERAGE_SQL,
+    "weather_classes": WEATHER_CLASSES_SQL,
+    "location_request_urls": LOCATION_REQUEST_URLS_SQL,
 }

@@ -21,15 +21,9 @@ def duckdb_rows(landing_dir: str, sql: str, tables: list[str]) -> tuple[list[str
     return cols, cur.fetchall()
 
 
-def _norm(v, digits: int):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+def _norm(v):
     if isinstance(v, Decimal):
-        return round(float(v), digits)
+        return float(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
@@ -37,13 +31,34 @@ def _norm(v, digits: int):
     return v
 
 
-def assert_same_rows(spark_df, landing_dir: str, sql: str, tables: list[str], digits: int = 6) -> None:
+def _sort_key(row: tuple) -> tuple:
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, float):
+            out.append((1, "nan" if math.isnan(v) else f"{v:.4e}"))
+        else:
+            out.append((2, str(v)))
+    return tuple(out)
+
+
+def _same(a, b, rel: float) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return a == b
+
+
+def assert_same_rows(spark_df, landing_dir: str, sql: str, tables: list[str], rel: float = 1e-9) -> None:
     cols, expected = duckdb_rows(landing_dir, sql, tables)
     got_cols = spark_df.columns
     assert set(cols) == set(got_cols), (cols, got_cols)
-    got = [tuple(_norm(r[c], digits) for c in cols) for r in spark_df.collect()]
-    exp = [tuple(_norm(v, digits) for v in row) for row in expected]
-    gc, ec = Counter(got), Counter(exp)
-    missing = list((ec - gc).elements())[:5]
-    extra = list((gc - ec).elements())[:5]
-    assert not missing and not extra, f"{len(got)} vs {len(exp)} rows; missing {missing}; extra {extra}"
+    got = sorted((tuple(_norm(r[c]) for c in cols) for r in spark_df.collect()), key=_sort_key)
+    exp = sorted((tuple(_norm(v) for v in row) for row in expected), key=_sort_key)
+    assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
+    for g, e in zip(got, exp):
+        assert all(_same(a, b, rel) for a, b in zip(g, e)), f"row {g} != expected {e}"
