@@ -54,12 +54,15 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def fail_on_repeated_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Passes rows through, raising an error when a key occurs twice in the batch."""
+    """Passes rows through, raising an error when a key occurs twice in the batch.
+
+    The check is a filter predicate, so the optimizer cannot prune it away.
+    """
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     message = F.concat(F.lit("key repeated in batch: "),
                        F.concat_ws("|", *[F.col(k).cast("string") for k in keys]))
     return (rows.withColumn("_n", n)
-            .withColumn("_n", F.when(F.col("_n") == 1, F.col("_n")).otherwise(F.raise_error(message)))
+            .filter(F.when(F.col("_n") == 1, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
             .drop("_n"))
 
 
