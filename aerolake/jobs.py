@@ -381,7 +381,7 @@ def constraint_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
         "dim_meteo_classe": weather.weather_classes(weather_rows).unionByName(
             weather.weather_load_classes(land.weather_raw)).distinct(),
         "fait_pollution_heure": land.fact,
-        "fait_indicateur_air_annuel": land.indicators,
+        "fait_indicateur_air_annuel": ind.indicator_rows(land.csvs, land.countries, land.as_of),
         "stg_pollution_mesure": land.staged,
     }
     return constraints.constraint_violations(tables)

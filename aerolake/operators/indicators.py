@@ -58,8 +58,8 @@ def valid_rows(csvs: dict[str, DataFrame]) -> DataFrame:
     return with_checks(stacked_rows(csvs)).filter("code_ok AND year_ok AND value_ok")
 
 
-def indicator_load(csvs: dict[str, DataFrame], countries: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Annual indicator fact for countries with active stations; a repeated key fails the load."""
+def indicator_rows(csvs: dict[str, DataFrame], countries: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Typed annual indicator rows of countries with active stations, before the key check."""
     active = countries.filter(F.col("source_active_station")).select(F.col("pays_code").alias("code"))
     kept = valid_rows(csvs).join(active, "code", "left_semi")
     rows = kept.select(
@@ -69,7 +69,12 @@ def indicator_load(csvs: dict[str, DataFrame], countries: DataFrame, as_of: dt.d
         F.col("value_text").cast("decimal(14,6)").alias("indicator_valeur"),
         "unite", "source_fichier",
         ntz_lit(as_of).alias("inserted_at_utc"))
-    return fail_on_repeated_keys(rows, ["pays_code", "annee", "indicator_code"])
+    return rows
+
+
+def indicator_load(csvs: dict[str, DataFrame], countries: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Annual indicator fact for countries with active stations; a repeated key fails the load."""
+    return fail_on_repeated_keys(indicator_rows(csvs, countries, as_of), ["pays_code", "annee", "indicator_code"])
 
 
 def indicator_rejects(csvs: dict[str, DataFrame], countries: DataFrame) -> DataFrame:

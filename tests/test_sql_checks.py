@@ -18,7 +18,13 @@ def test_matches_reference_sql(spark, sf_small, name):
 
 
 @pytest.mark.parametrize("name", ["station_load", "measurement_flatten", "hourly_mean", "weather_clean",
-                                  "pollution_fact_load", "indicator_load", "calendar_load"])
+                                  "pollution_fact_load", "calendar_load", "indicator_rejects"])
 def test_matches_reference_sql_on_dirty_data(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     assert_same_rows(df, odd_dir, oracles.all_sql()[name], LANDED_TABLES)
+
+
+def test_indicator_load_fails_on_a_repeated_active_key(spark, odd_dir):
+    """The dirty copy repeats a country-year of an active country: the load must stop."""
+    with pytest.raises(Exception, match="repeated"):
+        jobs.indicator_load(spark, odd_dir).collect()
