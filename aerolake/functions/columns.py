@@ -41,7 +41,7 @@ def ntz_from_micros(micros: Column) -> Column:
 
 def utc_instant(text: Column) -> Column:
     """Epoch microseconds of an ISO-8601 timestamp text, honouring its offset; null if unreadable."""
-    return F.unix_micros(F.try_to_timestamp(text))
+    return F.unix_micros(text.try_cast("timestamp"))
 
 
 def utc_ntz(text: Column) -> Column:
@@ -75,3 +75,15 @@ def whole_match(c: Column, pattern: str) -> Column:
 def try_cast(c: Column, type_name: str) -> Column:
     """Cast that yields null instead of failing on unreadable input."""
     return c.try_cast(type_name)
+
+
+def evaluated_once(df, **named: Column):
+    """Adds ``named`` columns computed exactly once per row.
+
+    The columns are produced by a one-row generator (``inline``).  Predicates on
+    generator output are never pushed beneath the generator, so later filters
+    cannot copy an expensive expression (such as a JSON parse) into a pushed-down
+    predicate and evaluate it again.
+    """
+    packed = F.array(F.struct(*[c.alias(n) for n, c in named.items()]))
+    return df.select("*", F.inline(packed))

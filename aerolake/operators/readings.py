@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from aerolake.functions import rules
 from aerolake.functions.columns import (
-    first_char, first_present, hour_floor_micros, ntz_from_micros, present, try_cast, utc_instant, whole_match,
+    evaluated_once, first_char, first_present, hour_floor_micros, ntz_from_micros, present, try_cast, utc_instant,
+    whole_match,
 )
 
 _UTC = T.StructType([T.StructField("utc", T.StringType())])
@@ -52,15 +53,14 @@ def parse_bodies(raw: DataFrame) -> DataFrame:
     body = F.col("api_result")
     lead = first_char(body)
     kind = (F.when(lead == "{", "object").when(lead == "[", "array").otherwise("other"))
-    parsed = F.from_json(body, READING_BODY, _PARSE_OPTIONS)
-    df = raw.withColumn("kind", kind).withColumn(
-        "_p", F.when(F.col("kind") == "object", parsed))
+    df = evaluated_once(raw, kind=kind)
+    df = evaluated_once(df, _p=F.when(F.col("kind") == "object", F.from_json(body, READING_BODY, _PARSE_OPTIONS)))
     p = F.col("_p")
     clean = p["_corrupt"].isNull()
     # Second parse only for the rare bodies that are arrays or did not fit the schema.
     variant = F.when((F.col("kind") == "array") | ((F.col("kind") == "object") & ~clean),
                      F.try_parse_json(body))
-    df = df.withColumn("_v", variant)
+    df = evaluated_once(df, _v=variant)
     v = F.col("_v")
     parses = (F.when(F.col("kind") == "other", F.lit(False))
               .when((F.col("kind") == "object") & clean, F.lit(True))
@@ -87,9 +87,13 @@ def parse_bodies(raw: DataFrame) -> DataFrame:
             .drop("_p", "_v"))
 
 
+_PARAMETER_OBJECT = T.StructType([T.StructField("name", T.StringType()), T.StructField("units", T.StringType())])
+
+
 def _element_fields(e: Column, request_code: Column) -> dict[str, Column]:
-    param_name = F.get_json_object(e["parameter"], "$.name")
-    param_units = F.get_json_object(e["parameter"], "$.units")
+    # ``parameter`` is an object or a plain code; only object text is parsed, once.
+    param = F.when(F.ltrim(e["parameter"]).startswith("{"), F.from_json(e["parameter"], _PARAMETER_OBJECT))
+    param_name, param_units = param["name"], param["units"]
     time_text = first_present(e["period"]["datetimeFrom"]["utc"], e["datetimeFrom"]["utc"],
                               e["period"]["datetimeTo"]["utc"], e["datetimeTo"]["utc"])
     value_text = present(e["value"])

@@ -99,11 +99,15 @@ def chosen_candidates(raw: DataFrame) -> DataFrame:
             .select(*STATION_COLUMNS, "pays_nom"))
 
 
+def active_stations(chosen: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Chosen candidates last seen within the activity horizon."""
+    return (chosen.filter(F.col("datetime_last_utc") >= ntz_lit(activity_floor(as_of)))
+            .select(*STATION_COLUMNS, F.lit(True).alias("is_active")))
+
+
 def station_load(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Active stations: the chosen candidate last seen within the activity horizon."""
-    return (chosen_candidates(raw)
-            .filter(F.col("datetime_last_utc") >= ntz_lit(activity_floor(as_of)))
-            .select(*STATION_COLUMNS, F.lit(True).alias("is_active")))
+    return active_stations(chosen_candidates(raw), as_of)
 
 
 def stale_stations(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -115,15 +119,15 @@ def stale_stations(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
                     .cast("int").alias("jours_depuis")))
 
 
-def country_names(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Distinct (country code, seed name) pairs of active stations."""
-    chosen = chosen_candidates(raw).filter(F.col("datetime_last_utc") >= ntz_lit(activity_floor(as_of)))
-    return chosen.select("pays_code", "pays_nom").distinct()
-
-
 def country_load(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Country dimension of active stations; a code with two seed names fails the load."""
-    names = country_names(raw, as_of)
+    return countries_of(chosen_candidates(raw), as_of)
+
+
+def countries_of(chosen: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Country dimension from the chosen candidates of active stations."""
+    names = (chosen.filter(F.col("datetime_last_utc") >= ntz_lit(activity_floor(as_of)))
+             .select("pays_code", "pays_nom").distinct())
     per_code = names.groupBy("pays_code").agg(
         F.count(F.lit(1)).alias("_names"), F.min("pays_nom").alias("pays_nom"))
     checked = per_code.withColumn(

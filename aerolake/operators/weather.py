@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolake.functions import rules
-from aerolake.functions.columns import present, try_cast
+from aerolake.functions.columns import evaluated_once, present, try_cast
 
 _MEASURES = {
     "temperature_2m": "temperature_c",
@@ -42,9 +42,9 @@ def parse_bodies(raw: DataFrame) -> DataFrame:
     """
     body = F.col("api_result")
     parsed = F.from_json(body, WEATHER_BODY, {"columnNameOfCorruptRecord": "_corrupt"})
-    df = raw.filter(body.isNotNull()).withColumn("_p", parsed)
+    df = evaluated_once(raw.filter(body.isNotNull()), _p=parsed)
     clean = F.col("_p")["_corrupt"].isNull()
-    df = df.withColumn("_v", F.when(~clean, F.try_parse_json(body)))
+    df = evaluated_once(df, _v=F.when(~clean, F.try_parse_json(body)))
     v = F.col("_v")
     cols = {name: F.when(clean, F.col("_p")["hourly"][name]).otherwise(
         F.try_variant_get(v, f"$.hourly.{name}", "array<string>")) for name in _ARRAYS}

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from aerolake.functions import rules
 from aerolake.operators import calendar as cal
 from aerolake.operators import facts, indicators, readings, stations, weather
+from aerolake.operators.merge import lineage_cut
 from aerolake.settings import RunSettings
-from aerolake.sources.raw import read_landed
+from aerolake.sources.raw import read_landed, spread_scan
 
 
 class Landing:
@@ -51,11 +52,15 @@ class Landing:
 
     @cached_property
     def measurements(self) -> DataFrame:
-        return self._measurements if self._measurements is not None else self.raw("measurement_responses")
+        if self._measurements is not None:
+            return self._measurements
+        return spread_scan(self.raw("measurement_responses"))
 
     @cached_property
     def weather_raw(self) -> DataFrame:
-        return self._weather_raw if self._weather_raw is not None else self.raw("weather_responses")
+        if self._weather_raw is not None:
+            return self._weather_raw
+        return spread_scan(self.raw("weather_responses"))
 
     @cached_property
     def csvs(self) -> dict[str, DataFrame]:
@@ -65,14 +70,20 @@ class Landing:
     def refresh_log(self) -> DataFrame:
         return self.raw("refresh_log")
 
-    # dimensions
+    # dimensions: one row per station or country, read by almost every query, so they are
+    # computed once and kept in the shared checkpoint folder instead of being re-derived
+    # from the lookup bodies in every branch of a plan.
+    @cached_property
+    def chosen(self) -> DataFrame:
+        return lineage_cut(stations.chosen_candidates(self.locations))
+
     @cached_property
     def stations(self) -> DataFrame:
-        return stations.station_load(self.locations, self.as_of)
+        return stations.active_stations(self.chosen, self.as_of)
 
     @cached_property
     def countries(self) -> DataFrame:
-        return stations.country_load(self.locations, self.as_of)
+        return lineage_cut(stations.countries_of(self.chosen, self.as_of))
 
     @cached_property
     def sensors(self) -> DataFrame:

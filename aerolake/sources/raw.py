@@ -83,3 +83,17 @@ def table_path(landing_dir: str, name: str) -> str:
 def read_landed(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     """One landed table of ``landing_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(landing_dir, name))
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than the cluster has cores.
+
+    A large table written as one Parquet row group is read by a single task, which
+    would then parse every body alone.  Such a scan is redistributed round-robin
+    (no key, so no skew); a scan that already has enough partitions, as any large
+    multi-file table does, is returned untouched and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
