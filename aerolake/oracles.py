@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) per query name, for cross-checking the Spark jobs.
+"""Independent SQL (DuckDB dialect) per query name, for cross-checking the Spark jobs.
 
 The statements live beside the code they check (``operators/sql_checks.py`` and
 ``plans/sql_checks.py``) and read the landed tables as views named after them.

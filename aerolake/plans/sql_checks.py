@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for views, reports, dashboard cards and the run log,
+"""Independent SQL (DuckDB dialect) for views, reports, dashboard cards and the run log,
 composed from the load fragments in ``aerolake.operators.sql_checks``."""
 
 from aerolake.operators.sql_checks import (
