@@ -83,7 +83,7 @@ def parse_bodies(raw: DataFrame) -> DataFrame:
     return (df.withColumn("parses", parses)
             .withColumn("results_state", results_state)
             .withColumn("elements", F.when(F.col("results_state") == "array", elements))
-            .withColumn("found", try_cast(found_txt, "bigint"))
+            .withColumn("found", try_cast(try_cast(found_txt, "decimal(38,0)"), "bigint"))
             .drop("_p", "_v"))
 
 

@@ -164,7 +164,8 @@ def weather_times(raw: DataFrame) -> DataFrame:
 def duplicate_weather_keys(raw: DataFrame) -> DataFrame:
     """Station-hours carrying more than one distinct measure tuple before de-duplication."""
     positions = hourly_positions(parse_bodies(raw.withColumn("response_rank", F.lit(1))))
-    tuples = positions.select("station_code", "time_text", *_MEASURES.values()).distinct()
+    tuples = (positions.filter(F.col("time_text").isNotNull())
+              .select("station_code", "time_text", *_MEASURES.values()).distinct())
     return (tuples.groupBy("station_code", "time_text").agg(F.count(F.lit(1)).alias("occurrences"))
             .filter(F.col("occurrences") > 1)
             .select(F.lit("weather_responses").alias("source"),
