@@ -23,3 +23,31 @@ def test_fetch_keeps_request_columns_and_status(spark):
     assert "full_url" not in got.columns and "test-key" not in str(got.collect())
     landed = fetch.successful(got).collect()
     assert [r.station_code for r in landed] == ["A_1"] and "http_status" not in landed[0].asDict()
+
+
+def test_weather_windows_to_landed_responses(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from aerolake.operators import weather
+    from aerolake.plans import incremental
+
+    # A made-up weather body for the test, served for any requested range.
+    body = ('{"hourly": {"time": ["2024-01-16T00:00", "2024-01-16T01:00"], "temperature_2m": [1.0, 2.0], '
+            '"relative_humidity_2m": [50, 60], "wind_speed_10m": [5.0, 40.0], "precipitation": [0, 3.5]}}')
+    def transport(url, headers, timeout):
+        ok = "start_date=2024-01-16&end_date=2024-01-29" in url
+        return (200, body) if ok else (404, "unexpected range")
+
+    stations = spark.createDataFrame(
+        [("A_1", Decimal("1.5"), Decimal("2.5"), dt.datetime(2016, 1, 1), dt.datetime(2024, 1, 30))],
+        "station_code string, latitude decimal(9,6), longitude decimal(9,6), "
+        "datetime_first_utc timestamp_ntz, datetime_last_utc timestamp_ntz")
+    stored = spark.createDataFrame([("A_1", "2024-01-01", "2024-01-15")],
+                                   "station_code string, start_date string, end_date string")
+    windows = incremental.weather_windows(stations, stored, dt.datetime(2024, 1, 31))
+    landed = fetch.land_weather(windows, "https://w.example/archive", transport=transport, partitions=1)
+    clean = weather.weather_clean(landed).collect()
+    assert [(r.start_date, r.end_date) for r in landed.collect()] == [("2024-01-16", "2024-01-29")]
+    assert [(r.bucket_utc.hour, r.vent_bande, r.pluie_classe) for r in sorted(clean, key=lambda r: r.bucket_utc)] \
+        == [(0, "calme", "aucune"), (1, "fort", "moderee")]
