@@ -197,3 +197,121 @@ SQL_BY_QUERY: dict[str, str] = {
     "weather_classes": WEATHER_CLASSES_SQL,
     "location_request_urls": LOCATION_REQUEST_URLS_SQL,
 }
+
+SENSOR_CATALOG_SQL = f"""WITH {STATIONS_CTE},
+sc_sensors AS (SELECT station_code, openaq_location_id, unnest(json_extract(item, '$.sensors[*]')) AS s
+               FROM loc_cand WHERE station_code IN (SELECT station_code FROM stations))
+SELECT DISTINCT station_code, openaq_location_id, CAST(json_extract_string(s, '$.id') AS BIGINT) AS sensor_id,
+    lower(json_extract_string(s, '$.parameter.name')) AS parameter_code
+FROM sc_sensors
+WHERE json_exists(s, '$.id')
+  AND lower(json_extract_string(s, '$.parameter.name')) IN ('co', 'no', 'no2', 'nox', 'o3', 'pm10', 'pm25', 'so2')"""
+
+STALE_STATIONS_SQL = f"""WITH {STATIONS_CTE}
+SELECT station_code, pays_code, datetime_last_utc,
+    CAST(floor(date_diff('second', datetime_last_utc, TIMESTAMP '2024-04-02 00:00:00') / 86400) AS INTEGER)
+        AS jours_depuis
+FROM chosen WHERE datetime_last_utc < TIMESTAMP '2023-10-05 00:00:00'"""
+
+FULL_PAGE_RESPONSES_SQL = """WITH b AS (
+    SELECT station_code, sensor_id, fetched_at,
+        json_array_length(api_result, '$.results') AS n,
+        try_cast(try_cast(json_extract_string(api_result, '$.meta.found') AS DECIMAL(38,0)) AS BIGINT) AS found
+    FROM measurement_responses
+    WHERE api_result IS NOT NULL AND left(ltrim(api_result, E' \\t\\r\\n'), 1) = '{'
+      AND json_valid(api_result) AND json_type(api_result, '$.results') = 'ARRAY')
+SELECT station_code, sensor_id, fetched_at, any_value(n) AS nb_results, any_value(found) AS found
+FROM b WHERE n = 1000 OR found > n GROUP BY station_code, sensor_id, fetched_at"""
+
+_WEATHER_WINDOWS = f"""{STATIONS_CTE},
+ww_stored AS (SELECT station_code, max(CAST(end_date AS DATE)) AS last_end FROM weather_responses
+              WHERE regexp_full_match(end_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') GROUP BY station_code),
+ww AS (SELECT s.station_code, s.latitude, s.longitude,
+        coalesce(w.last_end + 1, greatest(CAST(s.datetime_first_utc AS DATE), DATE '2016-01-01')) AS sd,
+        least(DATE '2024-03-31', CAST(s.datetime_last_utc AS DATE)) AS ed
+    FROM stations s LEFT JOIN ww_stored w USING (station_code)
+    WHERE CAST(s.datetime_last_utc AS DATE) >= DATE '2023-10-05' AND CAST(s.datetime_first_utc AS DATE) <= DATE '2024-03-31')"""
+
+WEATHER_WINDOWS_SQL = f"""WITH {_WEATHER_WINDOWS}
+SELECT station_code, latitude, longitude, strftime(sd, '%Y-%m-%d') AS start_date, strftime(ed, '%Y-%m-%d') AS end_date
+FROM ww WHERE sd <= ed"""
+
+WEATHER_REQUEST_URLS_SQL = f"""WITH {_WEATHER_WINDOWS}
+SELECT station_code, strftime(sd, '%Y-%m-%d') AS start_date, strftime(ed, '%Y-%m-%d') AS end_date,
+    'https://weather.example/v1/archive?latitude=' || CAST(latitude AS VARCHAR) || '&longitude='
+    || CAST(longitude AS VARCHAR) || '&start_date=' || strftime(sd, '%Y-%m-%d') || '&end_date='
+    || strftime(ed, '%Y-%m-%d')
+    || '&hourly=temperature_2m%2Crelative_humidity_2m%2Cwind_speed_10m%2Cprecipitation&timezone=GMT' AS full_url
+FROM ww WHERE sd <= ed"""
+
+_MEASUREMENT_WINDOWS = f"""{_FACT_WITH},
+mw_sensors AS (SELECT DISTINCT station_code, openaq_location_id,
+        CAST(json_extract_string(s, '$.id') AS BIGINT) AS sensor_id,
+        lower(json_extract_string(s, '$.parameter.name')) AS parameter_code
+    FROM (SELECT station_code, openaq_location_id, unnest(json_extract(item, '$.sensors[*]')) AS s
+          FROM loc_cand WHERE station_code IN (SELECT station_code FROM stations))
+    WHERE json_exists(s, '$.id')
+      AND lower(json_extract_string(s, '$.parameter.name')) IN ('co', 'no', 'no2', 'nox', 'o3', 'pm10', 'pm25', 'so2')),
+mw_marks AS (SELECT station_code, parameter_code, max(date_heure_utc) AS m FROM fact GROUP BY ALL),
+mw AS (SELECT c.*, st.datetime_first_utc, st.datetime_last_utc,
+        coalesce(k.m + INTERVAL 1 HOUR, greatest(st.datetime_first_utc, TIMESTAMP '2024-03-26 00:00:00')) AS f
+    FROM mw_sensors c JOIN stations st USING (station_code)
+    LEFT JOIN mw_marks k USING (station_code, parameter_code)),
+mw2 AS (SELECT *, least(f + INTERVAL 7 DAY, TIMESTAMP '2024-04-02 00:00:00', datetime_last_utc) AS t FROM mw)"""
+
+MEASUREMENT_WINDOWS_SQL = f"""{_MEASUREMENT_WINDOWS}
+SELECT station_code, openaq_location_id, sensor_id, parameter_code,
+    strftime(f, '%Y-%m-%dT%H:%M:%SZ') AS datetime_from, strftime(t, '%Y-%m-%dT%H:%M:%SZ') AS datetime_to
+FROM mw2 WHERE f <= t"""
+
+MEASUREMENT_REQUEST_URLS_SQL = f"""{_MEASUREMENT_WINDOWS}
+SELECT station_code, sensor_id, parameter_code,
+    'https://aq.example/v3/sensors/' || CAST(sensor_id AS VARCHAR) || '/measurements?limit=1000&datetime_from='
+    || strftime(f, '%Y-%m-%dT%H:%M:%SZ') || '&datetime_to=' || strftime(t, '%Y-%m-%dT%H:%M:%SZ') AS full_url
+FROM mw2 WHERE f <= t"""
+
+DUPLICATE_BATCH_KEYS_SQL = f"""WITH {WEATHER_CTE.split('wx_latest AS')[0].rstrip().rstrip(',')},
+positions AS (
+    SELECT station_code, t[i] AS time_text,
+        try_cast(nullif(te[i], '') AS DECIMAL(6,2)) AS a, try_cast(nullif(hu[i], '') AS DECIMAL(6,2)) AS b,
+        try_cast(nullif(wi[i], '') AS DECIMAL(6,2)) AS c, try_cast(nullif(pr[i], '') AS DECIMAL(6,2)) AS d
+    FROM wx_pos WHERE t[i] IS NOT NULL),
+csv AS (
+    SELECT 'pm25_exposure_csv' AS source, trim(code, ' ') || '|' || trim(year_value, ' ') AS key_text
+    FROM pm25_exposure_csv
+    WHERE regexp_full_match(trim(code, ' '), '[A-Z]{{3}}') AND regexp_full_match(trim(year_value, ' '), '[0-9]{{4}}')
+      AND regexp_full_match(trim(pm25_exposure_ug_m3, ' '), '-?[0-9]+(\\.[0-9]+)?')
+    UNION ALL
+    SELECT 'air_death_rate_csv', trim(code, ' ') || '|' || trim(year_value, ' ') FROM air_death_rate_csv
+    WHERE regexp_full_match(trim(code, ' '), '[A-Z]{{3}}') AND regexp_full_match(trim(year_value, ' '), '[0-9]{{4}}')
+      AND regexp_full_match(trim(death_rate_per_100k, ' '), '-?[0-9]+(\\.[0-9]+)?'))
+SELECT 'weather_responses' AS source, station_code || '|' || time_text AS key_text, count(*) AS occurrences
+FROM (SELECT DISTINCT station_code, time_text, a, b, c, d FROM positions) GROUP BY station_code, time_text
+HAVING count(*) > 1
+UNION ALL
+SELECT source, key_text, count(*) FROM csv GROUP BY source, key_text HAVING count(*) > 1"""
+
+WEATHER_LOAD_SQL = f"""WITH {WEATHER_CTE.split('wx_latest AS')[0].rstrip().rstrip(',')},
+raw_values AS (
+    SELECT try_cast(nullif(te[i], '') AS DECIMAL(38,18)) AS te, try_cast(nullif(hu[i], '') AS DECIMAL(38,18)) AS hu,
+        try_cast(nullif(wi[i], '') AS DECIMAL(38,18)) AS wi, try_cast(nullif(pr[i], '') AS DECIMAL(38,18)) AS pr
+    FROM wx_pos)
+SELECT DISTINCT
+    CASE WHEN te < 0 THEN 'tres froid' WHEN te < 10 THEN 'froid' WHEN te < 20 THEN 'modere' ELSE 'chaud' END AS temp_bande,
+    CASE WHEN hu < 40 THEN 'sec' WHEN hu <= 70 THEN 'normal' ELSE 'humide' END AS humidite_bande,
+    CASE WHEN wi < 10 THEN 'calme' WHEN wi <= 30 THEN 'modere' ELSE 'fort' END AS vent_bande,
+    CASE WHEN pr = 0 THEN 'aucune' WHEN pr < 2 THEN 'legere' WHEN pr < 10 THEN 'moderee' ELSE 'forte' END AS pluie_classe,
+    'Open-Meteo' AS source_classe
+FROM raw_values"""
+
+SQL_BY_QUERY.update({
+    "sensor_catalog": SENSOR_CATALOG_SQL,
+    "stale_stations": STALE_STATIONS_SQL,
+    "full_page_responses": FULL_PAGE_RESPONSES_SQL,
+    "weather_windows": WEATHER_WINDOWS_SQL,
+    "weather_request_urls": WEATHER_REQUEST_URLS_SQL,
+    "measurement_windows": MEASUREMENT_WINDOWS_SQL,
+    "measurement_request_urls": MEASUREMENT_REQUEST_URLS_SQL,
+    "duplicate_batch_keys": DUPLICATE_BATCH_KEYS_SQL,
+    "weather_load": WEATHER_LOAD_SQL,
+})
