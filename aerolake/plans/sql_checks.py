@@ -315,3 +315,37 @@ SQL_BY_QUERY.update({
     "duplicate_batch_keys": DUPLICATE_BATCH_KEYS_SQL,
     "weather_load": WEATHER_LOAD_SQL,
 })
+
+MEASUREMENT_REJECTS_SQL = r"""WITH b AS (
+    SELECT station_code, sensor_id, fetched_at, api_result, left(ltrim(api_result, E' \t\r\n'), 1) AS lead
+    FROM measurement_responses WHERE api_result IS NOT NULL),
+body_level AS (
+    SELECT station_code, sensor_id, fetched_at,
+        CASE WHEN lead IN ('{', '[') AND NOT json_valid(api_result) THEN 'broken_json'
+             WHEN lead = '{' AND json_exists(api_result, '$.results') AND json_type(api_result, '$.results') <> 'ARRAY'
+             THEN 'results_not_array' END AS reason,
+        CAST(NULL AS VARCHAR) AS element
+    FROM b),
+elems AS (
+    SELECT station_code, sensor_id, fetched_at, unnest(json_extract(api_result, '$.results[*]')) AS e
+    FROM b WHERE lead = '{' AND json_valid(api_result) AND json_type(api_result, '$.results') = 'ARRAY'),
+fields AS (
+    SELECT station_code, sensor_id, fetched_at, e,
+        nullif(json_extract_string(e, '$.value'), '') AS value_text,
+        coalesce(nullif(json_extract_string(e, '$.period.datetimeFrom.utc'), ''),
+                 nullif(json_extract_string(e, '$.datetimeFrom.utc'), ''),
+                 nullif(json_extract_string(e, '$.period.datetimeTo.utc'), ''),
+                 nullif(json_extract_string(e, '$.datetimeTo.utc'), '')) AS time_text
+    FROM elems),
+element_level AS (
+    SELECT station_code, sensor_id, fetched_at,
+        CASE WHEN value_text IS NOT NULL
+                  AND NOT regexp_full_match(value_text, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN 'bad_value'
+             WHEN time_text IS NOT NULL AND try_cast(time_text AS TIMESTAMPTZ) IS NULL THEN 'bad_time' END AS reason,
+        CAST(e AS VARCHAR) AS element
+    FROM fields)
+SELECT DISTINCT * FROM body_level WHERE reason IS NOT NULL
+UNION
+SELECT DISTINCT * FROM element_level WHERE reason IS NOT NULL"""
+
+SQL_BY_QUERY["measurement_rejects"] = MEASUREMENT_REJECTS_SQL
