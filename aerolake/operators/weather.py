@@ -89,15 +89,50 @@ def hourly_positions(parsed: DataFrame, cast: str = "decimal(6,2)") -> DataFrame
         *[try_cast(present(z[src]), cast).alias(dst) for src, dst in _MEASURES.items()])
 
 
+_RESPONSE_KEY = ["station_code", "fetched_at", "end_date"]
+_BODY_ID = ["body_hash", "body_length"]
+# Largest number of tied responses whose ranks are broadcast to every task.
+RANK_BROADCAST_LIMIT = 1_000_000
+
+
+def _with_body_id(raw: DataFrame) -> DataFrame:
+    return (raw.withColumn("body_hash", F.xxhash64("api_result"))
+            .withColumn("body_length", F.length("api_result")))
+
+
+def tied_response_ranks(raw: DataFrame) -> DataFrame:
+    """Body rank among responses of one station sharing ``fetched_at`` and ``end_date``.
+
+    Ties are found by counting distinct body ids per key (an aggregate over key
+    columns only, combined map-side), so bodies are never shuffled unless they
+    really tie; only those few are ranked by body text (greatest first).
+    """
+    ids = _with_body_id(raw)
+    ties = (ids.groupBy(*_RESPONSE_KEY).agg(F.count_distinct(*_BODY_ID).alias("_bodies"))
+            .filter(F.col("_bodies") > 1).drop("_bodies"))
+    tied = ids.join(ties, _RESPONSE_KEY, "left_semi")
+    w = Window.partitionBy(*_RESPONSE_KEY).orderBy(F.col("api_result").desc())
+    return (tied.select(*_RESPONSE_KEY, *_BODY_ID, F.dense_rank().over(w).alias("response_rank"))
+            .dropDuplicates(_RESPONSE_KEY + _BODY_ID))
+
+
 def ranked_responses(raw: DataFrame) -> DataFrame:
-    """Adds ``response_rank``: 1 for the greatest body among responses of one
-    station with the same ``fetched_at`` and ``end_date``.
+    """Adds ``response_rank``: 1 for the greatest body among responses of one station
+    with the same ``fetched_at`` and ``end_date`` (1 for every untied response).
 
-    Those groups are tiny (exact repeats at most), so the window never holds more
-    than a few bodies whatever the station's share of the data.
+    The tied ranks are counted first: none (the usual case) means no join at all;
+    a bounded number is broadcast; beyond the bound it is a shuffle join.
     """
-    w = Window.partitionBy("station_code", "fetched_at", "end_date").orderBy(F.col("api_result").desc())
-    return raw.withColumn("response_rank", F.dense_rank().over(w))
+    ranks = tied_response_ranks(raw)
+    tied = ranks.count()
+    ids = _with_body_id(raw)
+    if tied == 0:
+        out = ids.withColumn("response_rank", F.lit(1))
+    else:
+        side = F.broadcast(ranks) if tied <= RANK_BROADCAST_LIMIT else ranks
+        out = (ids.join(side, _RESPONSE_KEY + _BODY_ID, "left")
+               .withColumn("response_rank", F.coalesce("response_rank", F.lit(1))))
+    return out.drop(*_BODY_ID)
 
 
 def latest_hours(positions: DataFrame) -> DataFrame:

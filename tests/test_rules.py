@@ -262,3 +262,18 @@ def test_repeated_indicator_key_fails(spark):
     countries = spark.createDataFrame([("FRA", True)], "pays_code string, source_active_station boolean")
     with pytest.raises(Exception, match="repeated"):
         indicators.indicator_load({"pm25_exposure_csv": pm, "air_death_rate_csv": death}, countries, AS_OF).collect()
+
+
+def test_tied_responses_keep_the_greatest_body(spark):
+    # Two made-up bodies fetched at the same instant for the same range: the greater text wins.
+    low = {"hourly": dict(WEATHER_BODY["hourly"], temperature_2m=[1.0, 1.0, 1.0])}
+    high = {"hourly": dict(WEATHER_BODY["hourly"], temperature_2m=[9.0, 9.0, 9.0])}
+    same = dt.datetime(2024, 2, 1)
+    raw = b.weather_rows(spark, [("A_1", "2024-01-10", "2024-01-10", low, same),
+                                 ("A_1", "2024-01-10", "2024-01-10", high, same),
+                                 ("A_1", "2024-01-10", "2024-01-10", high, same)])
+    import json
+    winner = max(json.dumps(low), json.dumps(high))
+    expected = Decimal("9.00") if winner == json.dumps(high) else Decimal("1.00")
+    temps = {r.temperature_c for r in weather.weather_clean(raw).collect()}
+    assert temps == {expected}
