@@ -1,15 +1,12 @@
 """Analyses of the loaded data: lateness, gaps, coverage holes, percentiles, models.
 
-Heavy lifting stays in Spark aggregates.  The least-squares fit reduces each
+Everything is built-in Spark expressions.  The least-squares fit reduces each
 country to a handful of numerically stable moments (means, covariances) in one
-grouped aggregate; only the 4x4 solve per country runs in pandas, on one row per
-country.
+grouped aggregate and solves the small normal equations with column expressions.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,36 +85,55 @@ def approx_distinct_sensors(raw_measurements: DataFrame, stations: DataFrame) ->
 
 
 _REGRESSORS = ["temperature_c", "humidite_relative_pct", "vitesse_vent_10m_ms", "precipitation_mm"]
-_REGRESSION_OUT = ("pays_code string, nb_lignes long, b0 double, b1_temperature double, b2_humidite double, "
-                   "b3_vent double, b4_pluie double, r2 double")
+_RANK_TOLERANCE = 1e-10
 
 
-def _solve_moments(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Ordinary least squares from means and population covariances (one row per country)."""
-    out = []
-    k = len(_REGRESSORS)
-    for _, row in pdf.iterrows():
-        sxx = np.empty((k, k))
-        sxy = np.empty(k)
-        for i in range(k):
-            sxy[i] = row[f"cxy_{i}"]
-            for j in range(k):
-                sxx[i, j] = row[f"cxx_{min(i, j)}_{max(i, j)}"]
-        scale = np.sqrt(np.clip(np.diag(sxx), 0, None))
-        if np.any(scale == 0) or np.linalg.matrix_rank(sxx / np.outer(scale, scale), tol=1e-10) < k:
-            continue
-        beta = np.linalg.solve(sxx, sxy)
-        means = np.array([row[f"mx_{i}"] for i in range(k)])
-        b0 = row["my"] - float(beta @ means)
-        syy = row["vy"]
-        r2 = float(beta @ sxy) / syy if syy > 0 else float("nan")
-        out.append((row["pays_code"], int(row["n"]), float(b0), *map(float, beta), r2))
-    return pd.DataFrame(out, columns=["pays_code", "nb_lignes", "b0", "b1_temperature", "b2_humidite",
-                                      "b3_vent", "b4_pluie", "r2"])
+def _cholesky_solve(cov, rhs):
+    """Solves cov @ beta = rhs for a symmetric positive definite k x k system, as column
+    expressions (Cholesky factorisation, then forward and back substitution).
+
+    ``cov`` and ``rhs`` are nested lists of Columns. Returns (beta, full_rank) where
+    full_rank is false when a pivot of the correlation-scaled matrix is not positive.
+    """
+    k = len(rhs)
+    scale = [F.sqrt(cov[i][i]) for i in range(k)]
+    corr = [[cov[i][j] / (scale[i] * scale[j]) for j in range(k)] for i in range(k)]
+    low = [[None] * k for _ in range(k)]
+    full_rank = F.lit(True)
+    for i in range(k):
+        for j in range(i + 1):
+            acc = corr[i][j]
+            for m in range(j):
+                acc = acc - low[i][m] * low[j][m]
+            if i == j:
+                full_rank = full_rank & (acc > F.lit(_RANK_TOLERANCE))
+                low[i][i] = F.sqrt(F.greatest(acc, F.lit(_RANK_TOLERANCE)))
+            else:
+                low[i][j] = acc / low[j][j]
+    scaled_rhs = [rhs[i] / scale[i] for i in range(k)]
+    y = [None] * k
+    for i in range(k):
+        acc = scaled_rhs[i]
+        for m in range(i):
+            acc = acc - low[i][m] * y[m]
+        y[i] = acc / low[i][i]
+    z = [None] * k
+    for i in reversed(range(k)):
+        acc = y[i]
+        for m in range(i + 1, k):
+            acc = acc - low[m][i] * z[m]
+        z[i] = acc / low[i][i]
+    beta = [z[i] / scale[i] for i in range(k)]
+    return beta, full_rank
 
 
 def pm25_weather_regression(fact: DataFrame, stations: DataFrame, min_rows: int = 20) -> DataFrame:
-    """Per-country OLS of hourly PM2.5 on temperature, humidity, wind and rain."""
+    """Per-country OLS of hourly PM2.5 on temperature, humidity, wind and rain.
+
+    One grouped aggregate reduces each country to means and population covariances
+    (numerically stable, combined map-side); the centred normal equations are then
+    solved row by row with built-in expressions, so nothing leaves the JVM.
+    """
     st = stations.select("station_code", "pays_code")
     rows = (fact.filter(F.col("parameter_code") == "pm25").join(st, "station_code")
             .select("pays_code", F.col("valeur").cast("double").alias("y"),
@@ -128,7 +144,21 @@ def pm25_weather_regression(fact: DataFrame, stations: DataFrame, min_rows: int
     aggs += [F.covar_pop(f"x{i}", "y").alias(f"cxy_{i}") for i in range(k)]
     aggs += [F.covar_pop(f"x{i}", f"x{j}").alias(f"cxx_{i}_{j}") for i in range(k) for j in range(i, k)]
     moments = rows.groupBy("pays_code").agg(*aggs).filter(F.col("n") >= min_rows)
-    return moments.groupBy("pays_code").applyInPandas(_solve_moments, _REGRESSION_OUT)
+    cov = [[F.col(f"cxx_{min(i, j)}_{max(i, j)}") for j in range(k)] for i in range(k)]
+    rhs = [F.col(f"cxy_{i}") for i in range(k)]
+    beta, full_rank = _cholesky_solve(cov, rhs)
+    solved = moments.select("pays_code", "n", "my", "vy", *[F.col(f"mx_{i}") for i in range(k)], *rhs,
+                            *[b.alias(f"b{i + 1}") for i, b in enumerate(beta)], full_rank.alias("_full"))
+    b0 = F.col("my")
+    explained = F.lit(0.0)
+    for i in range(k):
+        b0 = b0 - F.col(f"b{i + 1}") * F.col(f"mx_{i}")
+        explained = explained + F.col(f"b{i + 1}") * F.col(f"cxy_{i}")
+    return (solved.filter(F.coalesce(F.col("_full"), F.lit(False)))
+            .select("pays_code", F.col("n").alias("nb_lignes"), b0.alias("b0"),
+                    F.col("b1").alias("b1_temperature"), F.col("b2").alias("b2_humidite"),
+                    F.col("b3").alias("b3_vent"), F.col("b4").alias("b4_pluie"),
+                    F.when(F.col("vy") > 0, explained / F.col("vy")).alias("r2")))
 
 
 def pm25_death_rate_correlation(pm25_vs_country: DataFrame, indicator_fact: DataFrame,

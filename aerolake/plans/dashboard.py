@@ -6,7 +6,7 @@ shuffle on the card's keys, and ranked cards sort only the small aggregated resu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,22 @@ def _rate(flag: str) -> F.Column:
     return F.count_if(F.col(flag)) / F.count(F.lit(1))
 
 
+def _ranked_top(df: DataFrame, descending: str, ascending: list[str], k: int, out: list[str]) -> DataFrame:
+    """The first k rows by ``descending`` then ``ascending`` columns, numbered 1..k as ``rang``.
+
+    ``limit`` after ``orderBy`` is a distributed top-k (each task keeps k rows); the
+    k survivors are numbered by sorting them in one small array, so no window ever
+    holds more than k rows.
+    """
+    order = [F.col(descending).desc(), *[F.col(c).asc() for c in ascending]]
+    top = df.orderBy(*order).limit(k)
+    key = F.struct((-F.col(descending)).alias("_k0"), *[F.col(c).alias(f"_k{i + 1}") for i, c in enumerate(ascending)],
+                   *[F.col(c) for c in out])
+    return (top.agg(F.sort_array(F.collect_list(key)).alias("_top"))
+            .select(F.posexplode("_top").alias("_pos", "_row"))
+            .select((F.col("_pos") + 1).cast("int").alias("rang"), *[F.col("_row")[c].alias(c) for c in out]))
+
+
 def kpi_summary(wide: DataFrame, station_dim: DataFrame, countries: DataFrame) -> DataFrame:
     figures = wide.agg(F.count(F.lit(1)).alias("measurements"),
                        _mean("indice_aqi").alias("mean_aqi"),
@@ -62,10 +78,8 @@ def critical_places(wide: DataFrame, k: int = 10) -> DataFrame:
     per_station = (wide.groupBy("station_code")
                    .agg(_mean("indice_aqi").alias("aqi_moyen"), F.count(F.lit(1)).alias("nb_mesures"),
                         F.first("station_nom").alias("station_nom"), F.first("pays_nom").alias("pays_nom")))
-    order = [F.col("aqi_moyen").desc(), F.col("station_nom").asc(), F.col("station_code").asc()]
-    top = per_station.orderBy(*order).limit(k)
-    return (top.withColumn("rang", F.row_number().over(Window.orderBy(*order)).cast("int"))
-            .select("rang", "station_code", "station_nom", "pays_nom", "aqi_moyen", "nb_mesures"))
+    return _ranked_top(per_station, "aqi_moyen", ["station_nom", "station_code"], k,
+                       ["station_code", "station_nom", "pays_nom", "aqi_moyen", "nb_mesures"])
 
 
 def critical_cities(wide: DataFrame, k: int = 10) -> DataFrame:
@@ -73,10 +87,8 @@ def critical_cities(wide: DataFrame, k: int = 10) -> DataFrame:
     per_city = (wide.groupBy("ville", "pays_code")
                 .agg(_mean("indice_aqi").alias("aqi_moyen"), F.count_distinct("station_code").alias("nb_stations"),
                      F.count(F.lit(1)).alias("nb_mesures")))
-    order = [F.col("aqi_moyen").desc(), F.col("ville").asc(), F.col("pays_code").asc()]
-    top = per_city.orderBy(*order).limit(k)
-    return (top.withColumn("rang", F.row_number().over(Window.orderBy(*order)).cast("int"))
-            .select("rang", "ville", "pays_code", "aqi_moyen", "nb_stations", "nb_mesures"))
+    return _ranked_top(per_city, "aqi_moyen", ["ville", "pays_code"], k,
+                       ["ville", "pays_code", "aqi_moyen", "nb_stations", "nb_mesures"])
 
 
 def continent_comparison(wide: DataFrame) -> DataFrame:

@@ -9,13 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions import rules
-from aerolake.functions.columns import iso_utc_text, ntz_lit, ntz_micros
+from aerolake.functions.columns import iso_utc_text, ntz_from_micros, ntz_lit, ntz_micros
 
 _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 WEATHER_VARIABLES = ["temperature_2m", "relative_humidity_2m", "wind_speed_10m", "precipitation"]
@@ -161,46 +159,69 @@ def finish_refresh(log: DataFrame, fact: DataFrame, indicator_fact: DataFrame, a
 
 # backfill -----------------------------------------------------------------------
 
-_CATCHUP_OUT = ("station_code string, parameter_code string, windows long, loaded_hours long, "
-                "last_loaded_utc timestamp_ntz, status string, stalled_from_utc timestamp_ntz")
-
-
-def _walk_windows(pdf):
-    """Replays the seven-day loader over one series' sorted fact hours (epoch microseconds)."""
-    hours = np.sort(pdf["h"].dropna().to_numpy(dtype="int64"))
-    start, stop = int(pdf["start"].iloc[0]), int(pdf["stop"].iloc[0])
-    width, step = int(pdf["width"].iloc[0]), 3_600_000_000
-    windows, loaded, last, status, stalled = 0, 0, None, "caught_up", None
-    frm = max(start, int(hours[0])) if len(hours) else start
-    while frm <= stop:
-        to = min(frm + width, stop)
-        windows += 1
-        lo, hi = np.searchsorted(hours, frm, "left"), np.searchsorted(hours, to, "right")
-        if hi <= lo:
-            status, stalled = "stalled", frm
-            break
-        loaded += int(hi - lo)
-        last = int(hours[hi - 1])
-        frm = last + step
-    to_ts = (lambda v: None if v is None else pd.Timestamp(v, unit="us"))
-    return pd.DataFrame([{
-        "station_code": pdf["station_code"].iloc[0], "parameter_code": pdf["parameter_code"].iloc[0],
-        "windows": windows, "loaded_hours": loaded, "last_loaded_utc": to_ts(last), "status": status,
-        "stalled_from_utc": to_ts(stalled)}])
+def _state(frm, to, cnt, windows, loaded, last, stalled, stall_at):
+    return F.struct(frm.cast("long").alias("frm"), to.cast("long").alias("to"), cnt.cast("long").alias("cnt"),
+                    windows.cast("long").alias("windows"), loaded.cast("long").alias("loaded"),
+                    last.cast("long").alias("last"), stalled.alias("stalled"), stall_at.cast("long").alias("stall_at"))
+
+
+def _step(stop, width, hour):
+    """Fold step over one series' sorted fact hours (epoch microseconds)."""
+    def merge(s, h):
+        skip = s["stalled"] | (s["frm"] > stop) | (h < s["frm"]) | (h > stop)
+        inside = h <= s["to"]
+        nxt = s["last"] + hour
+        nxt_to = F.least(nxt + width, stop)
+        closes_empty = s["cnt"] == 0
+        in_next = h <= nxt_to
+        return (F.when(skip, s)
+                .when(inside, _state(s["frm"], s["to"], s["cnt"] + 1, s["windows"], s["loaded"] + 1, h,
+                                     s["stalled"], s["stall_at"]))
+                .when(closes_empty, _state(s["frm"], s["to"], s["cnt"], s["windows"], s["loaded"], s["last"],
+                                           F.lit(True), s["frm"]))
+                .when(in_next, _state(nxt, nxt_to, F.lit(1), s["windows"] + 1, s["loaded"] + 1, h,
+                                      F.lit(False), F.lit(None)))
+                .otherwise(_state(nxt, nxt_to, F.lit(0), s["windows"] + 1, s["loaded"], s["last"],
+                                  F.lit(True), nxt)))
+    return merge
 
 
 def window_catchup(fact: DataFrame, sensors: DataFrame, station_dim: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Backfill plan per station and pollutant: repeat seven-day windows from the series'
-    earliest available reading (not before the station's first one), each upsert moving the mark to the window's latest fact hour, until the
-    series reaches its last reading (or the clock) or a window loads nothing (stall).
+    earliest available reading (not before the station's first one), each upsert moving
+    the mark to the window's latest fact hour, until the series reaches its last reading
+    (or the clock) or a window loads nothing (a stall).
 
-    Each series is one group holding at most one row per hour of its span, so the
-    per-series replay in pandas is bounded by time, not by data volume.
+    Each series' fact hours are folded in order with ``aggregate``; a series holds at
+    most one value per hour of its span, so the array is bounded by time, not by data
+    volume, and the replay stays in built-in expressions.
     """
+    hour = F.lit(3_600_000_000)
+    width = F.lit(rules.WINDOW_DAYS * 86_400_000_000)
     series = sensors.select("station_code", "parameter_code").distinct()
     st = station_dim.select("station_code", ntz_micros(F.col("datetime_first_utc")).alias("start"),
                             F.least(ntz_micros(F.col("datetime_last_utc")), ntz_micros(ntz_lit(as_of))).alias("stop"))
-    hours = fact.select("station_code", "parameter_code", ntz_micros(F.col("date_heure_utc")).alias("h"))
+    hours = (fact.select("station_code", "parameter_code", ntz_micros(F.col("date_heure_utc")).alias("h"))
+             .groupBy("station_code", "parameter_code").agg(F.array_sort(F.collect_list("h")).alias("hs")))
     rows = (series.join(st, "station_code").join(hours, ["station_code", "parameter_code"], "left")
-            .withColumn("width", F.lit(rules.WINDOW_DAYS * 86_400_000_000)))
-    return rows.groupBy("station_code", "parameter_code").applyInPandas(_walk_windows, _CATCHUP_OUT)
+            .withColumn("hs", F.coalesce("hs", F.array().cast("array<bigint>"))))
+    stop = F.col("stop")
+    frm0 = F.when(F.size("hs") > 0, F.greatest(F.col("start"), F.col("hs")[0])).otherwise(F.col("start"))
+    first = F.when(frm0 <= stop, _state(frm0, F.least(frm0 + width, stop), F.lit(0), F.lit(1), F.lit(0),
+                                        F.lit(None), F.lit(False), F.lit(None)))
+    first = first.otherwise(_state(frm0, frm0, F.lit(0), F.lit(0), F.lit(0), F.lit(None), F.lit(False),
+                                   F.lit(None)))
+    folded = rows.withColumn("s", F.aggregate("hs", first, _step(stop, width, hour)))
+    s = F.col("s")
+    active = ~s["stalled"] & (s["frm"] <= stop) & (s["windows"] > 0)
+    nxt = s["last"] + hour
+    final_stall = (F.when(s["stalled"], s["stall_at"])
+                   .when(active & (s["cnt"] == 0), s["frm"])
+                   .when(active & (nxt <= stop), nxt))
+    extra_window = F.when(active & (s["cnt"] > 0) & (nxt <= stop), 1).otherwise(0)
+    return folded.select(
+        "station_code", "parameter_code",
+        (s["windows"] + extra_window).alias("windows"), s["loaded"].alias("loaded_hours"),
+        ntz_from_micros(s["last"]).alias("last_loaded_utc"),
+        F.when(final_stall.isNull(), "caught_up").otherwise("stalled").alias("status"),
+        ntz_from_micros(final_stall).alias("stalled_from_utc"))
