@@ -88,43 +88,44 @@ _REGRESSORS = ["temperature_c", "humidite_relative_pct", "vitesse_vent_10m_ms",
 _RANK_TOLERANCE = 1e-10
 
 
-def _cholesky_solve(cov, rhs):
-    """Solves cov @ beta = rhs for a symmetric positive definite k x k system, as column
-    expressions (Cholesky factorisation, then forward and back substitution).
+def _solve_normal_equations(df: DataFrame, k: int) -> DataFrame:
+    """Adds ``b1..bk`` solving cxx @ b = cxy per row (Cholesky of the correlation-scaled
+    matrix, then forward and back substitution) and ``_full`` (all pivots positive).
 
-    ``cov`` and ``rhs`` are nested lists of Columns. Returns (beta, full_rank) where
-    full_rank is false when a pivot of the correlation-scaled matrix is not positive.
+    Every intermediate is its own column, so each is computed once per row and the
+    generated code stays small.
     """
-    k = len(rhs)
-    scale = [F.sqrt(cov[i][i]) for i in range(k)]
-    corr = [[cov[i][j] / (scale[i] * scale[j]) for j in range(k)] for i in range(k)]
-    low = [[None] * k for _ in range(k)]
-    full_rank = F.lit(True)
+    def cov(i, j):
+        return F.col(f"cxx_{min(i, j)}_{max(i, j)}")
+
+    df = df.select("*", *[F.sqrt(cov(i, i)).alias(f"_s{i}") for i in range(k)])
+    df = df.select("*", *[(cov(i, j) / (F.col(f"_s{i}") * F.col(f"_s{j}"))).alias(f"_r{i}_{j}")
+                          for i in range(k) for j in range(i + 1)])
     for i in range(k):
         for j in range(i + 1):
-            acc = corr[i][j]
+            acc = F.col(f"_r{i}_{j}")
             for m in range(j):
-                acc = acc - low[i][m] * low[j][m]
+                acc = acc - F.col(f"_l{i}_{m}") * F.col(f"_l{j}_{m}")
             if i == j:
-                full_rank = full_rank & (acc > F.lit(_RANK_TOLERANCE))
-                low[i][i] = F.sqrt(F.greatest(acc, F.lit(_RANK_TOLERANCE)))
+                df = df.withColumn(f"_p{i}", acc)
+                df = df.withColumn(f"_l{i}_{i}", F.sqrt(F.greatest(F.col(f"_p{i}"), F.lit(_RANK_TOLERANCE))))
             else:
-                low[i][j] = acc / low[j][j]
-    scaled_rhs = [rhs[i] / scale[i] for i in range(k)]
-    y = [None] * k
+                df = df.withColumn(f"_l{i}_{j}", acc / F.col(f"_l{j}_{j}"))
     for i in range(k):
-        acc = scaled_rhs[i]
+        acc = F.col(f"cxy_{i}") / F.col(f"_s{i}")
         for m in range(i):
-            acc = acc - low[i][m] * y[m]
-        y[i] = acc / low[i][i]
-    z = [None] * k
+            acc = acc - F.col(f"_l{i}_{m}") * F.col(f"_y{m}")
+        df = df.withColumn(f"_y{i}", acc / F.col(f"_l{i}_{i}"))
     for i in reversed(range(k)):
-        acc = y[i]
+        acc = F.col(f"_y{i}")
         for m in range(i + 1, k):
-            acc = acc - low[m][i] * z[m]
-        z[i] = acc / low[i][i]
-    beta = [z[i] / scale[i] for i in range(k)]
-    return beta, full_rank
+            acc = acc - F.col(f"_l{m}_{i}") * F.col(f"_z{m}")
+        df = df.withColumn(f"_z{i}", acc / F.col(f"_l{i}_{i}"))
+    full = F.lit(True)
+    for i in range(k):
+        full = full & (F.col(f"_p{i}") > F.lit(_RANK_TOLERANCE))
+    return df.select("*", *[(F.col(f"_z{i}") / F.col(f"_s{i}")).alias(f"b{i + 1}") for i in range(k)],
+                     full.alias("_full"))
 
 
 def pm25_weather_regression(fact: DataFrame, stations: DataFrame, min_rows: int = 20) -> DataFrame:
@@ -144,11 +145,7 @@ def pm25_weather_regression(fact: DataFrame, stations: DataFrame, min_rows: int
     aggs += [F.covar_pop(f"x{i}", "y").alias(f"cxy_{i}") for i in range(k)]
     aggs += [F.covar_pop(f"x{i}", f"x{j}").alias(f"cxx_{i}_{j}") for i in range(k) for j in range(i, k)]
     moments = rows.groupBy("pays_code").agg(*aggs).filter(F.col("n") >= min_rows)
-    cov = [[F.col(f"cxx_{min(i, j)}_{max(i, j)}") for j in range(k)] for i in range(k)]
-    rhs = [F.col(f"cxy_{i}") for i in range(k)]
-    beta, full_rank = _cholesky_solve(cov, rhs)
-    solved = moments.select("pays_code", "n", "my", "vy", *[F.col(f"mx_{i}") for i in range(k)], *rhs,
-                            *[b.alias(f"b{i + 1}") for i, b in enumerate(beta)], full_rank.alias("_full"))
+    solved = _solve_normal_equations(moments, k)
     b0 = F.col("my")
     explained = F.lit(0.0)
     for i in range(k):

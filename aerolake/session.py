@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC session clock, adaptive execution with skew
-# handling, Arrow for the few pandas crossings, and no web UI.
+# handling, Arrow for the fetcher's pandas batches, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
