@@ -23,6 +23,7 @@ LOG_COLUMNS = ["id_refresh", "refresh_type", "status", "started_at_utc", "finish
                "annual_indicator_rows_after", "message"]
 STARTED_MESSAGE = "Incremental refresh started"
 FINISHED_MESSAGE = "Incremental refresh finished successfully"
+FAILED_MESSAGE = "Incremental refresh failed: "
 
 
 def measurement_windows(sensors: DataFrame, station_dim: DataFrame, fact: DataFrame,
@@ -137,6 +138,20 @@ def start_refresh(log: DataFrame, fact: DataFrame, indicator_fact: DataFrame, as
     return log.select(*LOG_COLUMNS).unionByName(new_row)
 
 
+def fail_refresh(log: DataFrame, as_of: dt.datetime, reason: str) -> DataFrame:
+    """Marks the newest running run failed, with end time and the reason; counts stay null."""
+    target = (log.filter(F.col("status") == "running")
+              .agg(F.max(F.struct("started_at_utc", "id_refresh"))["id_refresh"].alias("_target")))
+    hit = F.col("_target").isNotNull()
+    joined = log.join(target, log["id_refresh"] == target["_target"], "left")
+    return joined.select(
+        "id_refresh", "refresh_type", F.when(hit, F.lit("failed")).otherwise(F.col("status")).alias("status"),
+        "started_at_utc", F.when(hit, ntz_lit(as_of)).otherwise(F.col("finished_at_utc")).alias("finished_at_utc"),
+        "pollution_rows_before", "pollution_rows_after", "annual_indicator_rows_before",
+        "annual_indicator_rows_after",
+        F.when(hit, F.lit(FAILED_MESSAGE + reason[:500])).otherwise(F.col("message")).alias("message"))
+
+
 def finish_refresh(log: DataFrame, fact: DataFrame, indicator_fact: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Marks the newest running run successful with end time and both fact sizes after the run."""
     target = (log.filter(F.col("status") == "running")

@@ -309,21 +309,26 @@ def refresh(spark: SparkSession, root: str, land: Landing) -> DataFrame:
     weather responses, records the next request windows, replaces the reading
     staging with the batch, extends the calendar, upserts the fact (keeping first
     insert times), reloads the indicators, republishes the views and closes the
-    log row with the sizes after the run.
+    log row with the sizes after the run.  A failing step stops the run and marks the
+    log row failed, so no run stays "running" forever.
     """
     init_tables(spark, root)
     wh = Warehouse(spark, root)
     log = wh.read(RUN_LOG)
     started = incremental.start_refresh(log, stored_fact(wh), stored_indicators(wh), land.as_of)
     _rewrite_log(wh, started)
-    load_stations(wh, land)
-    load_weather(wh, land, append=True)
-    record_measurement_requests(wh, land)
-    flatten_measurements(wh, land)
-    load_calendar(wh)
-    load_pollution_fact(wh, land.inserted_at)
-    load_indicators(wh, land)
-    publish_views(wh)
+    try:
+        load_stations(wh, land)
+        load_weather(wh, land, append=True)
+        record_measurement_requests(wh, land)
+        flatten_measurements(wh, land)
+        load_calendar(wh)
+        load_pollution_fact(wh, land.inserted_at)
+        load_indicators(wh, land)
+        publish_views(wh)
+    except Exception as err:
+        _rewrite_log(wh, incremental.fail_refresh(wh.read(RUN_LOG), land.as_of, type(err).__name__))
+        raise
     finished = incremental.finish_refresh(wh.read(RUN_LOG), stored_fact(wh), stored_indicators(wh), land.as_of)
     _rewrite_log(wh, finished)
     return stored_fact(wh)

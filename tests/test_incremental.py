@@ -85,3 +85,28 @@ def test_status_and_latest_running(spark):
               for r in incremental.refresh_status(_log(spark)).collect()}
     assert status == {1: (10, 5), 2: (None, None), 3: (None, None)}
     assert [r.id_refresh for r in incremental.latest_running(_log(spark)).collect()] == [3]
+
+
+def test_fail_marks_only_the_latest_running_run(spark):
+    got = {r.id_refresh: r for r in incremental.fail_refresh(_log(spark), AS_OF, "SparkException").collect()}
+    assert (got[3].status, got[3].finished_at_utc, got[3].pollution_rows_after) == ("failed", AS_OF, None)
+    assert got[3].message.endswith("SparkException")
+    assert got[2].status == "running"
+
+
+def test_refresh_that_fails_is_logged_failed(spark, data_root):
+    import tempfile
+
+    import pytest
+
+    from aerolake.plans import warehouse
+    from aerolake.plans.landing import Landing
+
+    root = tempfile.mkdtemp(prefix="aerolake-wh-")
+    wh = warehouse.Warehouse(spark, root)
+    warehouse.seed_run_log(wh, _log(spark))
+    # The dirty copy repeats an indicator key of an active country, so its indicator step fails.
+    with pytest.raises(Exception, match="repeated"):
+        warehouse.refresh(spark, root, Landing(spark, f"{data_root}/odd"))
+    newest = max(wh.read("etl_refresh_log").collect(), key=lambda r: r.id_refresh)
+    assert newest.status == "failed" and newest.id_refresh == 4
