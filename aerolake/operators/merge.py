@@ -85,6 +85,10 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
         write_table(batch, path, "overwrite", partition_by)
         return
     existing = read_table(spark, path, batch.schema).select(*batch.columns)
+    if existing.isEmpty():
+        # Nothing to merge with (a fresh or reset table): write the checked batch directly.
+        write_table(batch, path, "overwrite", partition_by)
+        return
     if partition_by:
         touched = batch.select(*partition_by).distinct()
         existing = existing.join(touched, partition_by, "left_semi")

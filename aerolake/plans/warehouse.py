@@ -13,6 +13,7 @@ rewrites only the months a batch touches.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from aerolake.plans import incremental, views
 from aerolake.plans.landing import Landing
 from aerolake.settings import RunSettings
 from aerolake.sources import raw as raw_sources
+from aerolake.sources.raw import spread_scan
 
 # table name -> (schema, natural key, partition columns)
 _S, _L, _D, _TS, _B, _SH, _DA = (T.StringType(), T.LongType(), T.DecimalType, T.TimestampNTZType(),
@@ -143,18 +145,32 @@ def init_tables(spark: SparkSession, root: str, reset: bool = False) -> DataFram
     Returns one row per table: name, whether it was (re)created, column count.
     """
     wh = Warehouse(spark, root)
-    rows = []
     if reset:
         for view in PUBLISHED_VIEWS:
             spark.catalog.dropTempView(view)
+    rows, writes = [], []
     for name, (schema, _, parts) in TABLES.items():
         create = not wh.exists(name) or (reset and name != RUN_LOG)
         if create:
-            write_table(empty_table(spark, schema), wh.path(name), "overwrite", parts or None)
+            writes.append(lambda n=name, sc=schema, p=parts: write_table(empty_table(spark, sc), wh.path(n),
+                                                                         "overwrite", p or None))
         rows.append((name, create, len(schema.fields)))
+    run_together(writes)
     return spark.createDataFrame(rows, "table_name string, created boolean, column_count int")
 
 
+def run_together(actions: list) -> None:
+    """Runs independent small Spark writes as concurrent jobs (the scheduler interleaves
+    their tasks).  Used only for writes of bounded size, such as creating empty tables."""
+    if len(actions) <= 1:
+        for action in actions:
+            action()
+        return
+    with ThreadPoolExecutor(max_workers=min(8, len(actions))) as pool:
+        for future in [pool.submit(a) for a in actions]:
+            future.result()
+
+
 # workflow steps ----------------------------------------------------------------
 
 def load_stations(wh: Warehouse, land: Landing) -> None:
@@ -195,7 +211,7 @@ def load_weather(wh: Warehouse, land: Landing, append: bool = False) -> None:
 def flatten_measurements(wh: Warehouse, land: Landing) -> None:
     """Land reading responses and replace the reading staging table with their distinct readings."""
     wh.replace("stg_sensor_measurements_raw", land.measurements)
-    landed = wh.read("stg_sensor_measurements_raw")
+    landed = spread_scan(wh.read("stg_sensor_measurements_raw"))
     wh.replace("rejects_measurement", readings.measurement_rejects(landed))
     active = wh.read("dim_station").filter(F.col("is_active")).select("station_code")
     wh.replace("stg_pollution_mesure", readings.measurement_flatten(landed, active))
