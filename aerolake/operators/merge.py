@@ -109,11 +109,7 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
             cols.append(F.when(has_new, F.col(f"_new_{c}")).otherwise(F.col(f"_old_{c}")).alias(c))
     result = lineage_cut(merged.select(*cols))
     if partition_by:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            write_table(result, path, "overwrite", partition_by)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        overwrite_partitions(spark, result, path, partition_by)
     else:
         write_table(result, path, "overwrite")
 
@@ -153,11 +149,13 @@ def drop_columns(spark: SparkSession, path: str, names: list[str]) -> list[str]:
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Rewrites only the partitions present in ``df`` (rerunning the same write is a no-op)."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, "static")
+    spark.conf.set(key, "dynamic")
     try:
         write_table(df, path, "overwrite", partition_by)
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        spark.conf.set(key, previous)
 
 
 def replace_keys(spark: SparkSession, path: str, rows: DataFrame, touched: DataFrame, keys: list[str],
