@@ -29,7 +29,6 @@ from aerolake.operators.merge import (
 )
 from aerolake.plans import incremental, views
 from aerolake.plans.landing import Landing
-from aerolake.settings import RunSettings
 from aerolake.sources import raw as raw_sources
 from aerolake.sources.raw import spread_scan
 
@@ -389,7 +388,3 @@ def column_cleanup(spark: SparkSession, root: str, unused: dict[str, list[str]]
         dropped = drop_columns(spark, wh.path(table), names) if wh.exists(table) else []
         rows.extend((table, n, n in dropped) for n in names)
     return spark.createDataFrame(rows, "table_name string, column_name string, dropped boolean")
-
-
-def settings_for(spark: SparkSession) -> RunSettings:
-    return RunSettings.from_session(spark)
