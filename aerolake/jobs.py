@@ -391,3 +391,15 @@ def window_catchup(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Seven-day backfill replay per station and pollutant: windows needed, hours loaded, stall point."""
     land = _land(spark, landing_dir)
     return incremental.window_catchup(land.fact, land.sensors, land.stations, land.as_of)
+
+
+# added quality reports -----------------------------------------------------------
+
+def daily_completeness(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Share of the 24 hours of each UTC day that the hourly fact covers, per station and pollutant."""
+    return reports.daily_completeness(_land(spark, landing_dir).fact)
+
+
+def sensor_activity(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Readings, covered hours and reading span per sensor of an active station."""
+    return reports.sensor_activity(_land(spark, landing_dir).staged)

@@ -110,3 +110,19 @@ def staged_readings_by_station(staged: DataFrame) -> DataFrame:
 
 def insert_history(fact: DataFrame) -> DataFrame:
     return fact.groupBy("inserted_at_utc").agg(F.count(F.lit(1)).alias("nb_lignes"))
+
+
+def daily_completeness(fact: DataFrame) -> DataFrame:
+    """Per station, pollutant and UTC day: fact hours present and their share of 24."""
+    return (fact.groupBy("station_code", "parameter_code", F.to_date("date_heure_utc").alias("jour_utc"))
+            .agg(F.count(F.lit(1)).alias("heures_presentes"))
+            .withColumn("taux_completude", F.col("heures_presentes") / F.lit(24.0)))
+
+
+def sensor_activity(staged: DataFrame) -> DataFrame:
+    """Per sensor of an active station: staged readings, distinct hours covered, first and latest reading."""
+    return (staged.groupBy("station_code", "sensor_id", "parameter_code")
+            .agg(F.count(F.lit(1)).alias("nb_lectures"),
+                 F.count_distinct("bucket_utc").alias("nb_heures"),
+                 F.min("date_heure_utc").alias("premiere_lecture_utc"),
+                 F.max("date_heure_utc").alias("derniere_lecture_utc")))

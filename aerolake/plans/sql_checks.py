@@ -349,3 +349,17 @@ UNION
 SELECT DISTINCT * FROM element_level WHERE reason IS NOT NULL"""
 
 SQL_BY_QUERY["measurement_rejects"] = MEASUREMENT_REJECTS_SQL
+
+DAILY_COMPLETENESS_SQL = f"""{_FACT_WITH}
+SELECT station_code, parameter_code, CAST(date_heure_utc AS DATE) AS jour_utc, count(*) AS heures_presentes,
+    count(*) / 24.0 AS taux_completude
+FROM fact GROUP BY ALL"""
+
+SENSOR_ACTIVITY_SQL = f"""WITH {STATIONS_CTE},\n{READINGS_CTE}
+SELECT station_code, sensor_id, parameter_code, count(*) AS nb_lectures,
+    count(DISTINCT date_trunc('hour', date_heure_utc)) AS nb_heures,
+    min(date_heure_utc) AS premiere_lecture_utc, max(date_heure_utc) AS derniere_lecture_utc
+FROM readings GROUP BY ALL"""
+
+SQL_BY_QUERY["daily_completeness"] = DAILY_COMPLETENESS_SQL
+SQL_BY_QUERY["sensor_activity"] = SENSOR_ACTIVITY_SQL
