@@ -55,7 +55,7 @@ def weather_windows(station_dim: DataFrame, weather_raw: DataFrame, as_of: dt.da
     horizon = F.lit(today - dt.timedelta(days=rules.ACTIVE_DAYS))
     lag_day = F.lit(today - dt.timedelta(days=rules.WEATHER_LAG_DAYS))
     stored = (weather_raw.filter(F.col("end_date").rlike(_DATE_PATTERN))
-              .groupBy("station_code").agg(F.max(F.to_date("end_date")).alias("_last_end")))
+              .groupBy("station_code").agg(F.max(F.col("end_date").try_cast("date")).alias("_last_end")))
     first_day, last_day = F.to_date("datetime_first_utc"), F.to_date("datetime_last_utc")
     start = F.coalesce(F.date_add(F.col("_last_end"), 1),
                        F.greatest(first_day, F.lit(dt.date.fromisoformat(rules.WEATHER_EARLIEST))))
