@@ -167,36 +167,39 @@ def hourly_mean(staged: DataFrame) -> DataFrame:
         rules.standard_unit(F.col("parameter_code")).alias("unite"))
 
 
+def _reject_reason(e: Column, request_code: Column) -> Column:
+    fields = _element_fields(e, request_code)
+    return (F.when(~fields["value_ok"], F.lit("bad_value"))
+            .when(fields["time_text"].isNotNull() & fields["time_micros"].isNull(), F.lit("bad_time")))
+
+
 def measurement_rejects(raw: DataFrame) -> DataFrame:
     """Reading bodies and elements that would abort a load, with the reason.
 
     ``broken_json``: an object or array body that does not parse.  ``results_not_array``:
     an object body whose results key holds something else.  ``bad_value`` and
     ``bad_time`` are elements with a non-numeric value or an unreadable first time.
-    """
-    parsed = parse_bodies(raw)
-    body_level = parsed.select(
-        "station_code", "sensor_id", "fetched_at",
-        F.when((F.col("kind") != "other") & ~F.col("parses"), F.lit("broken_json"))
-        .when(F.col("results_state") == "not_array", F.lit("results_not_array")).alias("reason"),
-        F.lit(None).cast("string").alias("element"))
-    body_level = body_level.filter(F.col("reason").isNotNull())
 
+    One pass: each body yields an array of reject records that is exploded once;
+    element texts (a second parse) are recovered only for bodies holding a bad element.
+    """
+    request = F.col("parameter_code")
+    body_reason = (F.when((F.col("kind") != "other") & ~F.col("parses"), F.lit("broken_json"))
+                   .when(F.col("results_state") == "not_array", F.lit("results_not_array")))
+    has_bad = F.coalesce(F.exists("elements", lambda e: _reject_reason(e, request).isNotNull()), F.lit(False))
+    flagged = (evaluated_once(parse_bodies(raw), _body=body_reason, _bad=has_bad)
+               .filter(F.col("_body").isNotNull() | F.col("_bad")))
     texts = F.from_json(F.col("api_result"), "results array<string>")["results"]
-    element_texts = (parsed.filter(F.col("results_state") == "array")
-                     .select("station_code", "sensor_id", "fetched_at",
-                             F.col("parameter_code").alias("request_code"),
-                             F.posexplode(F.coalesce(texts, F.array())).alias("pos", "element"),
-                             F.col("elements")))
-    e = F.col("elements")[F.col("pos")]
-    fields = _element_fields(e, F.col("request_code"))
-    element_level = element_texts.select(
-        "station_code", "sensor_id", "fetched_at",
-        F.when(~fields["value_ok"], F.lit("bad_value"))
-        .when(fields["time_text"].isNotNull() & fields["time_micros"].isNull(), F.lit("bad_time"))
-        .alias("reason"),
-        "element").filter(F.col("reason").isNotNull())
-    return body_level.unionByName(element_level).distinct()
+    pairs = F.arrays_zip(texts.alias("t"), F.col("elements").alias("e"))
+    bad_elements = F.transform(F.filter(pairs, lambda p: _reject_reason(p["e"], request).isNotNull()),
+                               lambda p: F.struct(_reject_reason(p["e"], request).alias("reason"),
+                                                  p["t"].alias("element")))
+    records = (F.when(F.col("_body").isNotNull(),
+                      F.array(F.struct(F.col("_body").alias("reason"), F.lit(None).cast("string").alias("element"))))
+               .otherwise(bad_elements))
+    return (flagged.select("station_code", "sensor_id", "fetched_at", F.explode(records).alias("r"))
+            .select("station_code", "sensor_id", "fetched_at", "r.reason", "r.element")
+            .distinct())
 
 
 def full_page_responses(raw: DataFrame) -> DataFrame:
