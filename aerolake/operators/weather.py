@@ -100,17 +100,20 @@ def _with_body_id(raw: DataFrame) -> DataFrame:
             .withColumn("body_length", F.length("api_result")))
 
 
-def tied_response_ranks(raw: DataFrame) -> DataFrame:
-    """Body rank among responses of one station sharing ``fetched_at`` and ``end_date``.
+def tied_keys(raw: DataFrame) -> DataFrame:
+    """Response keys (station, fetched_at, end_date) that carry more than one distinct body.
 
-    Ties are found by counting distinct body ids per key (an aggregate over key
-    columns only, combined map-side), so bodies are never shuffled unless they
-    really tie; only those few are ranked by body text (greatest first).
+    An aggregate over key columns and a body hash only, combined map-side, so bodies
+    are not shuffled.
     """
-    ids = _with_body_id(raw)
-    ties = (ids.groupBy(*_RESPONSE_KEY).agg(F.count_distinct(*_BODY_ID).alias("_bodies"))
+    return (_with_body_id(raw).groupBy(*_RESPONSE_KEY).agg(F.count_distinct(*_BODY_ID).alias("_bodies"))
             .filter(F.col("_bodies") > 1).drop("_bodies"))
-    tied = ids.join(ties, _RESPONSE_KEY, "left_semi")
+
+
+def tied_response_ranks(raw: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Body rank (greatest text first) among responses sharing a tied key."""
+    keys = tied_keys(raw) if keys is None else keys
+    tied = _with_body_id(raw).join(keys, _RESPONSE_KEY, "left_semi")
     w = Window.partitionBy(*_RESPONSE_KEY).orderBy(F.col("api_result").desc())
     return (tied.select(*_RESPONSE_KEY, *_BODY_ID, F.dense_rank().over(w).alias("response_rank"))
             .dropDuplicates(_RESPONSE_KEY + _BODY_ID))
@@ -120,18 +123,18 @@ def ranked_responses(raw: DataFrame) -> DataFrame:
     """Adds ``response_rank``: 1 for the greatest body among responses of one station
     with the same ``fetched_at`` and ``end_date`` (1 for every untied response).
 
-    The tied ranks are counted first: none (the usual case) means no join at all;
-    a bounded number is broadcast; beyond the bound it is a shuffle join.
+    Tied keys are counted first: none (the usual case) means no ranking and no join;
+    otherwise the ranks are computed for those keys only and broadcast when their
+    counted size is within the bound, else joined by shuffle.
     """
-    ranks = tied_response_ranks(raw)
-    tied = ranks.count()
+    keys = tied_keys(raw)
     ids = _with_body_id(raw)
-    if tied == 0:
-        out = ids.withColumn("response_rank", F.lit(1))
-    else:
-        side = F.broadcast(ranks) if tied <= RANK_BROADCAST_LIMIT else ranks
-        out = (ids.join(side, _RESPONSE_KEY + _BODY_ID, "left")
-               .withColumn("response_rank", F.coalesce("response_rank", F.lit(1))))
+    if keys.isEmpty():
+        return ids.withColumn("response_rank", F.lit(1)).drop(*_BODY_ID)
+    ranks = tied_response_ranks(raw, keys)
+    side = F.broadcast(ranks) if ranks.count() <= RANK_BROADCAST_LIMIT else ranks
+    out = (ids.join(side, _RESPONSE_KEY + _BODY_ID, "left")
+           .withColumn("response_rank", F.coalesce("response_rank", F.lit(1))))
     return out.drop(*_BODY_ID)
 
 
