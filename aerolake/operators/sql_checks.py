@@ -1,4 +1,4 @@
-"""Independent SQL (DuckDB dialect) for the load queries, used as an independent check.
+"""Independent SQL (DuckDB dialect) for the load queries, used to cross-check the Spark jobs.
 
 Each constant states one query's result directly from the rules, over the landed
 tables registered as views under their names, with the sample run clock

@@ -51,3 +51,28 @@ def test_weather_windows_to_landed_responses(spark):
     assert [(r.start_date, r.end_date) for r in landed.collect()] == [("2024-01-16", "2024-01-29")]
     assert [(r.bucket_utc.hour, r.vent_bande, r.pluie_classe) for r in sorted(clean, key=lambda r: r.bucket_utc)] \
         == [(0, "calme", "aucune"), (1, "fort", "moderee")]
+
+
+def test_reading_windows_to_landed_responses(spark):
+    from pyspark.sql import functions as F
+
+    from aerolake.operators import readings
+
+    # A made-up reading body for the test, served only for the expected window.
+    body = ('{"results": [{"value": 12.5, "parameter": {"name": "pm25", "units": "ug/m3"}, '
+            '"period": {"datetimeFrom": {"utc": "2024-01-10T06:00:00Z"}}}]}')
+
+    def transport(url, headers, timeout):
+        expected = "/sensors/11/measurements?limit=1000&datetime_from=2024-01-10T06:00:00Z"
+        return (200, body) if expected in url else (404, "no such window")
+
+    windows = spark.createDataFrame(
+        [("A_1", 1, 11, "pm25", "2024-01-10T06:00:00Z", "2024-01-17T06:00:00Z"),
+         ("A_1", 1, 12, "pm25", "2024-01-10T06:00:00Z", "2024-01-17T06:00:00Z")],
+        "station_code string, openaq_location_id long, sensor_id long, parameter_code string, "
+        "datetime_from string, datetime_to string")
+    landed = fetch.land_measurements(windows, "https://aq.example/v3/sensors", transport=transport, partitions=1)
+    assert [r.sensor_id for r in landed.collect()] == [11]
+    active = spark.createDataFrame([("A_1",)], "station_code string")
+    rows = readings.measurement_flatten(landed, active).select("sensor_id", F.col("valeur").cast("string")).collect()
+    assert [(r[0], r[1]) for r in rows] == [(11, "12.5000")]
