@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import chat, mixing, near_duplicates, packing, token_counts
+from aerolake.llm import chat, mixing, near_duplicates, packing, quality, secret_scan, token_counts, toxicity
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKEN_LIMIT = 512
@@ -60,3 +60,33 @@ def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by at least 85 % common three-word shingles; the smallest id of a group is kept."""
     classes = near_duplicates.near_duplicate_classes(table(spark, folder, "documents"), size=3, percent=85)
     return classes.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether it passes the plain limits and its group's outlier test."""
+    return quality.quality_verdicts(table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a third of all documents, by checksum of the id, never takes part in fitting."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = toxicity.training_model(docs, labels.where(~held_out))
+    return toxicity.scored(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of passwords, access keys and random-looking strings in every document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    weights = secret_scan.pair_weights(secret_scan.training_samples(docs))
+    found = secret_scan.secret_spans(docs, weights).select("doc_id", "secret_spans")
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda m: F.concat_ws(":", m["kind"], m["start"], m["end"])), ",")
+
+    base = F.filter("secret_spans", lambda m: m["kind"].isin(*secret_scan.BASE_KINDS))
+    kinds = F.transform("secret_spans", lambda m: m["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("secret_spans")).alias("spans"))
