@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import chat, mixing, near_duplicates, packing, quality, secret_scan, token_counts, toxicity
+from aerolake.llm import chat, mixing, near_duplicates, nearest, packing, quality, secret_scan, token_counts, toxicity
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKEN_LIMIT = 512
+NEIGHBOURS = 5
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +91,14 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform("secret_spans", lambda m: m["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("secret_spans")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest rows, by inner product of whole-number components, of every fiftieth embedding."""
+    usable = table(spark, folder, "embeddings").where("embedding is not null").where(
+        ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
+    # Components beyond 2^53 / 256 stop there; floats hold no finer steps at that size.
+    limit = float(1 << 53)
+    whole = F.transform("embedding", lambda x: F.floor(F.greatest(F.lit(-limit), F.least(F.lit(limit), 256 * x.cast("double")))))
+    vectors = usable.select(F.col("vec_id").alias("id"), whole.alias("vector"))
+    return nearest.nearest(vectors.where("id % 50 = 0"), vectors, k=NEIGHBOURS)

@@ -22,7 +22,7 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 SYMBOLS = "abcdefghijklmnopqrstuvwxyz0-"
 SAMPLE_ROWS = 2000
 # Least mean log-likelihood ratio of a character pair.
-THRESHOLD = 0.5
+THRESHOLD = 1.2
 
 
 def located(text: Column, pattern: str, kind: str) -> Column:
