@@ -15,11 +15,15 @@ def components(links: DataFrame) -> DataFrame:
     neighbour, then all its smaller neighbours likewise, until every component is a star around its
     smallest node. A node's neighbours are aggregated and joined, never gathered in one place.
     """
+    # One task for each core: links are small, and more tasks would only leave more shuffle files.
+    tasks = links.sparkSession.sparkContext.defaultParallelism
+
     def smallest(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("a").agg(F.min("b").alias("low"))
 
     def ordered(pairs: DataFrame) -> DataFrame:
-        return pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        apart = pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        return apart.coalesce(tasks).distinct().coalesce(tasks)
 
     edges, before = kept(ordered(links)), None
     while True:
