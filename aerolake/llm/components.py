@@ -22,17 +22,17 @@ def components(links: DataFrame) -> DataFrame:
         return pairs.groupBy("a").agg(F.min("b").alias("low"))
 
     def ordered(pairs: DataFrame) -> DataFrame:
-        apart = pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        return apart.coalesce(tasks).distinct().coalesce(tasks)
+        return pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
-    edges, before = kept(ordered(links)), None
+    edges, before = kept(ordered(links)).coalesce(tasks), None
     while True:
         both = edges.union(edges.select("b", "a"))
         near = smallest(both).withColumn("low", F.least("low", "a"))
         large = both.join(near, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        stars = ordered(large.union(near.select("a", "low")))
+        stars = ordered(large.union(near.select("a", "low")).coalesce(tasks)).coalesce(tasks)
         joined = stars.join(smallest(stars), "a")
-        edges = kept(ordered(joined.select(F.col("b").alias("a"), F.col("low").alias("b")).union(joined.select("a", "low"))))
+        small = joined.select(F.col("b").alias("a"), F.col("low").alias("b")).union(joined.select("a", "low"))
+        edges = kept(ordered(small.coalesce(tasks)).coalesce(tasks))
         state = edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
