@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm import chat, mixing, near_duplicates, nearest, packing, quality, secret_scan, token_counts, toxicity
@@ -68,13 +68,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_verdicts(table(spark, folder, "documents"))
 
 
+def held_out() -> Column:
+    """Whether a document is kept for tests of fitted models: a third of all, by checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity score of every document; a third of all documents, by checksum of the id, never takes part in fitting."""
+    """Toxicity score of every document; those held out never take part in fitting."""
     docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    model = toxicity.training_model(docs, labels.where(~held_out))
+    model = toxicity.training_model(docs, labels.where(~held_out()))
     return toxicity.scored(docs, model).select(
-        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 
 

@@ -163,3 +163,14 @@ def scored(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
         score, f"key {kind}, score double").withColumnRenamed("key", key)
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """The rows of `docs`, with all columns, that score below the threshold."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gains = model.gains()
+        for batch in blocks(batches, text):
+            features = np.array([model.features(t, gains) for t in batch.column(text).to_pylist()])
+            yield batch.filter(pa.array(model.score(features) < THRESHOLD))
+
+    return docs.mapInArrow(keep, docs.schema)
