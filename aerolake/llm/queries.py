@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import chat, mixing, near_duplicates, nearest, packing, quality, secret_scan, token_counts, toxicity
+from aerolake.llm import chat, mixing, near_duplicates, nearest, packing, quality, repeats, secret_scan, token_counts, toxicity
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKEN_LIMIT = 512
@@ -106,3 +106,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(F.greatest(F.lit(-limit), F.least(F.lit(limit), 256 * x.cast("double")))))
     vectors = usable.select(F.col("vec_id").alias("id"), whole.alias("vector"))
     return nearest.nearest(vectors.where("id % 50 = 0"), vectors, k=NEIGHBOURS)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats a passage of an earlier one, and a digest of what is left."""
+    cleaned = repeats.without_repeats(table(spark, folder, "documents"))
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cleaned.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                          F.sha2("kept_bytes", 256).alias("kept_sha256"))
