@@ -16,6 +16,7 @@ from aerolake.llm.textblocks import BYTE_CODE, STEP, blocks, mix, text_bytes
 PASSAGE = 50
 GRAM = 20
 SHALLOW_WORDS = 3
+HASH_BITS = 48
 
 
 @lru_cache(maxsize=2)
@@ -130,6 +131,25 @@ def joined_spans(starts: np.ndarray, ends: np.ndarray, size: int) -> list[tuple[
     return [(int(a), int(b)) for a, b in zip(edges[::2], edges[1::2])]
 
 
+def shared_stretches(texts: DataFrame) -> DataFrame:
+    """Stretches whose anchor occurs more than once: doc, start, length, anchor, and whether all of it goes.
+
+    Two stretches are equal if both hashes are, 96 bits in all.
+    """
+    def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "body"):
+            owner, start, length, at, content = stretches(*text_bytes(batch.column("body")))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc").take(pa.array(owner)), pa.array(start * 256 + length), *(pa.array((h >> np.uint64(64 - HASH_BITS)).astype(np.int64)) for h in (at, content))], ["doc", "place", "anchor", "content"])
+
+    found = texts.mapInArrow(anchor, "doc long, place long, anchor long, content long")
+    same, near = Window.partitionBy("anchor", "content").orderBy("doc"), Window.partitionBy("anchor")
+    compared = found.withColumn("first", F.first("doc").over(same)).withColumns(
+        {"least": F.min("content").over(near), "most": F.max("content").over(near)}).where("doc > first or least <> most")
+    return kept(compared.select("doc", F.expr("place div 256").alias("start"), F.expr("place % 256").alias("length"), "anchor",
+                                  (F.col("doc") > F.col("first")).alias("whole")))
+
+
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`key`, `n_bytes`, `removed` (array of start and end in bytes) and `kept_bytes` for every row.
 
@@ -142,34 +162,21 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     first ones that share an anchor with different stretches have their suffixes sorted. The stretches
     of one anchor meet in one task.
     """
-    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-
-    def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
-            owner, start, length, at, content = stretches(*text_bytes(batch.column("text")))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc").take(pa.array(owner)), pa.array(start * 256 + length), pa.array(at.view(np.int64)),
-                 pa.array(content.view(np.int64))], ["doc", "place", "anchor", "content"])
-
-    found = texts.where("doc is not null").mapInArrow(anchor, "doc long, place long, anchor long, content long")
-    same, near = Window.partitionBy("anchor", "content").orderBy("doc"), Window.partitionBy("anchor")
-    compared = found.withColumn("first", F.first("doc").over(same)).withColumns(
-        {"least": F.min("content").over(near), "most": F.max("content").over(near)}).where("doc > first or least <> most")
-    shared = kept(compared.select("doc", F.expr("place div 256").alias("start"), F.expr("place % 256").alias("length"), "anchor",
-                                  (F.col("doc") > F.col("first")).alias("whole")))
-
+    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("body"))
+    named = texts.where("doc is not null")
+    shared = shared_stretches(named)
     listed = shared.where("not whole").groupBy("doc").agg(F.collect_list(F.struct("start", "length", "anchor")).alias("parts"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "body"):
             rows = [(doc, p["start"], p["anchor"], body[p["start"]:p["start"] + p["length"]])
-                    for doc, value, parts in zip(*(batch.column(c).to_pylist() for c in ("doc", "text", "parts")))
+                    for doc, value, parts in zip(*(batch.column(c).to_pylist() for c in ("doc", "body", "parts")))
                     for body in [(value or "").encode()] for p in parts]
             columns = list(zip(*rows)) or [()] * 4
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc", "start", "anchor", "bytes"])
 
-    parts = texts.join(listed, "doc").mapInArrow(read, "doc long, start long, anchor long, bytes binary")
+    parts = named.join(listed, "doc").mapInArrow(read, "doc long, start long, anchor long, bytes binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -203,9 +210,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     removed = every.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "body"):
             sizes, runs, rest = [], [], []
-            for value, own in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+            for value, own in zip(batch.column("body").to_pylist(), batch.column("spans").to_pylist()):
                 body, found, at, left = (value or "").encode(), [], 0, []
                 if own:
                     found = joined_spans(*(np.minimum([s[side] for s in own], len(body)) for side in ("start", "end")), len(body))
@@ -219,5 +226,6 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(sizes, pa.int64()), pa.array(runs, span), pa.array(rest, pa.binary())],
                                              ["key", "n_bytes", "removed", "kept_bytes"])
 
-    return texts.join(removed, "doc", "left").mapInArrow(
+    nameless = texts.where("doc is null").withColumn("spans", F.lit(None).cast(removed.schema["spans"].dataType))
+    return named.join(removed, "doc", "left").union(nameless).mapInArrow(
         cut, "key long, n_bytes long, removed array<struct<start:long,end:long>>, kept_bytes binary").withColumnRenamed("key", key)
