@@ -124,7 +124,7 @@ def insert_if_absent(spark: SparkSession, path: str, batch: DataFrame, keys: lis
 
 
 def add_column_with_default(spark: SparkSession, path: str, name: str, value: Column,
-                            comment: str) -> bool:
+                            comment: str, partition_by: list[str] | None = None) -> bool:
     """Adds ``name`` with ``value`` to every row of a table that lacks it, with a column comment.
 
     Returns True when the table was rewritten; a table that already has the column
@@ -134,28 +134,25 @@ def add_column_with_default(spark: SparkSession, path: str, name: str, value: Co
     if name in current.columns:
         return False
     rewritten = current.withColumn(name, value).withMetadata(name, {"comment": comment})
-    write_table(lineage_cut(rewritten), path, "overwrite")
+    write_table(lineage_cut(rewritten), path, "overwrite", partition_by)
     return True
 
 
-def drop_columns(spark: SparkSession, path: str, names: list[str]) -> list[str]:
+def drop_columns(spark: SparkSession, path: str, names: list[str], partition_by: list[str] | None = None) -> list[str]:
     """Removes the listed columns a table still has; returns the removed names."""
     current = read_table(spark, path)
     present = [n for n in names if n in current.columns]
     if present:
-        write_table(lineage_cut(current.drop(*present)), path, "overwrite")
+        write_table(lineage_cut(current.drop(*present)), path, "overwrite", partition_by)
     return present
 
 
 def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Rewrites only the partitions present in ``df`` (rerunning the same write is a no-op)."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
-    try:
-        write_table(df, path, "overwrite", partition_by)
-    finally:
-        spark.conf.set(key, previous)
+    """Rewrites only the partitions present in ``df`` (rerunning the same write is a no-op).
+
+    The mode is an option of this write, so it holds in whatever session ``df`` belongs to.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def replace_keys(spark: SparkSession, path: str, rows: DataFrame, touched: DataFrame, keys: list[str],

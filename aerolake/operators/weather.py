@@ -43,7 +43,7 @@ def parse_bodies(raw: DataFrame) -> DataFrame:
     body = F.col("api_result")
     parsed = F.from_json(body, WEATHER_BODY, {"columnNameOfCorruptRecord": "_corrupt"})
     df = evaluated_once(raw.filter(body.isNotNull()), _p=parsed)
-    clean = F.col("_p")["_corrupt"].isNull()
+    clean = F.col("_p").isNotNull() & F.col("_p")["_corrupt"].isNull()
     df = evaluated_once(df, _v=F.when(~clean, F.try_parse_json(body)))
     v = F.col("_v")
     cols = {name: F.when(clean, F.col("_p")["hourly"][name]).otherwise(

@@ -90,7 +90,8 @@ _RANK_TOLERANCE = 1e-10
 
 def _solve_normal_equations(df: DataFrame, k: int) -> DataFrame:
     """Adds ``b1..bk`` solving cxx @ b = cxy per row (Cholesky of the correlation-scaled
-    matrix, then forward and back substitution) and ``_full`` (all pivots positive).
+    matrix, then forward and back substitution) and ``_full`` (all pivots positive; null
+    where a regressor is constant).
 
     Every intermediate is its own column, so each is computed once per row and the
     generated code stays small.
@@ -99,7 +100,7 @@ def _solve_normal_equations(df: DataFrame, k: int) -> DataFrame:
         return F.col(f"cxx_{min(i, j)}_{max(i, j)}")
 
     df = df.select("*", *[F.sqrt(cov(i, i)).alias(f"_s{i}") for i in range(k)])
-    df = df.select("*", *[(cov(i, j) / (F.col(f"_s{i}") * F.col(f"_s{j}"))).alias(f"_r{i}_{j}")
+    df = df.select("*", *[F.try_divide(cov(i, j), F.col(f"_s{i}") * F.col(f"_s{j}")).alias(f"_r{i}_{j}")
                           for i in range(k) for j in range(i + 1)])
     for i in range(k):
         for j in range(i + 1):
@@ -112,7 +113,7 @@ def _solve_normal_equations(df: DataFrame, k: int) -> DataFrame:
             else:
                 df = df.withColumn(f"_l{i}_{j}", acc / F.col(f"_l{j}_{j}"))
     for i in range(k):
-        acc = F.col(f"cxy_{i}") / F.col(f"_s{i}")
+        acc = F.try_divide(F.col(f"cxy_{i}"), F.col(f"_s{i}"))
         for m in range(i):
             acc = acc - F.col(f"_l{i}_{m}") * F.col(f"_y{m}")
         df = df.withColumn(f"_y{i}", acc / F.col(f"_l{i}_{i}"))
@@ -124,7 +125,7 @@ def _solve_normal_equations(df: DataFrame, k: int) -> DataFrame:
     full = F.lit(True)
     for i in range(k):
         full = full & (F.col(f"_p{i}") > F.lit(_RANK_TOLERANCE))
-    return df.select("*", *[(F.col(f"_z{i}") / F.col(f"_s{i}")).alias(f"b{i + 1}") for i in range(k)],
+    return df.select("*", *[F.try_divide(F.col(f"_z{i}"), F.col(f"_s{i}")).alias(f"b{i + 1}") for i in range(k)],
                      full.alias("_full"))
 
 

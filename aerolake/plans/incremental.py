@@ -149,7 +149,7 @@ def fail_refresh(log: DataFrame, as_of: dt.datetime, reason: str) -> DataFrame:
         "started_at_utc", F.when(hit, ntz_lit(as_of)).otherwise(F.col("finished_at_utc")).alias("finished_at_utc"),
         "pollution_rows_before", "pollution_rows_after", "annual_indicator_rows_before",
         "annual_indicator_rows_after",
-        F.when(hit, F.lit(FAILED_MESSAGE + reason[:500])).otherwise(F.col("message")).alias("message"))
+        F.when(hit, F.lit(FAILED_MESSAGE + reason)).otherwise(F.col("message")).alias("message"))
 
 
 def finish_refresh(log: DataFrame, fact: DataFrame, indicator_fact: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -100,8 +100,8 @@ PUBLISHED_VIEWS = ["vw_active_station_countries", "vw_pollution_annuelle_station
                    "vw_air_indicators_active_countries", "vw_correlation_sante_pollution",
                    "vw_etl_refresh_status"]
 INSERTED_AT_COMMENTS = {
-    "fait_pollution_heure": "UTC timestamp when the fact row was first inserted into the warehouse.",
-    "fait_indicateur_air_annuel": "UTC timestamp when the annual indicator row was first inserted into the warehouse.",
+    "fait_pollution_heure": "First load of this hourly row (UTC); later updates keep it.",
+    "fait_indicateur_air_annuel": "First load of this yearly indicator (UTC); later updates keep it.",
 }
 
 
@@ -364,7 +364,7 @@ def backfill_inserted_at(spark: SparkSession, root: str, run_time: dt.datetime)
     for table, comment in INSERTED_AT_COMMENTS.items():
         path = Warehouse(spark, root).path(table)
         if table_exists(spark, path) and add_column_with_default(spark, path, "inserted_at_utc",
-                                                                 ntz_lit(run_time), comment):
+                                                                 ntz_lit(run_time), comment, TABLES[table][2]):
             changed.append(table)
     return changed
 
@@ -373,7 +373,6 @@ def backfill_inserted_at(spark: SparkSession, root: str, run_time: dt.datetime)
 UNUSED_COLUMNS = {
     "stg_pollution_json_raw": ["datetime_from", "datetime_to"],
     "stg_pollution_mesure": ["openaq_location_id", "sensor_id"],
-    "dim_station": ["openaq_location_id", "type_zone", "timezone_name"],
     "fait_pollution_heure": ["charge_le_utc"],
     "fait_indicateur_air_annuel": ["charge_le_utc"],
 }
@@ -385,6 +384,6 @@ def column_cleanup(spark: SparkSession, root: str, unused: dict[str, list[str]]
     wh = Warehouse(spark, root)
     rows = []
     for table, names in unused.items():
-        dropped = drop_columns(spark, wh.path(table), names) if wh.exists(table) else []
+        dropped = drop_columns(spark, wh.path(table), names, TABLES[table][2]) if wh.exists(table) else []
         rows.extend((table, n, n in dropped) for n in names)
     return spark.createDataFrame(rows, "table_name string, column_name string, dropped boolean")

@@ -132,3 +132,18 @@ def test_every_registered_job_runs_on_dirty_data(spark, odd_dir):
                  "full_page_responses", "sensor_catalog", "measurement_windows", "weather_windows",
                  "measurement_request_urls", "constraint_violations"]:
         getattr(jobs, name)(spark, odd_dir).collect()
+
+
+def test_regression_leaves_out_a_country_without_rain(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for station in ("DRY", "WET"):
+        for _ in range(40):
+            t, h, w, r = (float(x) for x in rng.uniform(1, 9, 4))
+            rows.append((station, "pm25", 5 + 2 * t - h + 3 * w, t, h, w, r if station == "WET" else 0.0))
+    fact = spark.createDataFrame(rows, "station_code string, parameter_code string, valeur double, temperature_c double, "
+                                       "humidite_relative_pct double, vitesse_vent_10m_ms double, precipitation_mm double")
+    stations = spark.createDataFrame([("DRY", "DD"), ("WET", "WW")], "station_code string, pays_code string")
+    got = analytics.pm25_weather_regression(fact, stations).collect()
+    assert [r.pays_code for r in got] == ["WW"]
+    assert math.isclose(got[0].b1_temperature, 2, rel_tol=1e-6) and math.isclose(got[0].b3_vent, 3, rel_tol=1e-6)

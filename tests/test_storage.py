@@ -89,3 +89,14 @@ def test_surrogate_keys_are_stable(spark):
     assert ids[0] == ids[1] != ids[2]
     again = [r[0] for r in df.select(F.xxhash64("station_code")).collect()]
     assert ids == again
+
+
+def test_column_changes_keep_the_partitions(spark, tmp_path):
+    path = str(tmp_path / "parted")
+    rows = spark.createDataFrame([(1, "a", "2024-01"), (2, "b", "2024-02")], "k long, v string, m string")
+    merge.write_table(rows, path, "overwrite", ["m"])
+    merge.add_column_with_default(spark, path, "added", ntz_lit(dt.datetime(2024, 4, 2)), "c", ["m"])
+    merge.drop_columns(spark, path, ["v"], ["m"])
+    batch = spark.createDataFrame([(3, dt.datetime(2024, 4, 3), "2024-02")], "k long, added timestamp_ntz, m string")
+    merge.upsert(spark, path, batch, ["k"], partition_by=["m"])
+    assert sorted(r.k for r in merge.read_table(spark, path).collect()) == [1, 2, 3]

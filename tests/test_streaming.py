@@ -44,6 +44,9 @@ def test_weather_stream_with_restart_equals_batch_cleaning(spark):
     assert streamed.filter((F.col("station_code") == "A_1") & (F.hour("bucket_utc") == 6)).count() == 0
     rejects = spark.read.parquet(f"{store}/{weather_landing.REJECTS_TABLE}").collect()
     assert [(r.station_code, r.reason) for r in rejects] == [("C_3", "broken_json")]
+    # Positions of both micro-batches stay staged.
+    staged = spark.read.parquet(f"{store}/{weather_landing.POSITIONS_TABLE}")
+    assert staged.select("batch_id").distinct().count() == 2
     # A third run with nothing new changes nothing.
     weather_landing.run_weather_stream(spark, source, store, checkpoint)
     assert weather_landing.clean_weather(spark, store).count() == streamed.count()
