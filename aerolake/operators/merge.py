@@ -134,7 +134,7 @@ def add_column_with_default(spark: SparkSession, path: str, name: str, value: Co
     if name in current.columns:
         return False
     rewritten = current.withColumn(name, value).withMetadata(name, {"comment": comment})
-    write_table(lineage_cut(rewritten), path, "overwrite", partition_by)
+    write_table(lineage_cut(rewritten), path, "overwrite", [c for c in partition_by or [] if c in current.columns])
     return True
 
 
@@ -143,7 +143,8 @@ def drop_columns(spark: SparkSession, path: str, names: list[str], partition_by:
     current = read_table(spark, path)
     present = [n for n in names if n in current.columns]
     if present:
-        write_table(lineage_cut(current.drop(*present)), path, "overwrite", partition_by)
+        rest = current.drop(*present)
+        write_table(lineage_cut(rest), path, "overwrite", [c for c in partition_by or [] if c in rest.columns])
     return present
 
 
