@@ -26,6 +26,8 @@ SHARED_BYTES = 4000
 GAINS = (2, 3, 4, 5)
 ROUNDS = 6
 ORDINARY_BYTES = 12_000
+# Most frequent ordinary words that are tried against the toxic dictionary.
+PLAIN_WORDS = 20_000
 
 
 def word_starts(text: str) -> set[bytes]:
@@ -34,6 +36,15 @@ def word_starts(text: str) -> set[bytes]:
     return {b" " + w[:n] for w in words for n in range(3, min(len(w), LONGEST_START) + 1)} | {b" " + w + b" " for w in words if w}
 
 
+def one_of_copies(texts: list[str]) -> list[str]:
+    """One text for each least hash of three-word shingles, so that copies don't make their rare words look telling."""
+    found = {}
+    for text in texts:
+        words = text.encode().lower().split()
+        found.setdefault(min((zlib.crc32(b" ".join(words[i:i + 3])) for i in range(max(1, len(words) - 2))), default=0), text)
+    return list(found.values())
+
+
 def marked(own: Counter, n_own: int, other: Counter, n_other: int, least: float) -> list[bytes]:
     """Fragments that occur in clearly more of one class's texts than of the other's, the clearest first.
 
@@ -86,26 +97,37 @@ class ToxicityModel:
         words = [w for w in BETWEEN_WORDS.split((text or "").encode().lower()) if w]
         found = np.fromiter(map(gains.__getitem__, words), np.int64, len(words))
         hits = np.array([np.count_nonzero(found >= g) for g in GAINS])
-        return np.append(np.log((hits + 0.05) / (len(words) + 20)), [np.log(len(words) + 20), 1.0])
+        return np.append(np.log(hits / (len(words) + 20) + 0.0005), [np.log(len(words) + 20), 1.0])
 
     def score(self, features: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights, -30, 30)))
 
 
-def fitted(texts: list[str], toxic: list[bool]) -> ToxicityModel:
-    """A model of labelled texts; both classes must occur."""
+def fitted(texts: list[str], toxic: list[bool], ordinary_weight: float = 1.0) -> ToxicityModel:
+    """A model of labelled texts. If a class has none, the model takes no text for toxic.
+
+    ordinary_weight: how many ordinary texts each given one stands for, against one for a toxic text.
+    The threshold is set for that mixture, whatever the classes' shares among the given texts.
+    """
     labels = np.array(toxic, bool)
-    counts = {True: Counter(), False: Counter()}
-    for text, label in zip(texts, toxic):
-        counts[bool(label)].update(word_starts(text))
-    n_toxic, n_ordinary = int(labels.sum()), int((~labels).sum())
+    if labels.all() or not labels.any():
+        return ToxicityModel(b" " * 8, b" " * 8, (b"", b""), np.append(np.zeros(len(GAINS) + 1), -30.0))
+    counts, sizes = {True: Counter(), False: Counter()}, {}
+    for label in counts:
+        distinct = one_of_copies([t for t, own in zip(texts, labels) if own == label])
+        sizes[label] = len(distinct)
+        for text in distinct:
+            counts[label].update(word_starts(text))
+    n_toxic, n_ordinary = sizes[True], sizes[False]
     fragments = b"".join(marked(counts[True], n_toxic, counts[False], n_ordinary, 1.0))
     shared: list[bytes] = []
-    for fragment, _ in sorted((counts[True] + counts[False]).items(), key=lambda x: (-x[1], x[0]))[:1200]:
+    # Fragments that lean towards toxic texts must not enter the part that both dictionaries hold.
+    even = {f: n + counts[True][f] for f, n in counts[False].items() if 2 * n * n_toxic > counts[True][f] * n_ordinary}
+    for fragment, _ in sorted(even.items(), key=lambda x: (-x[1], x[0]))[:1200]:
         if not any(fragment in s for s in shared):
             shared.append(fragment)
     common = b"".join(shared)[:SHARED_BYTES]
-    plain = {f for f, n in counts[False].items() if n >= 3 and n > 20 * counts[True][f] and f.endswith(b" ")}
+    plain = [f for f, n in sorted(counts[False].items(), key=lambda x: (-x[1], x[0])) if n >= 3 and f in even and f.endswith(b" ")][:PLAIN_WORDS]
     mistaken = sorted(plain, key=zlib.crc32)[:200]
     for _ in range(ROUNDS):
         # Ordinary words that look toxic so far go into the ordinary dictionary.
@@ -121,7 +143,8 @@ def fitted(texts: list[str], toxic: list[bool]) -> ToxicityModel:
     model.weights[-1] -= centre @ model.weights
     scores = model.score(x)
     cuts = np.unique(scores)
-    quality = [2 * (labels & (scores >= c)).sum() / ((scores >= c).sum() + n_toxic) for c in cuts]
+    rows = np.where(labels, 1.0, ordinary_weight)
+    quality = [2 * (labels & (scores >= c)).sum() / (rows[scores >= c].sum() + labels.sum()) for c in cuts]
     best = int(np.argmax(quality))
     cut = np.clip((cuts[best] + cuts[max(best - 1, 0)]) / 2, 1e-9, 1 - 1e-9)
     model.weights[-1] += np.log(THRESHOLD / (1 - THRESHOLD)) - np.log(cut / (1 - cut))
@@ -139,14 +162,19 @@ def logistic(x: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarra
 
 def training_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                    label: str = "toxic", rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Fits a model on at most `rows` labelled documents of each class, chosen by a hash of their key."""
+    """Fits a model on at most `rows` labelled documents of each class, chosen by a hash of their key.
+
+    The threshold follows the classes' shares among all labelled rows.
+    """
     chosen = labels.select(F.col(key).alias("key"), F.col(label).cast("boolean").alias("label")).where(
         "key is not null and label is not null")
     order = F.xxhash64("key")
     sample = chosen.where("label").orderBy(order).limit(rows).union(chosen.where("not label").orderBy(order).limit(rows))
     found = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null").join(
         F.broadcast(sample), "key").orderBy("key", "text").select("text", "label").toArrow()
-    return fitted(found["text"].to_pylist(), found["label"].to_pylist())
+    total = {r["label"]: r["count"] for r in chosen.groupBy("label").count().collect()}
+    stands_for = {label: max(1.0, total.get(label, 0) / rows) for label in (True, False)}
+    return fitted(found["text"].to_pylist(), found["label"].to_pylist(), stands_for[False] / stands_for[True])
 
 
 def scored(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
