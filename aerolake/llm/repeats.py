@@ -16,7 +16,12 @@ from aerolake.llm.textblocks import BYTE_CODE, STEP, blocks, mix, text_bytes
 PASSAGE = 50
 GRAM = 20
 SHALLOW_WORDS = 3
-HASH_BITS = 48
+# An anchor with so many different stretches in so many documents is a common one.
+SAMPLE_DOCS, COMMON_STRETCHES = 5000, 20
+HELD_STRETCHES = 1 << 20
+BUCKET_BYTES = 1 << 21
+# A stretch's place in one number: text mark, start, length, whether a smaller document is known to hold it, whether it is a single passage.
+MARK_BITS, MARK_AT, START_AT, LENGTH_AT = 25, 38, 7, 2
 
 
 @lru_cache(maxsize=2)
@@ -26,15 +31,16 @@ def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.multiply.accumulate(np.append(np.uint64(1), np.full(length, m))) for m in (STEP, inverse))
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Covers all passages of some texts by stretches around anchors: text number, start, length, anchor hash, content hash.
+def stretches(data: np.ndarray, offsets: np.ndarray, common: np.ndarray | tuple = ()) -> tuple[np.ndarray, ...]:
+    """Covers all passages of some texts by stretches around anchors: text number, start, length, anchor hash,
+    content hash, and whether the anchor is a `common` one.
 
     A passage's anchor is its 20-byte string of least hash, so equal passages have equal anchors.
-    Neighbouring passages with the same anchor form one stretch.
+    Neighbouring passages with the same anchor form one stretch, but those of a common anchor stay single.
     """
     n = len(data)
     if n < PASSAGE:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64, bool))
     up, down = powers(1 << max(20, n.bit_length()))
     sums = np.append(np.uint64(0), np.cumsum(BYTE_CODE[data] * up[:n]))
     grams = mix((sums[GRAM:] - sums[:-GRAM]) * down[:n - GRAM + 1])
@@ -52,9 +58,14 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     new = np.append(True, (np.diff(anchor[starts]) != 0) | (np.diff(starts) != 1))
     first, last = starts[new], starts[np.append(np.flatnonzero(new)[1:], len(starts)) - 1]
     at = anchor[first]
-    length = last + PASSAGE - first
-    content = mix(mix((sums[last + PASSAGE] - sums[first]) * down[first]) + ((at - first) * 1024 + length).astype(np.uint64))
-    return owner[first], first - offsets[owner[first]], length, mix(grams[at] + np.uint64(7)), content
+    single = np.isin(mix(grams[at] + np.uint64(7)), common)
+    count = np.where(single, last - first + 1, 1)
+    row = np.repeat(np.arange(len(first)), count)
+    length = np.where(single, PASSAGE, last + PASSAGE - first)[row]
+    first = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    at = at[row]
+    content = mix(mix((sums[first + length] - sums[first]) * down[first]) + ((at - first) * 1024 + length).astype(np.uint64))
+    return owner[first], first - offsets[owner[first]], length, mix(grams[at] + np.uint64(7)), content, single[row]
 
 
 class BlindTrie:
@@ -131,23 +142,96 @@ def joined_spans(starts: np.ndarray, ends: np.ndarray, size: int) -> list[tuple[
     return [(int(a), int(b)) for a, b in zip(edges[::2], edges[1::2])]
 
 
-def shared_stretches(texts: DataFrame) -> DataFrame:
-    """Stretches whose anchor occurs more than once: doc, start, length, anchor, and whether all of it goes.
+def common_anchors(texts: DataFrame, n_docs: int) -> np.ndarray:
+    """Hashes of the anchors that many different stretches share, found in a sample of the documents.
 
-    Two stretches are equal if both hashes are, 96 bits in all.
+    The choice only decides how passages are spread over tasks, not which of them go.
     """
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "body"):
-            owner, start, length, at, content = stretches(*text_bytes(batch.column("body")))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc").take(pa.array(owner)), pa.array(start * 256 + length), *(pa.array((h >> np.uint64(64 - HASH_BITS)).astype(np.int64)) for h in (at, content))], ["doc", "place", "anchor", "content"])
+            _, _, _, names, content, _ = stretches(*text_bytes(batch.column("body")))
+            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(content.view(np.int64))], ["anchor", "content"])
+
+    sample = texts.where(F.pmod(F.xxhash64("doc"), F.lit(-(-n_docs // SAMPLE_DOCS) or 1)) == 0)
+    found = sample.select("body").mapInArrow(anchor, "anchor long, content long").distinct().groupBy("anchor").count()
+    return np.array([r.anchor for r in found.where(F.col("count") >= COMMON_STRETCHES).collect()], np.int64).view(np.uint64)
+
+
+def held_earlier(docs: np.ndarray, names: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """Whether a smaller document has an equal stretch."""
+    order = np.lexsort((content, names))
+    new = np.append(True, (np.diff(names[order]) != 0) | (np.diff(content[order]) != 0))[:len(order)]
+    earlier = np.zeros(len(order), bool)
+    if len(order):
+        earlier[order] = docs[order] > np.minimum.reduceat(docs[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+    return earlier
+
+
+def packed_stretches(rows: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Stretches (document, place, anchor hash, content hash) as one binary value for each bucket.
+
+    Those that may be equal share a bucket. If a smaller document among these rows has an equal one,
+    the answer is known, and the stretch goes to any bucket without its hashes. Values hold the first
+    bytes of all numbers, then the second ones and so on, which compresses well.
+    """
+    docs, place, names, content = rows
+    known = held_earlier(docs.view(np.int64), names, content)
+    spread = np.where(known, mix(docs + mix(place)), np.where(place & np.uint64(1), content, names))
+    bucket = ((spread >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    short = np.stack([docs, place | (known.astype(np.uint64) << np.uint64(1)), np.where(known, 0, names & np.uint64(0xFFFFFFFF)),
+                      np.where(known, 0, content & np.uint64(0xFFFFFFFFFF))])[:, order]
+    edges = np.append(np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)), len(order))
+    values = [np.ascontiguousarray(short[:, a:b]).view(np.uint8).reshape(4, b - a, 8).transpose(0, 2, 1).tobytes()
+              for a, b in zip(edges, edges[1:])]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[order][edges[:-1]]), pa.array(values, pa.binary())], ["bucket", "packed"])
+
+
+def judged_stretches(table: pa.Table) -> pa.Table:
+    """Of one bucket, the stretches that an earlier document holds (without anchor) and those still to be compared."""
+    values = [np.frombuffer(v, np.uint8).reshape(4, 8, -1).transpose(0, 2, 1) for v in table["packed"].to_pylist()]
+    docs, place, names, content = np.ascontiguousarray(np.concatenate(values, axis=1)).view(np.uint64)[..., 0]
+    docs, whole = docs.view(np.int64), (place & np.uint64(2)) > 0
+    left = np.flatnonzero(~whole)
+    whole[left] = held_earlier(docs[left], names[left], content[left])
+    left = np.flatnonzero(~whole & ((place & np.uint64(1)) == 0))
+    left = left[np.argsort(names[left], kind="stable")]
+    compared = np.zeros(len(docs), bool)
+    if len(left):
+        new = np.append(True, np.diff(names[left]) != 0)
+        first, group = np.flatnonzero(new), np.cumsum(new) - 1
+        compared[left] = (np.minimum.reduceat(content[left], first) != np.maximum.reduceat(content[left], first))[group]
+    chosen = whole | compared
+    anchor = (names | np.uint64(table["bucket"][0].as_py() << 32)).view(np.int64)
+    return pa.table({"doc": docs[chosen], "place": place[chosen].view(np.int64), "anchor": pa.array(anchor[chosen], mask=whole[chosen])})
+
+
+def shared_stretches(texts: DataFrame) -> DataFrame:
+    """Stretches whose anchor occurs more than once: doc, mark, start, length, and anchor, null if all of it goes.
 
-    found = texts.mapInArrow(anchor, "doc long, place long, anchor long, content long")
-    same, near = Window.partitionBy("anchor", "content").orderBy("doc"), Window.partitionBy("anchor")
-    compared = found.withColumn("first", F.first("doc").over(same)).withColumns(
-        {"least": F.min("content").over(near), "most": F.max("content").over(near)}).where("doc > first or least <> most")
-    return kept(compared.select("doc", F.expr("place div 256").alias("start"), F.expr("place % 256").alias("length"), "anchor",
-                                  (F.col("doc") > F.col("first")).alias("whole")))
+    Two stretches are equal if both hashes are, at least 72 bits in all and more for larger inputs.
+    """
+    total = texts.agg(F.count("*").alias("docs"), F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).alias("bytes")).first()
+    common, buckets = common_anchors(texts, total.docs), 1 + total.bytes // BUCKET_BYTES
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
+        for batch in blocks(batches, "body"):
+            owner, start, length, names, content, single = stretches(*text_bytes(batch.column("body")), common)
+            docs, marks = (batch.column(c).to_numpy()[owner] for c in ("doc", "mark"))
+            place = (marks << MARK_AT) | (start << START_AT) | ((length - PASSAGE) << LENGTH_AT) | single
+            waiting.append(np.stack([docs.view(np.uint64), place.view(np.uint64), names, content]))
+            if sum(w.shape[1] for w in waiting) >= HELD_STRETCHES:
+                yield packed_stretches(np.concatenate(waiting, axis=1), buckets)
+                waiting = []
+        if any(w.shape[1] for w in waiting):
+            yield packed_stretches(np.concatenate(waiting, axis=1), buckets)
+
+    found = kept(texts.mapInArrow(deal, "bucket long, packed binary").groupBy("bucket").applyInArrow(
+        judged_stretches, "doc long, place long, anchor long"))
+    return found.select("doc", F.shiftright("place", MARK_AT).alias("mark"),
+                        F.shiftright("place", START_AT).bitwiseAND((1 << MARK_AT - START_AT) - 1).alias("start"),
+                        (F.shiftright("place", LENGTH_AT).bitwiseAND(31) + PASSAGE).alias("length"), "anchor")
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -155,28 +239,30 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     A byte goes if a 50-byte string that covers it also starts in a document of smaller key.
     Strings are judged on the input. Null texts are empty; rows without key stay whole; rows of one
-    key count as one document; other columns aren't read.
+    key don't cut each other, and each is cut by its own text; other columns aren't read.
 
     Every passage lies in a stretch around its anchor. A stretch whose anchor occurs elsewhere either
     equals one of a smaller document, then all of it goes, or it is the first of its kind; only the
     first ones that share an anchor with different stretches have their suffixes sorted. The stretches
-    of one anchor meet in one task.
+    of one anchor meet in one task. Next to a widely used passage an anchor has another stretch in
+    every document, so the passages of such common anchors are spread one by one instead.
     """
-    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("body"))
+    texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("body")).withColumn(
+        "mark", F.xxhash64("body").bitwiseAND((1 << MARK_BITS) - 1))
     named = texts.where("doc is not null")
     shared = shared_stretches(named)
-    listed = shared.where("not whole").groupBy("doc").agg(F.collect_list(F.struct("start", "length", "anchor")).alias("parts"))
+    listed = shared.where("anchor is not null").groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "length", "anchor")).alias("parts"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "body"):
-            rows = [(doc, p["start"], p["anchor"], body[p["start"]:p["start"] + p["length"]])
-                    for doc, value, parts in zip(*(batch.column(c).to_pylist() for c in ("doc", "body", "parts")))
+            rows = [(doc, mark, p["start"], p["anchor"], body[p["start"]:p["start"] + p["length"]])
+                    for doc, mark, value, parts in zip(*(batch.column(c).to_pylist() for c in ("doc", "mark", "body", "parts")))
                     for body in [(value or "").encode()] for p in parts]
-            columns = list(zip(*rows)) or [()] * 4
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc", "start", "anchor", "bytes"])
+            columns = list(zip(*rows)) or [()] * 5
+            kinds = (*[pa.int64()] * 4, pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc", "mark", "start", "anchor", "bytes"])
 
-    parts = named.join(listed, "doc").mapInArrow(read, "doc long, start long, anchor long, bytes binary")
+    parts = named.join(listed, ["doc", "mark"]).mapInArrow(read, "doc long, mark long, start long, anchor long, bytes binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -202,12 +288,12 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         new = np.append(True, (np.diff(hits) != 1) | (np.diff(owner[hits]) != 0))[:len(hits)]
         first, last = hits[new], hits[np.append(np.flatnonzero(new)[1:], len(hits)) - 1] if len(hits) else hits
         return pa.RecordBatch.from_arrays(
-            [pa.array(docs[owner[first]]), pa.array(start[owner[first]] + inner[first]),
-             pa.array(start[owner[first]] + inner[last] + PASSAGE)], ["doc", "start", "end"])
+            [pa.array(docs[owner[first]]), pa.array(table["mark"].to_numpy()[owner[first]]), pa.array(start[owner[first]] + inner[first]),
+             pa.array(start[owner[first]] + inner[last] + PASSAGE)], ["doc", "mark", "start", "end"])
 
-    partial = parts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "doc long, start long, end long")
-    every = shared.where("whole").select("doc", "start", (F.col("start") + F.col("length")).alias("end")).union(partial)
-    removed = every.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    partial = parts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "doc long, mark long, start long, end long")
+    every = shared.where("anchor is null").select("doc", "mark", "start", (F.col("start") + F.col("length")).alias("end")).union(partial)
+    removed = every.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "body"):
@@ -227,5 +313,5 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                                              ["key", "n_bytes", "removed", "kept_bytes"])
 
     nameless = texts.where("doc is null").withColumn("spans", F.lit(None).cast(removed.schema["spans"].dataType))
-    return named.join(removed, "doc", "left").union(nameless).mapInArrow(
+    return named.join(removed, ["doc", "mark"], "left").unionByName(nameless).mapInArrow(
         cut, "key long, n_bytes long, removed array<struct<start:long,end:long>>, kept_bytes binary").withColumnRenamed("key", key)

@@ -48,6 +48,25 @@ def test_null_and_repeated_keys_and_empty_input(spark):
     assert repeats.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_widely_used_passage_is_spread_over_tasks(spark):
+    chosen = random.Random(4)
+    passage = " ".join(chosen.choices(["alpha", "be", "gamma", "delta"], k=40))
+    texts = {i: f"{chosen.random()} {chosen.random()} {passage} {chosen.random()} {chosen.random()}" for i in range(300)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    shared = repeats.shared_stretches(docs.selectExpr("doc_id doc", "text body", "0L mark"))
+    sizes = [r["count"] for r in shared.where("anchor is not null").groupBy("anchor").count().collect()]
+    assert max(sizes, default=0) < repeats.COMMON_STRETCHES
+    got = {r.doc_id: (r.n_bytes, len(r.removed), bytes(r.kept_bytes)) for r in repeats.without_repeats(docs).collect()}
+    assert got == brute_force(texts)
+
+
+def test_rows_of_one_key_with_different_texts(spark):
+    line, other = "a passage that is longer than fifty bytes, as it has to be", "some text of its own, which no other document has anywhere in it"
+    docs = spark.createDataFrame([(1, line), (2, line), (2, other)], "doc_id long, text string")
+    got = sorted((r.doc_id, bytes(r.kept_bytes).decode()) for r in repeats.without_repeats(docs).collect())
+    assert got == [(1, line), (2, ""), (2, other)]
+
+
 def test_blind_trie_tells_strings_apart():
     chosen, trie, seen = random.Random(1), repeats.BlindTrie(), {}
     for _ in range(3000):
