@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import chat, mixing, near_duplicates, nearest, packing, quality, repeats, secret_scan, token_counts, toxicity
+from aerolake.llm import (
+    alignment, chat, mixing, near_duplicates, near_vectors, nearest, packing, quality, repeats, secret_scan, token_counts, toxicity,
+)
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKEN_LIMIT = 512
@@ -18,9 +20,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary, the byte-level one by default, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,3 +116,14 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cleaned.select("doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                           F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of every document under a byte-level and a sentencepiece vocabulary overlap."""
+    return alignment.tokenizer_alignment(table(spark, folder, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.95; the smallest id of a group is kept."""
+    classes = near_vectors.near_vector_classes(table(spark, folder, "embeddings"))
+    return classes.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
