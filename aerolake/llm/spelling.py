@@ -24,6 +24,11 @@ TASK_SPAN = 1 << 40
 SKIPPED, SKIPPED_AGAIN, WHOLE = 0, 1, 2
 
 
+def lowered(word: str) -> str:
+    """The word with A-Z in lower case; other letters stay."""
+    return word.lower() if word.isascii() else word.translate(LOWER)
+
+
 def word_counts(docs: DataFrame, shortest: int = 5, least: int = 3, text: str = "text") -> DataFrame:
     """`word` and `n`, its occurrences, for words of at least `shortest` letters that occur `least` times.
 
@@ -34,7 +39,7 @@ def word_counts(docs: DataFrame, shortest: int = 5, least: int = 3, text: str =
     runs = re.compile(f"[{LETTERS}]{{{shortest},}}")
 
     def emitted(counts: Counter) -> pa.RecordBatch:
-        words = [word.translate(LOWER) for word in counts]
+        words = list(map(lowered, counts))
         return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
