@@ -34,14 +34,27 @@ def first_char(body: Column) -> Column:
     return F.substring(F.ltrim(body, F.lit(" \t\r\n")), 1, 1)
 
 
+def is_one_json_value(body: Column) -> Column:
+    """Whether the text is a single JSON value and nothing else.
+
+    Spark's JSON functions stop after the first value, so text behind it goes unnoticed; as the only
+    element of an array it doesn't.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+
+
 def ntz_from_micros(micros: Column) -> Column:
     """UTC wall-clock timestamp_ntz from epoch microseconds, independent of the session time zone."""
     return F.timestamp_add("MICROSECOND", micros, ntz_lit(EPOCH_NTZ))
 
 
 def utc_instant(text: Column) -> Column:
-    """Epoch microseconds of an ISO-8601 timestamp text, honouring its offset; null if unreadable."""
-    return F.unix_micros(text.try_cast("timestamp"))
+    """Epoch microseconds of an ISO-8601 timestamp text, honouring its offset; null if unreadable.
+
+    A bare time of day, which the cast would complete with today's date, is unreadable.
+    """
+    dated = F.substring(F.ltrim(text), 5, 1) == "-"
+    return F.unix_micros(F.when(dated, text.try_cast("timestamp")))
 
 
 def utc_ntz(text: Column) -> Column:

@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from aerolake.functions import rules
 from aerolake.functions.columns import (
-    evaluated_once, first_char, first_present, hour_floor_micros, ntz_from_micros, present, try_cast, utc_instant,
-    whole_match,
+    evaluated_once, first_char, first_present, hour_floor_micros, is_one_json_value, ntz_from_micros, present, try_cast,
+    utc_instant, whole_match,
 )
 
 _UTC = T.StructType([T.StructField("utc", T.StringType())])
@@ -34,7 +34,7 @@ READING_BODY = T.StructType([
     T.StructField("results", T.ArrayType(READING_ELEMENT)),
     T.StructField("_corrupt", T.StringType()),
 ])
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
+PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
 
 STAGING_COLUMNS = ["station_code", "openaq_location_id", "sensor_id", "parameter_code",
                    "date_heure_utc", "valeur", "unite"]
@@ -54,17 +54,16 @@ def parse_bodies(raw: DataFrame) -> DataFrame:
     lead = first_char(body)
     kind = (F.when(lead == "{", "object").when(lead == "[", "array").otherwise("other"))
     df = evaluated_once(raw, kind=kind)
-    df = evaluated_once(df, _p=F.when(F.col("kind") == "object", F.from_json(body, READING_BODY, _PARSE_OPTIONS)))
+    df = evaluated_once(df, _whole=F.when(F.col("kind") != "other", is_one_json_value(body)))
+    whole = F.coalesce("_whole", F.lit(False))
+    df = evaluated_once(df, _p=F.when(whole & (F.col("kind") == "object"), F.from_json(body, READING_BODY, PARSE_OPTIONS)))
     p = F.col("_p")
-    clean = p["_corrupt"].isNull()
+    clean = p.isNotNull() & p["_corrupt"].isNull()
     # Second parse only for the rare bodies that are arrays or did not fit the schema.
-    variant = F.when((F.col("kind") == "array") | ((F.col("kind") == "object") & ~clean),
-                     F.try_parse_json(body))
+    variant = F.when(whole & ~clean, F.try_parse_json(body))
     df = evaluated_once(df, _v=variant)
     v = F.col("_v")
-    parses = (F.when(F.col("kind") == "other", F.lit(False))
-              .when((F.col("kind") == "object") & clean, F.lit(True))
-              .otherwise(v.isNotNull()))
+    parses = clean | v.isNotNull()
     v_results = F.try_variant_get(v, "$.results", "variant")
     v_array = F.try_variant_get(v, "$.results", "array<variant>")
     has_results_key = F.array_contains(F.coalesce(F.json_object_keys(body), F.array()), "results")
@@ -84,7 +83,7 @@ def parse_bodies(raw: DataFrame) -> DataFrame:
             .withColumn("results_state", results_state)
             .withColumn("elements", F.when(F.col("results_state") == "array", elements))
             .withColumn("found", try_cast(try_cast(found_txt, "decimal(38,0)"), "bigint"))
-            .drop("_p", "_v"))
+            .drop("_p", "_v", "_whole"))
 
 
 _PARAMETER_OBJECT = T.StructType([T.StructField("name", T.StringType()), T.StructField("units", T.StringType())])
@@ -97,14 +96,14 @@ def _element_fields(e: Column, request_code: Column) -> dict[str, Column]:
     time_text = first_present(e["period"]["datetimeFrom"]["utc"], e["datetimeFrom"]["utc"],
                               e["period"]["datetimeTo"]["utc"], e["datetimeTo"]["utc"])
     value_text = present(e["value"])
-    numeric = whole_match(value_text, rules.READING_VALUE_PATTERN)
+    valeur = F.when(whole_match(value_text, rules.READING_VALUE_PATTERN), try_cast(value_text, "decimal(12,4)"))
     return {
         "parameter_code": F.lower(F.coalesce(present(param_name), present(e["parameter"]), request_code)),
         "time_text": time_text,
         "time_micros": utc_instant(time_text),
         "value_text": value_text,
-        "valeur": F.when(numeric, try_cast(value_text, "decimal(12,4)")),
-        "value_ok": value_text.isNull() | numeric,
+        "valeur": valeur,
+        "value_ok": value_text.isNull() | valeur.isNotNull(),
         "unite": F.left(F.coalesce(present(param_units), present(e["unit"]), F.lit("unknown")), F.lit(30)),
     }
 
@@ -178,7 +177,8 @@ def measurement_rejects(raw: DataFrame) -> DataFrame:
 
     ``broken_json``: an object or array body that does not parse.  ``results_not_array``:
     an object body whose results key holds something else.  ``bad_value`` and
-    ``bad_time`` are elements with a non-numeric value or an unreadable first time.
+    ``bad_time`` are elements with a value that is no number or too large for the fact,
+    or with an unreadable first time.
 
     One pass: each body yields an array of reject records that is exploded once;
     element texts (a second parse) are recovered only for bodies holding a bad element.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions import rules
-from aerolake.functions.columns import first_present, ntz_lit, present, try_cast, utc_ntz
+from aerolake.functions.columns import first_present, is_one_json_value, ntz_lit, present, try_cast, utc_ntz
 
 
 def _vget(v: Column, path: str, typ: str = "string") -> Column:
@@ -29,7 +29,7 @@ def activity_floor(as_of: dt.datetime) -> dt.datetime:
 def parsed_locations(raw: DataFrame) -> DataFrame:
     """Non-null location bodies with their parsed VARIANT (null when the body is not JSON)."""
     return (raw.filter(F.col("api_result").isNotNull())
-            .withColumn("doc", F.try_parse_json("api_result")))
+            .withColumn("doc", F.when(is_one_json_value(F.col("api_result")), F.try_parse_json("api_result"))))
 
 
 def location_rejects(raw: DataFrame) -> DataFrame:

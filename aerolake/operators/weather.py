@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolake.functions import rules
-from aerolake.functions.columns import evaluated_once, present, try_cast
+from aerolake.functions.columns import evaluated_once, is_one_json_value, present, try_cast
 
 _MEASURES = {
     "temperature_2m": "temperature_c",
@@ -41,10 +41,11 @@ def parse_bodies(raw: DataFrame) -> DataFrame:
     (or is not JSON) is parsed again as a VARIANT to tell broken JSON from odd shapes.
     """
     body = F.col("api_result")
-    parsed = F.from_json(body, WEATHER_BODY, {"columnNameOfCorruptRecord": "_corrupt"})
-    df = evaluated_once(raw.filter(body.isNotNull()), _p=parsed)
+    parsed = F.from_json(body, WEATHER_BODY, {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
+    df = evaluated_once(raw.filter(body.isNotNull()), _whole=is_one_json_value(body))
+    df = evaluated_once(df, _p=F.when(F.col("_whole"), parsed))
     clean = F.col("_p").isNotNull() & F.col("_p")["_corrupt"].isNull()
-    df = evaluated_once(df, _v=F.when(~clean, F.try_parse_json(body)))
+    df = evaluated_once(df, _v=F.when(F.col("_whole") & ~clean, F.try_parse_json(body)))
     v = F.col("_v")
     cols = {name: F.when(clean, F.col("_p")["hourly"][name]).otherwise(
         F.try_variant_get(v, f"$.hourly.{name}", "array<string>")) for name in _ARRAYS}
@@ -89,53 +90,18 @@ def hourly_positions(parsed: DataFrame, cast: str = "decimal(6,2)") -> DataFrame
         *[try_cast(present(z[src]), cast).alias(dst) for src, dst in _MEASURES.items()])
 
 
-_RESPONSE_KEY = ["station_code", "fetched_at", "end_date"]
-_BODY_ID = ["body_hash", "body_length"]
-# Largest number of tied responses whose ranks are broadcast to every task.
-RANK_BROADCAST_LIMIT = 1_000_000
-
-
-def _with_body_id(raw: DataFrame) -> DataFrame:
-    return (raw.withColumn("body_hash", F.xxhash64("api_result"))
-            .withColumn("body_length", F.length("api_result")))
-
-
-def tied_keys(raw: DataFrame) -> DataFrame:
-    """Response keys (station, fetched_at, end_date) that carry more than one distinct body.
-
-    An aggregate over key columns and a body hash only, combined map-side, so bodies
-    are not shuffled.
-    """
-    return (_with_body_id(raw).groupBy(*_RESPONSE_KEY).agg(F.count_distinct(*_BODY_ID).alias("_bodies"))
-            .filter(F.col("_bodies") > 1).drop("_bodies"))
-
-
-def tied_response_ranks(raw: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """Body rank (greatest text first) among responses sharing a tied key."""
-    keys = tied_keys(raw) if keys is None else keys
-    tied = _with_body_id(raw).join(keys, _RESPONSE_KEY, "left_semi")
-    w = Window.partitionBy(*_RESPONSE_KEY).orderBy(F.col("api_result").desc())
-    return (tied.select(*_RESPONSE_KEY, *_BODY_ID, F.dense_rank().over(w).alias("response_rank"))
-            .dropDuplicates(_RESPONSE_KEY + _BODY_ID))
+RESPONSE_KEY = ["station_code", "fetched_at", "end_date"]
 
 
 def ranked_responses(raw: DataFrame) -> DataFrame:
-    """Adds ``response_rank``: 1 for the greatest body among responses of one station
-    with the same ``fetched_at`` and ``end_date`` (1 for every untied response).
+    """Adds ``response_rank``: 1 for the greatest body among a station's responses with the same
+    ``fetched_at`` and ``end_date``, so 1 for every response without such a tie.
 
-    Tied keys are counted first: none (the usual case) means no ranking and no join;
-    otherwise the ranks are computed for those keys only and broadcast when their
-    counted size is within the bound, else joined by shuffle.
+    The key names one request, so no task holds more than a few bodies at a time; the shuffle also
+    spreads the parsing that follows.
     """
-    keys = tied_keys(raw)
-    ids = _with_body_id(raw)
-    if keys.isEmpty():
-        return ids.withColumn("response_rank", F.lit(1)).drop(*_BODY_ID)
-    ranks = tied_response_ranks(raw, keys)
-    side = F.broadcast(ranks) if ranks.count() <= RANK_BROADCAST_LIMIT else ranks
-    out = (ids.join(side, _RESPONSE_KEY + _BODY_ID, "left")
-           .withColumn("response_rank", F.coalesce("response_rank", F.lit(1))))
-    return out.drop(*_BODY_ID)
+    w = Window.partitionBy(*RESPONSE_KEY).orderBy(F.col("api_result").desc())
+    return raw.withColumn("response_rank", F.dense_rank().over(w))
 
 
 def latest_hours(positions: DataFrame) -> DataFrame:
