@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aerolake.operators import facts, readings, stations, weather
 from aerolake.operators import indicators as ind
 from aerolake.operators.merge import lineage_cut
-from aerolake.plans import analytics, constraints, dashboard, incremental, reports, views, warehouse
+from aerolake.plans import analytics, constraints, dashboard, forecast, incremental, reports, views, warehouse
 from aerolake.plans.landing import Landing
 from aerolake.settings import new_run_dir
 
@@ -133,6 +133,18 @@ def stale_stations(spark: SparkSession, landing_dir: str) -> DataFrame:
     return stations.stale_stations(land.locations, land.as_of)
 
 
+def station_attribute_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Versions of each station's name, city, coordinates and zone type over all its lookups."""
+    land = _land(spark, landing_dir)
+    return stations.attribute_history(land.raw("station_lookup_history").unionByName(land.locations))
+
+
+def reading_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed readings per station that reached the hourly fact, or the reason why they didn't."""
+    land = _land(spark, landing_dir)
+    return readings.reading_outcomes(land.measurements, land.stations, land.weather)
+
+
 def sensor_catalog(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Catalog-pollutant sensors of active stations."""
     return _land(spark, landing_dir).sensors
@@ -248,6 +260,11 @@ def stalled_series(spark: SparkSession, landing_dir: str) -> DataFrame:
     return analytics.stalled_series(land.hourly, land.stations)
 
 
+def pollution_episodes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Unbroken runs of hours above the WHO threshold per station and pollutant."""
+    return analytics.pollution_episodes(_land(spark, landing_dir).fact)
+
+
 def approx_aqi_percentiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     return analytics.approx_aqi_percentiles(_land(spark, landing_dir).fact)
 
@@ -262,6 +279,11 @@ def pm25_weather_regression(spark: SparkSession, landing_dir: str) -> DataFrame:
     return analytics.pm25_weather_regression(land.fact, land.stations)
 
 
+def pm25_forecast(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """PM2.5 forecast for each station's last 24 hours, learned from all hours before them."""
+    return forecast.pm25_forecast(_land(spark, landing_dir).fact)
+
+
 def pm25_death_rate_correlation(spark: SparkSession, landing_dir: str) -> DataFrame:
     land = _land(spark, landing_dir)
     vs = views.station_vs_country_pm25(land.fact, land.stations, land.countries, land.indicators)
@@ -297,6 +319,18 @@ def weather_request_urls(spark: SparkSession, landing_dir: str) -> DataFrame:
     return incremental.weather_request_urls(windows, land.settings.weather_base)
 
 
+def full_page_followups(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Requests for the readings beyond every full page."""
+    land = _land(spark, landing_dir)
+    return incremental.full_page_followups(land.measurements, land.as_of, land.settings.sensors_base)
+
+
+def weather_gap_requests(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Requests for the days inside the stored weather span that no clean hour covers."""
+    land = _land(spark, landing_dir)
+    return incremental.weather_gap_requests(land.stations, land.weather_raw, land.weather, land.as_of, land.settings.weather_base)
+
+
 def refresh_status(spark: SparkSession, landing_dir: str) -> DataFrame:
     return incremental.refresh_status(_land(spark, landing_dir).refresh_log)
 

@@ -89,12 +89,16 @@ def parse_bodies(raw: DataFrame) -> DataFrame:
 _PARAMETER_OBJECT = T.StructType([T.StructField("name", T.StringType()), T.StructField("units", T.StringType())])
 
 
+def _time_text(e: Column) -> Column:
+    return first_present(e["period"]["datetimeFrom"]["utc"], e["datetimeFrom"]["utc"],
+                         e["period"]["datetimeTo"]["utc"], e["datetimeTo"]["utc"])
+
+
 def _element_fields(e: Column, request_code: Column) -> dict[str, Column]:
     # ``parameter`` is an object or a plain code; only object text is parsed, once.
     param = F.when(F.ltrim(e["parameter"]).startswith("{"), F.from_json(e["parameter"], _PARAMETER_OBJECT))
     param_name, param_units = param["name"], param["units"]
-    time_text = first_present(e["period"]["datetimeFrom"]["utc"], e["datetimeFrom"]["utc"],
-                              e["period"]["datetimeTo"]["utc"], e["datetimeTo"]["utc"])
+    time_text = _time_text(e)
     value_text = present(e["value"])
     valeur = F.when(whole_match(value_text, rules.READING_VALUE_PATTERN), try_cast(value_text, "decimal(12,4)"))
     return {
@@ -202,16 +206,30 @@ def measurement_rejects(raw: DataFrame) -> DataFrame:
             .distinct())
 
 
-def full_page_responses(raw: DataFrame) -> DataFrame:
-    """Reading responses that hit the page limit or report more readings than they hold."""
+def full_pages(raw: DataFrame) -> DataFrame:
+    """Parsed responses that hit the page limit or report more readings than they hold."""
     parsed = parse_bodies(raw).filter(F.col("parses") & (F.col("results_state") == "array"))
     n = F.size("elements").cast("bigint")
-    return (parsed.filter((n == rules.PAGE_LIMIT) | (F.col("found") > n))
-            .select("station_code", "sensor_id", "fetched_at",
-                    n.alias("nb_results"), F.col("found"))
+    return parsed.withColumn("nb_results", n).filter((n == rules.PAGE_LIMIT) | (F.col("found") > n))
+
+
+def full_page_responses(raw: DataFrame) -> DataFrame:
+    """Reading responses that hit the page limit or report more readings than they hold."""
+    return (full_pages(raw).select("station_code", "sensor_id", "fetched_at", "nb_results", "found")
             .dropDuplicates(["station_code", "sensor_id", "fetched_at"]))
 
 
+def page_spans(raw: DataFrame) -> DataFrame:
+    """Every full page with its earliest and latest reading time (``first_utc``, ``last_utc``).
+
+    Times count whatever the reading's value or pollutant; a page without a readable one is left out.
+    """
+    times = F.transform("elements", lambda e: utc_instant(_time_text(e)))
+    spans = evaluated_once(full_pages(raw), _t=times).withColumns(
+        {"first_utc": ntz_from_micros(F.array_min("_t")), "last_utc": ntz_from_micros(F.array_max("_t"))})
+    return spans.filter(F.col("last_utc").isNotNull()).drop("_t", "elements")
+
+
 def unit_audit(staged: DataFrame) -> DataFrame:
     """Raw unit labels per pollutant, how many staged readings carry each and whether CO converts."""
     return (staged.groupBy("parameter_code", "unite")
@@ -219,3 +237,39 @@ def unit_audit(staged: DataFrame) -> DataFrame:
             .select("parameter_code", "unite", "nb_lectures",
                     rules.co_in_micrograms(F.col("parameter_code"), F.col("unite")).alias("converti"),
                     rules.standard_unit(F.col("parameter_code")).alias("unite_standard")))
+
+
+def reading_outcomes(raw: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
+    """How many elements of landed ``results`` arrays each station lost, and why, or had loaded.
+
+    Every element has one ``issue``, the first that applies: ``station_inactive``; ``rejete``
+    (quarantined value or time); ``hors_catalogue`` (pollutant); ``incomplet`` (no value or time);
+    ``repete`` (all but one of equal readings); ``sans_meteo`` (no clean weather for its hour, so no
+    fact row); ``charge`` (part of a fact row).  The counts add up to all elements.
+
+    Elements with an early issue are counted before the shuffle; the others are grouped by reading.
+    """
+    active = stations.select("station_code", F.lit(True).alias("_active"))
+    rows = reading_elements(raw).join(active, "station_code", "left")
+    bad_time = F.col("time_text").isNotNull() & F.col("time_micros").isNull()
+    issue = (F.when(F.col("_active").isNull(), "station_inactive")
+             .when(~F.col("value_ok") | bad_time, "rejete")
+             .when(~F.col("parameter_code").isin(rules.POLLUTANT_CODES), "hors_catalogue")
+             .when(F.col("time_micros").isNull() | F.col("valeur").isNull(), "incomplet"))
+    reading = ["openaq_location_id", "sensor_id", "parameter_code", "time_micros", "valeur", "unite"]
+    grouped = (rows.withColumn("issue", issue)
+               .select("station_code", "issue", *[F.when(F.col("issue").isNull(), F.col(c)).alias(c) for c in reading])
+               .groupBy("station_code", "issue", *reading).agg(F.count(F.lit(1)).alias("n")))
+    hour = ntz_from_micros(hour_floor_micros(F.col("time_micros")))
+    clean = weather.select("station_code", "bucket_utc", F.lit(True).alias("_weather"))
+    loaded = F.when(F.col("_weather"), "charge").otherwise("sans_meteo")
+
+    def part(name: Column, n: Column) -> Column:
+        return F.struct(name.alias("issue"), n.cast("long").alias("n"))
+
+    n = F.col("n")
+    parts = F.when(F.col("issue").isNotNull(), F.array(part(F.col("issue"), n))).otherwise(
+        F.array(part(loaded, F.lit(1)), part(F.lit("repete"), n - 1)))
+    return (grouped.withColumn("bucket_utc", hour).join(clean, ["station_code", "bucket_utc"], "left")
+            .select("station_code", F.inline(parts)).filter("n > 0")
+            .groupBy("station_code", "issue").agg(F.sum("n").alias("nb_elements")))

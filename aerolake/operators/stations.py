@@ -90,13 +90,35 @@ def chosen_candidates(raw: DataFrame) -> DataFrame:
     The window is partitioned by station code; a station has a handful of lookups,
     so no partition grows with the reading volume.
     """
-    w = Window.partitionBy("station_code").orderBy(
+    return best_candidates(station_candidates(raw), "station_code").select(*STATION_COLUMNS, "pays_nom")
+
+
+def best_candidates(candidates: DataFrame, *key: str) -> DataFrame:
+    """The preferred candidate for each value of ``key``."""
+    w = Window.partitionBy(*key).orderBy(
         F.col("id_matches").desc(), F.col("fetched_at").desc_nulls_last(),
         F.col("item_pos").asc(), F.col("item_text").asc())
-    return (station_candidates(raw)
-            .withColumn("_rank", F.row_number().over(w))
-            .filter(F.col("_rank") == 1)
-            .select(*STATION_COLUMNS, "pays_nom"))
+    return candidates.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
+VERSIONED_COLUMNS = ["station_nom", "ville", "latitude", "longitude", "type_zone"]
+
+
+def attribute_history(lookups: DataFrame) -> DataFrame:
+    """Versions of each station's name, city, coordinates and zone type, with the lookups that bound them.
+
+    Every lookup is read as the station load reads it.  A version begins where a value differs
+    from the lookup before, so a value that returns opens a new one; ``vu_jusqua_utc`` is null
+    for the latest.  A station has a few lookups a month, so its window stays small.
+    """
+    seen = best_candidates(station_candidates(lookups), "station_code", "fetched_at")
+    in_order = Window.partitionBy("station_code").orderBy("fetched_at")
+    state = F.struct(*VERSIONED_COLUMNS)
+    first = F.row_number().over(in_order) == 1
+    starts = (seen.withColumn("_new", first | ~state.eqNullSafe(F.lag(state).over(in_order)))
+              .filter("_new"))
+    return starts.select("station_code", F.col("fetched_at").alias("vu_depuis_utc"),
+                         F.lead("fetched_at").over(in_order).alias("vu_jusqua_utc"), *VERSIONED_COLUMNS)
 
 
 def active_stations(chosen: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -172,3 +172,30 @@ def pm25_death_rate_correlation(pm25_vs_country: DataFrame, indicator_fact: Data
             .filter(F.col("nb_pays") >= min_pairs)
             .select("annee", "nb_pays",
                     F.when((F.col("_vx") > 0) & (F.col("_vy") > 0), F.col("_c")).alias("correlation")))
+
+
+def pollution_episodes(fact: DataFrame) -> DataFrame:
+    """Unbroken runs of hours above the WHO threshold per station and pollutant, with their length, peak and mean.
+
+    Runs are first found within each month of a series and then joined where one ends an hour before
+    the next begins, so no task sorts a whole series; what is joined are a few runs a month.
+    """
+    series, hour = ["station_code", "parameter_code"], F.expr("INTERVAL 1 HOUR")
+
+    def run_number(window, start: str, end: str):
+        starts = F.coalesce(F.lag(end).over(window) + hour != F.col(start), F.lit(True))
+        return starts.cast("long")
+
+    above = fact.filter("seuil_oms_depasse").select(*series, "date_heure_utc", "valeur", F.trunc("date_heure_utc", "month").alias("month"))
+    monthly = Window.partitionBy(*series, "month").orderBy("date_heure_utc")
+    runs = (above.withColumn("_new", run_number(monthly, "date_heure_utc", "date_heure_utc"))
+            .withColumn("run", F.sum("_new").over(monthly))
+            .groupBy(*series, "month", "run")
+            .agg(F.min("date_heure_utc").alias("first"), F.max("date_heure_utc").alias("last"), F.count(F.lit(1)).alias("n"),
+                 F.max("valeur").alias("most"), F.sum("valeur").alias("total")))
+    whole = Window.partitionBy(*series).orderBy("first")
+    return (runs.withColumn("_new", run_number(whole, "first", "last")).withColumn("episode", F.sum("_new").over(whole))
+            .groupBy(*series, "episode")
+            .agg(F.min("first").alias("debut_utc"), F.max("last").alias("fin_utc"), F.sum("n").alias("nb_heures"),
+                 F.max("most").alias("valeur_max"), (F.sum("total").cast("double") / F.sum("n")).alias("valeur_moyenne"))
+            .drop("episode"))

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions import rules
 from aerolake.functions.columns import iso_utc_text, ntz_from_micros, ntz_lit, ntz_micros
+from aerolake.operators import readings
 
 _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 WEATHER_VARIABLES = ["temperature_2m", "relative_humidity_2m", "wind_speed_10m", "precipitation"]
@@ -75,23 +76,75 @@ def _digits(c: str) -> F.Column:
 
 def location_request_urls(locations: DataFrame, base: str) -> DataFrame:
     return (locations.select("station_code", "openaq_location_id", "pays_code", "pays_nom").distinct()
-            .withColumn("full_url", F.concat(F.lit(base.rstrip("/") + "/"), _digits("openaq_location_id"))))
+            .withColumn("full_url", location_url(base)))
+
+
+def location_url(base: str) -> F.Column:
+    return F.concat(F.lit(base.rstrip("/") + "/"), _digits("openaq_location_id"))
+
+
+def measurement_url(base: str) -> F.Column:
+    return F.concat(F.lit(base.rstrip("/") + "/"), _digits("sensor_id"),
+                    F.lit(f"/measurements?limit={rules.PAGE_LIMIT}&datetime_from="), F.col("datetime_from"),
+                    F.lit("&datetime_to="), F.col("datetime_to"))
+
+
+def weather_url(base: str) -> F.Column:
+    variables = "%2C".join(WEATHER_VARIABLES)
+    return F.concat(F.lit(base + "?latitude="), F.col("latitude").cast("decimal(9,6)").cast("string"),
+                    F.lit("&longitude="), F.col("longitude").cast("decimal(9,6)").cast("string"),
+                    F.lit("&start_date="), F.col("start_date"), F.lit("&end_date="), F.col("end_date"),
+                    F.lit(f"&hourly={variables}&timezone=GMT"))
 
 
 def measurement_request_urls(windows: DataFrame, base: str) -> DataFrame:
-    url = F.concat(F.lit(base.rstrip("/") + "/"), _digits("sensor_id"),
-                   F.lit(f"/measurements?limit={rules.PAGE_LIMIT}&datetime_from="), F.col("datetime_from"),
-                   F.lit("&datetime_to="), F.col("datetime_to"))
-    return windows.select("station_code", "sensor_id", "parameter_code", url.alias("full_url"))
+    return windows.select("station_code", "sensor_id", "parameter_code", measurement_url(base).alias("full_url"))
 
 
 def weather_request_urls(windows: DataFrame, base: str) -> DataFrame:
-    variables = "%2C".join(WEATHER_VARIABLES)
-    url = F.concat(F.lit(base + "?latitude="), F.col("latitude").cast("decimal(9,6)").cast("string"),
-                   F.lit("&longitude="), F.col("longitude").cast("decimal(9,6)").cast("string"),
-                   F.lit("&start_date="), F.col("start_date"), F.lit("&end_date="), F.col("end_date"),
-                   F.lit(f"&hourly={variables}&timezone=GMT"))
-    return windows.select("station_code", "start_date", "end_date", url.alias("full_url"))
+    return windows.select("station_code", "start_date", "end_date", weather_url(base).alias("full_url"))
+
+
+def full_page_followups(raw: DataFrame, as_of: dt.datetime, base: str) -> DataFrame:
+    """Next request after every full page: from its latest reading on, so that no reading between two pages is missed.
+
+    A request ends seven days after the page's earliest reading, and never after the run clock.
+    """
+    end = F.least(F.col("first_utc") + F.expr(f"INTERVAL {rules.WINDOW_DAYS} DAYS"), ntz_lit(as_of))
+    return (readings.page_spans(raw).withColumn("_end", end).filter(F.col("last_utc") <= F.col("_end"))
+            .select("station_code", "sensor_id", iso_utc_text(F.col("last_utc")).alias("datetime_from"),
+                    iso_utc_text(F.col("_end")).alias("datetime_to"))
+            .distinct().withColumn("full_url", measurement_url(base)))
+
+
+def weather_gap_requests(station_dim: DataFrame, weather_raw: DataFrame, clean: DataFrame, as_of: dt.datetime,
+                         base: str) -> DataFrame:
+    """One request per longest run of days without a clean hour, inside each station's stored weather span.
+
+    The days just outside the span count as covered; a gap then lies between two covered days that
+    don't follow each other, so no list of all days is needed.
+    """
+    def stored_day(c: str) -> F.Column:
+        return F.when(F.col(c).rlike(_DATE_PATTERN), F.col(c).try_cast("date"))
+
+    last_day = dt.date(as_of.year, as_of.month, as_of.day) - dt.timedelta(days=rules.WEATHER_LAG_DAYS)
+    low = F.greatest(F.min(stored_day("start_date")), F.lit(dt.date.fromisoformat(rules.WEATHER_EARLIEST)))
+    high = F.least(F.max(stored_day("end_date")), F.lit(last_day))
+    stored = weather_raw.groupBy("station_code").agg(
+        F.min(stored_day("start_date")).alias("_first"), F.max(stored_day("end_date")).alias("_last"), low.alias("low"), high.alias("high"))
+    spans = (station_dim.select("station_code").join(stored, "station_code")
+             .filter(F.col("_first").isNotNull() & F.col("_last").isNotNull() & (F.col("low") <= F.col("high")))
+             .select("station_code", "low", "high"))
+    covered = (clean.select("station_code", F.to_date("bucket_utc").alias("day")).distinct().join(spans, "station_code")
+               .filter(F.col("day").between(F.col("low"), F.col("high"))).select("station_code", "day"))
+    edges = spans.select("station_code", F.explode(F.array(F.date_sub("low", 1), F.date_add("high", 1))).alias("day"))
+    following = F.lead("day").over(Window.partitionBy("station_code").orderBy("day"))
+    gaps = (covered.unionByName(edges).withColumn("_next", following)
+            .filter(F.datediff("_next", "day") > 1)
+            .select("station_code", F.date_add("day", 1).cast("string").alias("start_date"),
+                    F.date_sub("_next", 1).cast("string").alias("end_date")))
+    located = gaps.join(station_dim.select("station_code", "latitude", "longitude"), "station_code")
+    return located.select("station_code", "latitude", "longitude", "start_date", "end_date", weather_url(base).alias("full_url"))
 
 
 # run log ----------------------------------------------------------------------

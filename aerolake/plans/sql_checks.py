@@ -363,3 +363,97 @@ FROM readings GROUP BY ALL"""
 
 SQL_BY_QUERY["daily_completeness"] = DAILY_COMPLETENESS_SQL
 SQL_BY_QUERY["sensor_activity"] = SENSOR_ACTIVITY_SQL
+
+_LOOKUP_FIELDS = STATIONS_CTE[:STATIONS_CTE.index("chosen AS (")].replace("FROM location_responses", "FROM lookups")
+
+STATION_ATTRIBUTE_HISTORY_SQL = f"""WITH lookups AS (
+    SELECT * FROM station_lookup_history UNION ALL SELECT * FROM location_responses),
+{_LOOKUP_FIELDS}
+picked AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_code, fetched_at ORDER BY mismatch, pos, item_text) AS rn
+                   FROM loc_fields) WHERE rn = 1),
+marked AS (
+    SELECT *, row(station_nom, ville, latitude, longitude, type_zone) IS DISTINCT FROM
+              lag(row(station_nom, ville, latitude, longitude, type_zone)) OVER (PARTITION BY station_code ORDER BY fetched_at) AS changed
+    FROM picked)
+SELECT station_code, fetched_at AS vu_depuis_utc,
+    lead(fetched_at) OVER (PARTITION BY station_code ORDER BY fetched_at) AS vu_jusqua_utc,
+    station_nom, ville, latitude, longitude, type_zone
+FROM marked WHERE changed"""
+
+POLLUTION_EPISODES_SQL = f"""{_FACT_WITH},
+numbered AS (
+    SELECT *, date_heure_utc - to_hours(row_number() OVER (PARTITION BY station_code, parameter_code ORDER BY date_heure_utc)) AS island
+    FROM fact WHERE seuil_oms_depasse)
+SELECT station_code, parameter_code, min(date_heure_utc) AS debut_utc, max(date_heure_utc) AS fin_utc, count(*) AS nb_heures,
+    max(valeur) AS valeur_max, avg(CAST(valeur AS DOUBLE)) AS valeur_moyenne
+FROM numbered GROUP BY station_code, parameter_code, island"""
+
+WEATHER_GAP_REQUESTS_SQL = f"""WITH {STATIONS_CTE},\n{WEATHER_CTE},
+spans AS (
+    SELECT station_code,
+        greatest(min(try_cast(start_date AS DATE)) FILTER (WHERE regexp_full_match(start_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')), DATE '2016-01-01') AS low,
+        least(max(try_cast(end_date AS DATE)) FILTER (WHERE regexp_full_match(end_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')), DATE '2024-03-31') AS high
+    FROM weather_responses WHERE station_code IN (SELECT station_code FROM stations) GROUP BY station_code),
+days AS (SELECT station_code, CAST(unnest(generate_series(low, high, INTERVAL 1 DAY)) AS DATE) AS day FROM spans),
+missing AS (
+    SELECT station_code, day, day - CAST(row_number() OVER (PARTITION BY station_code ORDER BY day) AS INTEGER) AS island
+    FROM days WHERE (station_code, day) NOT IN (SELECT station_code, CAST(bucket_utc AS DATE) FROM weather)),
+gaps AS (SELECT station_code, CAST(min(day) AS VARCHAR) AS start_date, CAST(max(day) AS VARCHAR) AS end_date
+         FROM missing GROUP BY station_code, island)
+SELECT g.station_code, s.latitude, s.longitude, start_date, end_date,
+    'https://weather.example/v1/archive?latitude=' || s.latitude || '&longitude=' || s.longitude || '&start_date=' || start_date
+    || '&end_date=' || end_date
+    || '&hourly=temperature_2m%2Crelative_humidity_2m%2Cwind_speed_10m%2Cprecipitation&timezone=GMT' AS full_url
+FROM gaps g JOIN stations s USING (station_code)"""
+
+FULL_PAGE_FOLLOWUPS_SQL = """WITH bodies AS (
+    SELECT station_code, sensor_id, json_extract(api_result, '$.results[*]') AS es,
+        try_cast(json_extract_string(api_result, '$.meta.found') AS BIGINT) AS found
+    FROM measurement_responses
+    WHERE left(ltrim(api_result, E' \\t\\r\\n'), 1) = '{' AND json_valid(api_result) AND json_type(api_result, '$.results') = 'ARRAY'),
+elements AS (SELECT row_number() OVER () AS page, * FROM bodies WHERE len(es) = 1000 OR found > len(es)),
+times AS (
+    SELECT page, station_code, sensor_id, try_cast(coalesce(
+        nullif(json_extract_string(e, '$.period.datetimeFrom.utc'), ''), nullif(json_extract_string(e, '$.datetimeFrom.utc'), ''),
+        nullif(json_extract_string(e, '$.period.datetimeTo.utc'), ''), nullif(json_extract_string(e, '$.datetimeTo.utc'), '')
+        ) AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS t
+    FROM (SELECT page, station_code, sensor_id, unnest(es) AS e FROM elements)),
+spans AS (SELECT station_code, sensor_id, max(t) AS a, least(min(t) + INTERVAL 7 DAY, TIMESTAMP '2024-04-02') AS b
+          FROM times WHERE t IS NOT NULL GROUP BY page, station_code, sensor_id)
+SELECT DISTINCT station_code, sensor_id, strftime(a, '%Y-%m-%dT%H:%M:%SZ') AS datetime_from,
+    strftime(b, '%Y-%m-%dT%H:%M:%SZ') AS datetime_to,
+    'https://aq.example/v3/sensors/' || sensor_id || '/measurements?limit=1000&datetime_from=' || datetime_from
+    || '&datetime_to=' || datetime_to AS full_url
+FROM spans WHERE a <= b"""
+
+_ALL_ELEMENTS = READINGS_CTE[:READINGS_CTE.index("readings AS (")].replace(
+    "      AND r.station_code IN (SELECT station_code FROM stations)\n", "")
+
+READING_RECONCILIATION_SQL = f"""{_FACT_WITH.replace(READINGS_CTE, READINGS_CTE + ", " + _ALL_ELEMENTS.replace("rd_", "all_").rstrip().rstrip(","))},
+typed AS (
+    SELECT *, try_cast(time_text AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS t,
+        coalesce(try_cast(value_text AS DECIMAL(12,4)), try_cast(try_cast(value_text AS DOUBLE) AS DECIMAL(12,4))) AS valeur,
+        CASE WHEN station_code NOT IN (SELECT station_code FROM stations) THEN 'station_inactive'
+             WHEN NOT regexp_full_match(value_text, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN 'rejete'
+             WHEN time_text IS NOT NULL AND try_cast(time_text AS TIMESTAMPTZ) IS NULL THEN 'rejete'
+             WHEN parameter_code NOT IN ('co', 'no', 'no2', 'nox', 'o3', 'pm10', 'pm25', 'so2') THEN 'hors_catalogue'
+             WHEN value_text IS NULL OR time_text IS NULL THEN 'incomplet' END AS early
+    FROM all_fields),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY early, station_code, openaq_location_id, sensor_id, parameter_code, t, valeur, unite) AS copy
+    FROM typed),
+issues AS (
+    SELECT station_code, coalesce(early, CASE WHEN copy > 1 THEN 'repete'
+        WHEN (station_code, date_trunc('hour', t), parameter_code) IN (SELECT station_code, date_heure_utc, parameter_code FROM fact)
+        THEN 'charge' ELSE 'sans_meteo' END) AS issue
+    FROM placed)
+SELECT station_code, issue, count(*) AS nb_elements FROM issues GROUP BY ALL"""
+
+SQL_BY_QUERY.update({
+    "station_attribute_history": STATION_ATTRIBUTE_HISTORY_SQL,
+    "pollution_episodes": POLLUTION_EPISODES_SQL,
+    "weather_gap_requests": WEATHER_GAP_REQUESTS_SQL,
+    "full_page_followups": FULL_PAGE_FOLLOWUPS_SQL,
+    "reading_reconciliation": READING_RECONCILIATION_SQL,
+})

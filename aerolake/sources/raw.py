@@ -68,6 +68,7 @@ REFRESH_LOG = T.StructType([
 
 SCHEMAS = {
     "location_responses": LOCATION_RESPONSES,
+    "station_lookup_history": LOCATION_RESPONSES,
     "measurement_responses": MEASUREMENT_RESPONSES,
     "weather_responses": WEATHER_RESPONSES,
     "pm25_exposure_csv": PM25_EXPOSURE_CSV,

@@ -8,7 +8,7 @@ import pytest
 
 from aerolake.session import build_session
 
-LANDED_TABLES = ["location_responses", "measurement_responses", "weather_responses",
+LANDED_TABLES = ["location_responses", "station_lookup_history", "measurement_responses", "weather_responses",
                  "pm25_exposure_csv", "air_death_rate_csv", "refresh_log"]
 
 

@@ -20,7 +20,8 @@ def test_matches_reference_sql(spark, sf_small, name):
 @pytest.mark.parametrize("name", ["station_load", "measurement_flatten", "hourly_mean", "weather_clean",
                                   "pollution_fact_load", "calendar_load", "indicator_rejects", "sensor_catalog",
                                   "stale_stations", "full_page_responses", "duplicate_batch_keys", "weather_load",
-                                  "measurement_windows", "weather_windows", "measurement_rejects"])
+                                  "measurement_windows", "weather_windows", "measurement_rejects", "station_attribute_history",
+                                  "pollution_episodes", "weather_gap_requests", "full_page_followups", "reading_reconciliation"])
 def test_matches_reference_sql_on_dirty_data(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     assert_same_rows(df, odd_dir, oracles.all_sql()[name], LANDED_TABLES)
