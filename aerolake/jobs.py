@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aerolake.operators import facts, readings, stations, weather
 from aerolake.operators import indicators as ind
 from aerolake.operators.merge import lineage_cut
-from aerolake.plans import analytics, constraints, dashboard, forecast, incremental, reports, views, warehouse
+from aerolake.plans import analytics, constraints, dashboard, forecast, incremental, published, reports, views, warehouse
 from aerolake.plans.landing import Landing
 from aerolake.settings import new_run_dir
 
@@ -371,7 +371,10 @@ def full_rebuild(spark: SparkSession, landing_dir: str) -> DataFrame:
 def pollution_only_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Pollution-only run against the landed weather; returns the stored hourly fact."""
     land = _land(spark, landing_dir)
-    return warehouse.pollution_only_refresh(spark, _fresh_root(spark, "warehouse"), land)
+    root = _fresh_root(spark, "warehouse")
+    warehouse.init_tables(spark, root)
+    warehouse.load_weather(warehouse.Warehouse(spark, root), land.weather_raw)
+    return warehouse.pollution_only_refresh(spark, root, land)
 
 
 def schema_init(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -383,7 +386,7 @@ def schema_init(spark: SparkSession, landing_dir: str) -> DataFrame:
     wh = warehouse.Warehouse(spark, root)
     wh.replace("stg_pollution_json_raw", land.locations)
     wh.replace("stg_sensor_measurements_raw", land.measurements)
-    wh.replace("stg_meteo_json_raw", land.weather_raw)
+    warehouse.load_weather(wh, land.weather_raw)
     counts = None
     for name in warehouse.TABLES:
         part = wh.read(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
@@ -391,6 +394,12 @@ def schema_init(spark: SparkSession, landing_dir: str) -> DataFrame:
     return created.join(counts, "table_name")
 
 
+def published_views(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rebuild a fresh warehouse with its views; the rows of each, counted by a session that starts afterwards."""
+    full_rebuild(spark, landing_dir)
+    return published.view_sizes(spark.newSession())
+
+
 def column_cleanup(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Rebuild a fresh warehouse, then drop the columns declared unused (twice: the second run
     changes nothing); returns what each run dropped."""

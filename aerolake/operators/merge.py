@@ -10,6 +10,8 @@ counter, sequence or global window.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,26 +74,43 @@ def lineage_cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str] | None = None) -> None:
+    """Creates the table empty if it doesn't exist, so that later steps read it with its declared schema."""
+    if not table_exists(spark, path):
+        write_table(empty_table(spark, schema), path, "overwrite", partition_by)
+
+
+def in_partitions(rows: DataFrame, partition_by: list[str] | None) -> Column:
+    """A condition on the partition columns, as literals, that holds for the partitions of ``rows``.
+
+    Partitions are spans of time, so their list stays short; literals let a scan skip all other folders.
+    """
+    if not partition_by:
+        return F.lit(True)
+    condition = F.lit(False)
+    for values in rows.select(*partition_by).distinct().collect():
+        same = F.lit(True)
+        for name, value in zip(partition_by, values):
+            same = same & F.col(name).eqNullSafe(F.lit(value))
+        condition = condition | same
+    return condition
+
+
 def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
-           preserve: list[str] | None = None, partition_by: list[str] | None = None) -> None:
+           preserve: list[str] | None = None, partition_by: list[str] | None = None,
+           touched: DataFrame | None = None, check: Callable[[DataFrame], None] | None = None) -> None:
     """ON CONFLICT DO UPDATE: new keys inserted, existing keys overwritten except ``preserve`` columns.
 
-    A key repeated in the batch raises an error and nothing is written.  Only the
-    partitions the batch touches are read and rewritten.
+    Only the partitions the batch touches are read and rewritten.  ``touched`` may name them where that
+    is cheaper than asking the batch.  ``check`` sees the batch's rows before anything is written and
+    raises to refuse them; without it, a key repeated in the batch raises an error.
     """
     preserve = preserve or []
-    batch = fail_on_repeated_keys(batch, keys)
-    if not table_exists(spark, path):
-        write_table(batch, path, "overwrite", partition_by)
-        return
-    existing = read_table(spark, path, batch.schema).select(*batch.columns)
-    if existing.isEmpty():
-        # Nothing to merge with (a fresh or reset table): write the checked batch directly.
-        write_table(batch, path, "overwrite", partition_by)
-        return
-    if partition_by:
-        touched = batch.select(*partition_by).distinct()
-        existing = existing.join(touched, partition_by, "left_semi")
+    if check is None:
+        batch = fail_on_repeated_keys(batch, keys)
+    ensure_table(spark, path, batch.schema, partition_by)
+    existing = read_table(spark, path, batch.schema).select(*batch.columns).filter(
+        in_partitions(batch if touched is None else touched, partition_by))
     old = existing.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in batch.columns if c not in keys],
                           F.lit(True).alias("_old"))
     new = batch.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in batch.columns if c not in keys],
@@ -107,11 +126,13 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: list[str],
             cols.append(F.when(has_old, F.col(f"_old_{c}")).otherwise(F.col(f"_new_{c}")).alias(c))
         else:
             cols.append(F.when(has_new, F.col(f"_new_{c}")).otherwise(F.col(f"_old_{c}")).alias(c))
-    result = lineage_cut(merged.select(*cols))
+    result = lineage_cut(merged.select(*cols, has_new.alias("_new")))
+    if check is not None:
+        check(result.filter("_new").drop("_new"))
     if partition_by:
-        overwrite_partitions(spark, result, path, partition_by)
+        overwrite_partitions(spark, result.drop("_new"), path, partition_by)
     else:
-        write_table(result, path, "overwrite")
+        write_table(result.drop("_new"), path, "overwrite")
 
 
 def insert_if_absent(spark: SparkSession, path: str, batch: DataFrame, keys: list[str]) -> None:
@@ -165,12 +186,8 @@ def replace_keys(spark: SparkSession, path: str, rows: DataFrame, touched: DataF
     already existed.  Only the touched partitions are read and rewritten.
     """
     preserve = preserve or []
-    if not table_exists(spark, path):
-        write_table(rows, path, "overwrite", partition_by)
-        return
-    existing = read_table(spark, path, rows.schema).select(*rows.columns)
-    parts = touched.select(*partition_by).distinct()
-    existing = existing.join(parts, partition_by, "left_semi")
+    ensure_table(spark, path, rows.schema, partition_by)
+    existing = read_table(spark, path, rows.schema).select(*rows.columns).filter(in_partitions(touched, partition_by))
     kept = existing.join(touched.select(*keys), keys, "left_anti")
     if preserve:
         old = existing.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in preserve])

@@ -176,23 +176,19 @@ def _reject_reason(e: Column, request_code: Column) -> Column:
             .when(fields["time_text"].isNotNull() & fields["time_micros"].isNull(), F.lit("bad_time")))
 
 
-def measurement_rejects(raw: DataFrame) -> DataFrame:
-    """Reading bodies and elements that would abort a load, with the reason.
+_REJECT = "struct<reason:string,element:string>"
 
-    ``broken_json``: an object or array body that does not parse.  ``results_not_array``:
-    an object body whose results key holds something else.  ``bad_value`` and
-    ``bad_time`` are elements with a value that is no number or too large for the fact,
-    or with an unreadable first time.
 
-    One pass: each body yields an array of reject records that is exploded once;
-    element texts (a second parse) are recovered only for bodies holding a bad element.
+def _with_rejects(raw: DataFrame) -> DataFrame:
+    """Parsed bodies with ``rejects``: one record per reason to quarantine the body or one of its elements.
+
+    Element texts (a second parse) are recovered only for bodies holding a bad element.
     """
     request = F.col("parameter_code")
     body_reason = (F.when((F.col("kind") != "other") & ~F.col("parses"), F.lit("broken_json"))
                    .when(F.col("results_state") == "not_array", F.lit("results_not_array")))
     has_bad = F.coalesce(F.exists("elements", lambda e: _reject_reason(e, request).isNotNull()), F.lit(False))
-    flagged = (evaluated_once(parse_bodies(raw), _body=body_reason, _bad=has_bad)
-               .filter(F.col("_body").isNotNull() | F.col("_bad")))
+    flagged = evaluated_once(parse_bodies(raw), _body=body_reason, _bad=has_bad)
     texts = F.from_json(F.col("api_result"), "results array<string>")["results"]
     pairs = F.arrays_zip(texts.alias("t"), F.col("elements").alias("e"))
     bad_elements = F.transform(F.filter(pairs, lambda p: _reject_reason(p["e"], request).isNotNull()),
@@ -200,12 +196,36 @@ def measurement_rejects(raw: DataFrame) -> DataFrame:
                                                   p["t"].alias("element")))
     records = (F.when(F.col("_body").isNotNull(),
                       F.array(F.struct(F.col("_body").alias("reason"), F.lit(None).cast("string").alias("element"))))
-               .otherwise(bad_elements))
-    return (flagged.select("station_code", "sensor_id", "fetched_at", F.explode(records).alias("r"))
-            .select("station_code", "sensor_id", "fetched_at", "r.reason", "r.element")
+               .when(F.col("_bad"), bad_elements).otherwise(F.array().cast(f"array<{_REJECT}>")))
+    return flagged.withColumn("rejects", records).drop("_body", "_bad")
+
+
+def measurement_rejects(raw: DataFrame) -> DataFrame:
+    """Reading bodies and elements that would abort a load, with the reason.
+
+    ``broken_json``: an object or array body that does not parse.  ``results_not_array``:
+    an object body whose results key holds something else.  ``bad_value`` and
+    ``bad_time`` are elements with a value that is no number or too large for the fact,
+    or with an unreadable first time.
+    """
+    return (_with_rejects(raw).select("station_code", "sensor_id", "fetched_at", F.inline("rejects"))
             .distinct())
 
 
+def parsed_readings(raw: DataFrame) -> DataFrame:
+    """Usable readings and quarantine records of landed bodies in one pass: records have a ``reason``, readings don't."""
+    keys = ["station_code", "openaq_location_id", "sensor_id", "fetched_at"]
+    element = F.transform("elements", lambda e: F.struct(e.alias("e"), F.lit(None).cast(_REJECT).alias("r")))
+    reject = F.transform("rejects", lambda r: F.struct(F.lit(None).cast(READING_ELEMENT).alias("e"), r.alias("r")))
+    rows = _with_rejects(raw).select(*keys, F.col("parameter_code").alias("request_code"), F.inline(F.concat(
+        F.coalesce(element, F.array().cast(f"array<struct<e:{READING_ELEMENT.simpleString()},r:{_REJECT}>>")), reject)))
+    fields = _element_fields(F.col("e"), F.col("request_code"))
+    typed = rows.select(*keys, "r.reason", "r.element", *[fields[n].alias(n) for n in ("parameter_code", "time_micros", "valeur", "unite")])
+    usable = F.col("time_micros").isNotNull() & F.col("valeur").isNotNull() & F.col("parameter_code").isin(rules.POLLUTANT_CODES)
+    return typed.filter(F.col("reason").isNotNull() | usable).select(
+        *keys, "reason", "element", "parameter_code", ntz_from_micros(F.col("time_micros")).alias("date_heure_utc"), "valeur", "unite")
+
+
 def full_pages(raw: DataFrame) -> DataFrame:
     """Parsed responses that hit the page limit or report more readings than they hold."""
     parsed = parse_bodies(raw).filter(F.col("parses") & (F.col("results_state") == "array"))

@@ -55,7 +55,10 @@ def parse_bodies(raw: DataFrame) -> DataFrame:
 
 def weather_rejects(raw: DataFrame) -> DataFrame:
     """Weather bodies that are not JSON, hold no hourly time array, or miss a measure array."""
-    parsed = parse_bodies(raw)
+    return rejects_of(parse_bodies(raw))
+
+
+def rejects_of(parsed: DataFrame) -> DataFrame:
     missing = None
     for name in _MEASURES:
         cond = F.col(name).isNull()
@@ -104,14 +107,17 @@ def ranked_responses(raw: DataFrame) -> DataFrame:
     return raw.withColumn("response_rank", F.dense_rank().over(w))
 
 
-def latest_hours(positions: DataFrame) -> DataFrame:
-    """Per station-hour, the measures of the latest response: fetched_at, then end_date, then body."""
+RESPONSE_ORDER = ["fetched_at", "end_date", "response_rank"]
+
+
+def latest_positions(positions: DataFrame) -> DataFrame:
+    """Per station-hour, the measures of the latest response (fetched_at, then end_date, then body) and its place in that order."""
     order = F.struct(F.col("fetched_at"), F.col("end_date"), (-F.col("response_rank")).alias("r"))
-    measures = F.struct(*[F.col(c) for c in _MEASURES.values()])
+    kept = F.struct(*[F.col(c) for c in [*_MEASURES.values(), *RESPONSE_ORDER]])
     return (positions.filter(F.col("bucket_utc").isNotNull())
             .repartition("station_code", "bucket_utc")
             .groupBy("station_code", "bucket_utc")
-            .agg(F.max_by(measures, order).alias("m"))
+            .agg(F.max_by(kept, order).alias("m"))
             .select("station_code", "bucket_utc", "m.*"))
 
 
@@ -135,7 +141,7 @@ def classify(hours: DataFrame) -> DataFrame:
 
 def weather_clean(raw: DataFrame) -> DataFrame:
     """Clean hourly weather per station, hash-partitioned on (station_code, bucket_utc)."""
-    return classify(latest_hours(hourly_positions(parse_bodies(ranked_responses(raw)))))
+    return classify(latest_positions(hourly_positions(parse_bodies(ranked_responses(raw)))))
 
 
 def weather_classes(clean: DataFrame) -> DataFrame:
@@ -146,8 +152,11 @@ def weather_classes(clean: DataFrame) -> DataFrame:
 
 def weather_load_classes(raw: DataFrame) -> DataFrame:
     """Band combinations of the weather workflow: every parsed position, unrounded, nulls to the last band."""
-    positions = hourly_positions(parse_bodies(raw.withColumn("response_rank", F.lit(1))),
-                                 cast="decimal(38,18)")
+    return load_classes_of(parse_bodies(raw.withColumn("response_rank", F.lit(1))))
+
+
+def load_classes_of(parsed: DataFrame) -> DataFrame:
+    positions = hourly_positions(parsed, cast="decimal(38,18)")
     return (positions.select(
         rules.temperature_band(F.col("temperature_c")).alias("temp_bande"),
         rules.humidity_band(F.col("humidite_relative_pct")).alias("humidite_bande"),
@@ -159,7 +168,10 @@ def weather_load_classes(raw: DataFrame) -> DataFrame:
 
 def weather_times(raw: DataFrame) -> DataFrame:
     """Every hourly time entry of every parseable body, nulls removed (for the calendar)."""
-    parsed = parse_bodies(raw)
+    return times_of(parse_bodies(raw))
+
+
+def times_of(parsed: DataFrame) -> DataFrame:
     return (parsed.select("station_code", F.explode("time").alias("t"))
             .select("station_code", try_cast(present(F.col("t")), "timestamp_ntz").alias("bucket_utc"))
             .filter(F.col("bucket_utc").isNotNull()))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.columns import ntz_lit
+from aerolake.operators import facts
 
 
 def _one_row_counts(pairs: list[tuple[str, DataFrame]]) -> DataFrame:
@@ -126,3 +127,18 @@ def sensor_activity(staged: DataFrame) -> DataFrame:
                  F.count_distinct("bucket_utc").alias("nb_heures"),
                  F.min("date_heure_utc").alias("premiere_lecture_utc"),
                  F.max("date_heure_utc").alias("derniere_lecture_utc")))
+
+
+def refresh_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per station and pollutant: hourly fact rows that a refresh added, changed and left alone, and the largest change of a value.
+
+    Both states are matched on the fact's key; first-insert times don't count as a change.
+    """
+    measures = [c for c in facts.FACT_COLUMNS if c not in (*facts.FACT_KEY, "inserted_at_utc")]
+    old = before.select(*facts.FACT_KEY, F.struct(*measures).alias("_old"))
+    new = after.select(*facts.FACT_KEY, F.struct(*measures).alias("_new"))
+    added, same = F.col("_old").isNull(), F.col("_old").eqNullSafe(F.col("_new"))
+    gap = F.abs(F.col("_new.valeur") - F.col("_old.valeur"))
+    return (new.join(old, facts.FACT_KEY, "left").groupBy("station_code", "parameter_code")
+            .agg(F.count_if(added).alias("nb_ajoutees"), F.count_if(~added & ~same).alias("nb_modifiees"),
+                 F.count_if(~added & same).alias("nb_inchangees"), F.max(gap).cast("decimal(13,4)").alias("ecart_max")))

@@ -27,10 +27,9 @@ from aerolake.operators.merge import (
     add_column_with_default, drop_columns, empty_table, insert_if_absent, lineage_cut, read_table, replace_table,
     surrogate_key, table_exists, upsert, write_table,
 )
-from aerolake.plans import incremental, views
+from aerolake.plans import constraints, incremental, published, weather_store
 from aerolake.plans.landing import Landing
 from aerolake.sources import raw as raw_sources
-from aerolake.sources.raw import spread_scan
 
 # table name -> (schema, natural key, partition columns)
 _S, _L, _D, _TS, _B, _SH, _DA = (T.StringType(), T.LongType(), T.DecimalType, T.TimestampNTZType(),
@@ -78,7 +77,8 @@ TABLES: dict[str, tuple[T.StructType, list[str], list[str]]] = {
         ["pays_code", "annee", "indicator_code"], []),
     "stg_pollution_json_raw": (raw_sources.LOCATION_RESPONSES, [], []),
     "stg_sensor_measurements_raw": (raw_sources.MEASUREMENT_RESPONSES, [], []),
-    "stg_meteo_json_raw": (raw_sources.WEATHER_RESPONSES, [], []),
+    "stg_meteo_json_raw": (weather_store.RAW_SCHEMA, [], []),
+    "stg_meteo_heure": (weather_store.HOURS_SCHEMA, [], ["mois_utc"]),
     "stg_pollution_mesure": (_schema(*[(n, t, True) for n, t in [
         ("station_code", _S), ("openaq_location_id", _L), ("sensor_id", _L), ("parameter_code", _S),
         ("date_heure_utc", _TS), ("valeur", _D(12, 4)), ("unite", _S)]]), [], []),
@@ -91,14 +91,12 @@ TABLES: dict[str, tuple[T.StructType, list[str], list[str]]] = {
                                  ("fetched_at", _TS, True), ("reason", _S, True)), [], []),
     "rejects_measurement": (_schema(("station_code", _S, True), ("sensor_id", _L, True), ("fetched_at", _TS, True),
                                     ("reason", _S, True), ("element", _S, True)), [], []),
-    "rejects_weather": (_schema(("station_code", _S, True), ("start_date", _S, True), ("end_date", _S, True),
-                                ("fetched_at", _TS, True), ("reason", _S, True)), [], []),
+    "rejects_weather": (weather_store.REJECTS_SCHEMA, [], []),
+    "rejects_request": (_schema(("source", _S, True), ("station_code", _S, True), ("full_url", _S, True),
+                                ("reason", _S, True), ("requested_at", _TS, True)), [], []),
     "etl_refresh_log": (raw_sources.REFRESH_LOG, ["id_refresh"], []),
 }
 RUN_LOG = "etl_refresh_log"
-PUBLISHED_VIEWS = ["vw_active_station_countries", "vw_pollution_annuelle_station",
-                   "vw_air_indicators_active_countries", "vw_correlation_sante_pollution",
-                   "vw_etl_refresh_status"]
 INSERTED_AT_COMMENTS = {
     "fait_pollution_heure": "First load of this hourly row (UTC); later updates keep it.",
     "fait_indicateur_air_annuel": "First load of this yearly indicator (UTC); later updates keep it.",
@@ -115,6 +113,12 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def table_schema(self, table: str) -> T.StructType:
+        return TABLES[table][0]
+
+    def partition_columns(self, table: str) -> list[str]:
+        return TABLES[table][2]
+
     def exists(self, table: str) -> bool:
         return table_exists(self.spark, self.path(table))
 
@@ -122,19 +126,39 @@ class Warehouse:
         schema = TABLES[table][0]
         return read_table(self.spark, self.path(table), schema)
 
+    # Every write below checks the table's constraints first and refuses a bad batch whole.
+
+    def check(self, table: str, rows: DataFrame) -> None:
+        constraints.enforce(table, rows, self.read)
+
     def replace(self, table: str, df: DataFrame) -> None:
-        replace_table(df.select(*TABLES[table][0].fieldNames()), self.path(table), TABLES[table][2] or None)
+        rows = df.select(*TABLES[table][0].fieldNames())
+        self.check(table, rows)
+        replace_table(rows, self.path(table), TABLES[table][2] or None)
 
-    def upsert(self, table: str, batch: DataFrame, preserve: list[str] | None = None) -> None:
+    def upsert(self, table: str, batch: DataFrame, preserve: list[str] | None = None, touched: DataFrame | None = None) -> None:
         schema, keys, parts = TABLES[table]
-        upsert(self.spark, self.path(table), batch.select(*schema.fieldNames()), keys, preserve, parts or None)
+        upsert(self.spark, self.path(table), batch.select(*schema.fieldNames()), keys, preserve, parts or None, touched,
+               lambda rows: self.check(table, rows))
+
+    def offer(self, table: str, batch: DataFrame) -> constraints.ConstraintBreach | None:
+        """Upserts the batch, or returns the breach for which it was refused."""
+        try:
+            self.upsert(table, batch)
+        except constraints.ConstraintBreach as breach:
+            return breach
+        return None
 
     def insert_missing(self, table: str, batch: DataFrame) -> None:
         schema, keys, _ = TABLES[table]
-        insert_if_absent(self.spark, self.path(table), batch.select(*schema.fieldNames()), keys)
+        rows = lineage_cut(batch.select(*schema.fieldNames()).dropDuplicates(keys))
+        self.check(table, rows)
+        insert_if_absent(self.spark, self.path(table), rows, keys)
 
     def append(self, table: str, df: DataFrame) -> None:
-        write_table(df.select(*TABLES[table][0].fieldNames()), self.path(table), "append")
+        rows = df.select(*TABLES[table][0].fieldNames())
+        self.check(table, rows)
+        write_table(rows, self.path(table), "append")
 
 
 def init_tables(spark: SparkSession, root: str, reset: bool = False) -> DataFrame:
@@ -145,8 +169,7 @@ def init_tables(spark: SparkSession, root: str, reset: bool = False) -> DataFram
     """
     wh = Warehouse(spark, root)
     if reset:
-        for view in PUBLISHED_VIEWS:
-            spark.catalog.dropTempView(view)
+        published.withdraw(spark)
     rows, writes = [], []
     for name, (schema, _, parts) in TABLES.items():
         create = not wh.exists(name) or (reset and name != RUN_LOG)
@@ -193,27 +216,29 @@ def _class_rows(classes: DataFrame) -> DataFrame:
     return classes.withColumn("id_meteo_classe", surrogate_key(*weather.BANDS, "source_classe"))
 
 
-def load_weather(wh: Warehouse, land: Landing, append: bool = False) -> None:
-    """Land weather responses (replace on rebuild, append on refresh), then add their hours
-    to the calendar and the workflow's own weather classes."""
-    if append:
-        wh.append("stg_meteo_json_raw", land.weather_raw)
-    else:
-        wh.replace("stg_meteo_json_raw", land.weather_raw)
-    stored = wh.read("stg_meteo_json_raw")
-    wh.replace("rejects_weather", weather.weather_rejects(stored))
-    hours = weather.weather_times(stored).select(F.col("bucket_utc").alias("date_heure_utc")).distinct()
+def load_weather(wh: Warehouse, landed: DataFrame) -> None:
+    """Store the weather responses not stored yet, then add their hours to the calendar and the
+    workflow's own weather classes."""
+    parsed = weather_store.add_responses(wh.spark, wh.root, landed)
+    hours = weather.times_of(parsed).select(F.col("bucket_utc").alias("date_heure_utc")).distinct()
     wh.insert_missing("dim_temps", _calendar_rows(hours))
-    wh.insert_missing("dim_meteo_classe", _class_rows(weather.weather_load_classes(stored)))
+    wh.insert_missing("dim_meteo_classe", _class_rows(weather.load_classes_of(parsed)))
+
 
+def flatten_measurements(wh: Warehouse, landed: DataFrame) -> None:
+    """Replace the reading staging table and the quarantine with the readings of landed responses.
 
-def flatten_measurements(wh: Warehouse, land: Landing) -> None:
-    """Land reading responses and replace the reading staging table with their distinct readings."""
-    wh.replace("stg_sensor_measurements_raw", land.measurements)
-    landed = spread_scan(wh.read("stg_sensor_measurements_raw"))
-    wh.replace("rejects_measurement", readings.measurement_rejects(landed))
+    Bodies are parsed once, into rows that hold readings and quarantine records side by side.
+    """
+    path = wh.path("stg_parsed_readings")
+    write_table(readings.parsed_readings(landed), path, "overwrite")
+    parsed = read_table(wh.spark, path)
+    wh.replace("rejects_measurement", parsed.filter(F.col("reason").isNotNull()).select(
+        "station_code", "sensor_id", "fetched_at", "reason", "element").distinct())
     active = wh.read("dim_station").filter(F.col("is_active")).select("station_code")
-    wh.replace("stg_pollution_mesure", readings.measurement_flatten(landed, active))
+    staged = parsed.filter(F.col("reason").isNull()).join(active, "station_code", "left_semi").select(*readings.STAGING_COLUMNS)
+    wh.check("stg_pollution_mesure", staged)
+    write_table(staged.distinct(), wh.path("stg_pollution_mesure"), "overwrite")
 
 
 def _staged_with_buckets(wh: Warehouse) -> DataFrame:
@@ -221,29 +246,36 @@ def _staged_with_buckets(wh: Warehouse) -> DataFrame:
 
 
 def load_calendar(wh: Warehouse) -> None:
-    """Insert every unseen hour of staged readings and stored weather times."""
-    hours = cal.observed_hours(_staged_with_buckets(wh), weather.weather_times(wh.read("stg_meteo_json_raw")))
+    """Insert every unseen hour of staged readings; those of the weather came with its load."""
+    hours = _staged_with_buckets(wh).select(F.col("bucket_utc").alias("date_heure_utc")).distinct()
     wh.insert_missing("dim_temps", _calendar_rows(hours))
 
 
+def keyed_fact(fact: DataFrame) -> DataFrame:
+    """Fact rows with their surrogate ids and month."""
+    return (fact.withColumn("id_fait", surrogate_key(*facts.FACT_KEY))
+            .withColumn("id_temps", surrogate_key("date_heure_utc"))
+            .withColumn("id_station", surrogate_key("station_code"))
+            .withColumn("id_polluant", surrogate_key("parameter_code"))
+            .withColumn("id_meteo_classe", F.xxhash64(*[F.col(b) for b in weather.BANDS], F.lit(rules.WEATHER_SOURCE)))
+            .withColumn("mois_utc", F.date_format("date_heure_utc", "yyyy-MM")))
+
+
+def load_fact_dimensions(wh: Warehouse) -> None:
+    """The pollutant catalog and the weather classes of all clean hours."""
+    wh.upsert("dim_polluant", facts.pollutant_dimension(wh.spark).withColumn("id_polluant", surrogate_key("parameter_code")))
+    wh.insert_missing("dim_meteo_classe", _class_rows(weather.weather_classes(weather_store.clean_weather(wh.spark, wh.root))))
+
+
 def load_pollution_fact(wh: Warehouse, inserted_at: dt.datetime) -> None:
     """Upsert the pollutant catalog, insert the fact's weather classes, upsert the hourly fact
-    keeping each key's first insert time."""
-    spark = wh.spark
-    wh.upsert("dim_polluant", facts.pollutant_dimension(spark).withColumn("id_polluant", surrogate_key("parameter_code")))
-    clean = weather.weather_clean(wh.read("stg_meteo_json_raw"))
-    wh.insert_missing("dim_meteo_classe", _class_rows(weather.weather_classes(clean)))
+    keeping each key's first insert time.  Only the months of the staged readings are read."""
+    load_fact_dimensions(wh)
+    months = wh.read("stg_pollution_mesure").select(F.date_format("date_heure_utc", "yyyy-MM").alias("mois_utc"))
+    clean = weather_store.clean_weather(wh.spark, wh.root, months)
     active = wh.read("dim_station").filter(F.col("is_active"))
-    hourly = readings.hourly_mean(_staged_with_buckets(wh))
-    fact = facts.pollution_fact(hourly, clean, active, inserted_at)
-    keyed = (fact.withColumn("id_fait", surrogate_key(*facts.FACT_KEY))
-             .withColumn("id_temps", surrogate_key("date_heure_utc"))
-             .withColumn("id_station", surrogate_key("station_code"))
-             .withColumn("id_polluant", surrogate_key("parameter_code"))
-             .withColumn("id_meteo_classe", F.xxhash64(*[F.col(b) for b in weather.BANDS],
-                                                       F.lit(rules.WEATHER_SOURCE)))
-             .withColumn("mois_utc", F.date_format("date_heure_utc", "yyyy-MM")))
-    wh.upsert("fait_pollution_heure", keyed, preserve=["inserted_at_utc"])
+    fact = facts.pollution_fact(readings.hourly_mean(_staged_with_buckets(wh)), clean, active, inserted_at)
+    wh.upsert("fait_pollution_heure", keyed_fact(fact), preserve=["inserted_at_utc"], touched=months)
 
 
 def load_indicators(wh: Warehouse, land: Landing) -> None:
@@ -267,30 +299,17 @@ def stored_indicators(wh: Warehouse) -> DataFrame:
     return wh.read("fait_indicateur_air_annuel").select(*indicators.INDICATOR_COLUMNS)
 
 
-def publish_views(wh: Warehouse) -> None:
-    """Creates or replaces the published views over the stored tables."""
-    fact, st, co = stored_fact(wh), wh.read("dim_station"), wh.read("dim_pays")
-    ind = stored_indicators(wh)
-    pol = wh.read("dim_polluant")
-    views.active_station_countries(st, co).createOrReplaceTempView("vw_active_station_countries")
-    views.station_yearly_pollution(fact, st, co, pol).createOrReplaceTempView("vw_pollution_annuelle_station")
-    views.active_country_indicators(ind, co).createOrReplaceTempView("vw_air_indicators_active_countries")
-    views.station_vs_country_pm25(fact, st, co, ind).createOrReplaceTempView("vw_correlation_sante_pollution")
-    if wh.exists(RUN_LOG):
-        incremental.refresh_status(wh.read(RUN_LOG)).createOrReplaceTempView("vw_etl_refresh_status")
-
-
 def full_rebuild(spark: SparkSession, root: str, land: Landing) -> DataFrame:
     """Reset the warehouse (keeping the run log) and load everything in order; returns the stored fact."""
     init_tables(spark, root, reset=True)
     wh = Warehouse(spark, root)
     load_stations(wh, land)
-    load_weather(wh, land)
-    flatten_measurements(wh, land)
+    load_weather(wh, land.weather_raw)
+    flatten_measurements(wh, land.measurements)
     load_calendar(wh)
     load_pollution_fact(wh, land.inserted_at)
     load_indicators(wh, land)
-    publish_views(wh)
+    published.publish(wh)
     return stored_fact(wh)
 
 
@@ -298,11 +317,9 @@ def pollution_only_refresh(spark: SparkSession, root: str, land: Landing) -> Dat
     """Stations, sensor windows, readings, calendar and fact against the stored weather."""
     init_tables(spark, root)
     wh = Warehouse(spark, root)
-    if wh.read("stg_meteo_json_raw").isEmpty():
-        wh.replace("stg_meteo_json_raw", land.weather_raw)
     load_stations(wh, land)
     record_measurement_requests(wh, land)
-    flatten_measurements(wh, land)
+    flatten_measurements(wh, land.measurements)
     load_calendar(wh)
     load_pollution_fact(wh, land.inserted_at)
     return stored_fact(wh)
@@ -334,13 +351,13 @@ def refresh(spark: SparkSession, root: str, land: Landing) -> DataFrame:
     _rewrite_log(wh, started)
     try:
         load_stations(wh, land)
-        load_weather(wh, land, append=True)
+        load_weather(wh, land.weather_raw)
         record_measurement_requests(wh, land)
-        flatten_measurements(wh, land)
+        flatten_measurements(wh, land.measurements)
         load_calendar(wh)
         load_pollution_fact(wh, land.inserted_at)
         load_indicators(wh, land)
-        publish_views(wh)
+        published.publish(wh)
     except Exception as err:
         _rewrite_log(wh, incremental.fail_refresh(wh.read(RUN_LOG), land.as_of, type(err).__name__))
         raise

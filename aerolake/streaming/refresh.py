@@ -1,6 +1,6 @@
 """Streaming refresh of the hourly fact from reading responses landing as files.
 
-Each micro-batch (``foreachBatch``) lands its raw responses and parsed readings in
+Each micro-batch (``foreachBatch``) lands its parsed readings and quarantine records in
 tables partitioned by batch id, so a replayed batch overwrites its own partitions
 instead of duplicating rows.  It then recomputes every (station, hour, pollutant)
 the batch touches from all readings landed so far and replaces those fact rows,
@@ -15,19 +15,23 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from aerolake.functions.columns import hour_bucket
 from aerolake.operators import facts, readings, weather
 from aerolake.operators.merge import (
-    overwrite_partitions, read_table, replace_keys, surrogate_key, table_exists, write_table,
+    ensure_table, in_partitions, lineage_cut, overwrite_partitions, read_table, replace_keys, surrogate_key, table_exists, write_table,
 )
 from aerolake.plans.landing import Landing
 from aerolake.sources.raw import MEASUREMENT_RESPONSES
 
-RAW_TABLE = "stream_measurements_raw"
 STAGED_TABLE = "stream_readings"
 REJECTS_TABLE = "stream_measurement_rejects"
 WEATHER_TABLE = "weather_clean"
 FACT_TABLE = "fait_pollution_heure"
+STAGED_SCHEMA = ("station_code string, openaq_location_id long, sensor_id long, parameter_code string, date_heure_utc timestamp_ntz, "
+                 "valeur decimal(12,4), unite string, bucket_utc timestamp_ntz, mois_utc string, batch_id long")
+REJECTS_SCHEMA = "station_code string, sensor_id long, fetched_at timestamp_ntz, reason string, element string, batch_id long"
 
 
 def _month(c: str) -> F.Column:
@@ -39,33 +43,30 @@ def prepare_weather(spark: SparkSession, root: str, land: Landing) -> None:
     write_table(land.weather.select(*weather.CLEAN_COLUMNS), f"{root}/{WEATHER_TABLE}", "overwrite")
 
 
-def _handler(spark: SparkSession, root: str, active_stations: DataFrame, clock):
+def _handler(root: str, active_stations: DataFrame, clock):
+    staged_schema, rejects_schema = T.StructType.fromDDL(STAGED_SCHEMA), T.StructType.fromDDL(REJECTS_SCHEMA)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch = batch.withColumn("batch_id", F.lit(batch_id))
-        overwrite_partitions(spark, batch, f"{root}/{RAW_TABLE}", ["batch_id"])
-        landed = read_table(spark, f"{root}/{RAW_TABLE}").filter(F.col("batch_id") == batch_id).drop("batch_id")
-        overwrite_partitions(spark, readings.measurement_rejects(landed).withColumn("batch_id", F.lit(batch_id)),
-                             f"{root}/{REJECTS_TABLE}", ["batch_id"])
-        active = landed.join(active_stations, "station_code", "left_semi")
-        staged = (readings.flatten_readings(active).drop("fetched_at")
-                  .withColumn("mois_utc", _month("bucket_utc")).withColumn("batch_id", F.lit(batch_id)))
-        overwrite_partitions(spark, staged, f"{root}/{STAGED_TABLE}", ["mois_utc", "batch_id"])
-
-        mine = read_table(spark, f"{root}/{STAGED_TABLE}").filter(F.col("batch_id") == batch_id)
+        spark, numbered = batch.sparkSession, F.lit(batch_id).cast("long").alias("batch_id")
+        ensure_table(spark, f"{root}/{STAGED_TABLE}", staged_schema, ["mois_utc", "batch_id"])
+        ensure_table(spark, f"{root}/{REJECTS_TABLE}", rejects_schema, ["batch_id"])
+        parsed = lineage_cut(readings.parsed_readings(batch))
+        rejects = parsed.filter(F.col("reason").isNotNull()).select("station_code", "sensor_id", "fetched_at", "reason", "element", numbered)
+        overwrite_partitions(spark, rejects.distinct(), f"{root}/{REJECTS_TABLE}", ["batch_id"])
+        hour = hour_bucket(F.col("date_heure_utc"))
+        mine = (parsed.filter(F.col("reason").isNull()).join(active_stations, "station_code", "left_semi")
+                .select(*readings.STAGING_COLUMNS, hour.alias("bucket_utc"), _month("date_heure_utc").alias("mois_utc"), numbered))
+        overwrite_partitions(spark, mine, f"{root}/{STAGED_TABLE}", ["mois_utc", "batch_id"])
+
         touched = mine.select("station_code", "bucket_utc", "parameter_code", "mois_utc").distinct()
-        everything = read_table(spark, f"{root}/{STAGED_TABLE}")
-        relevant = (everything.join(touched.select("mois_utc").distinct(), "mois_utc", "left_semi")
-                    .join(touched, ["station_code", "bucket_utc", "parameter_code", "mois_utc"], "left_semi")
+        everything = read_table(spark, f"{root}/{STAGED_TABLE}", staged_schema).filter(in_partitions(touched, ["mois_utc"]))
+        relevant = (everything.join(touched, ["station_code", "bucket_utc", "parameter_code", "mois_utc"], "left_semi")
                     .dropDuplicates(readings.STAGING_COLUMNS + ["bucket_utc"]))
-        hourly = readings.hourly_mean(relevant)
         clean = read_table(spark, f"{root}/{WEATHER_TABLE}")
-        fact = (facts.pollution_fact(hourly, clean, active_stations, clock())
+        fact = (facts.pollution_fact(readings.hourly_mean(relevant), clean, active_stations, clock())
                 .withColumn("id_fait", surrogate_key(*facts.FACT_KEY))
                 .withColumn("mois_utc", _month("date_heure_utc")))
-        touched_keys = touched.select(F.col("station_code"), F.col("bucket_utc").alias("date_heure_utc"),
-                                      "parameter_code", "mois_utc")
+        touched_keys = touched.withColumnRenamed("bucket_utc", "date_heure_utc")
         replace_keys(spark, f"{root}/{FACT_TABLE}", fact.select("id_fait", *facts.FACT_COLUMNS, "mois_utc"),
                      touched_keys, facts.FACT_KEY, ["mois_utc"], preserve=["inserted_at_utc"])
     return handle
@@ -84,7 +85,7 @@ def run_refresh_stream(spark: SparkSession, source_dir: str, root: str, checkpoi
     active = land.stations.select("station_code")
     stream = (spark.readStream.schema(MEASUREMENT_RESPONSES)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
-    query = (stream.writeStream.foreachBatch(_handler(spark, root, active, clock))
+    query = (stream.writeStream.foreachBatch(_handler(root, active, clock))
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
 

@@ -1,62 +1,31 @@
 """Streaming landing of weather responses into the clean hourly weather table.
 
-Each micro-batch lands its raw responses and parsed hourly positions in tables
-partitioned by batch id (a replayed batch overwrites its own partitions), then
-recomputes every station-hour it touches from all positions landed so far: the
-latest response wins (fetched_at, then end_date, then body order within a
-batch), incomplete hours are removed, and only the touched months of the clean
-table are rewritten.
+Each micro-batch adds its responses to the stored weather as the batch refresh does, so the
+latest response of a station-hour wins over everything landed, whatever the order of arrival,
+and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerolake.operators import weather
-from aerolake.operators.merge import overwrite_partitions, read_table, replace_keys
+from aerolake.plans import weather_store
 from aerolake.sources.raw import WEATHER_RESPONSES
 
-RAW_TABLE = "stg_meteo_json_raw"
-POSITIONS_TABLE = "weather_positions"
-REJECTS_TABLE = "weather_rejects"
-CLEAN_TABLE = "weather_clean"
-
-
-def _handler(spark: SparkSession, root: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        overwrite_partitions(spark, batch.withColumn("batch_id", F.lit(batch_id)), f"{root}/{RAW_TABLE}", ["batch_id"])
-        landed = read_table(spark, f"{root}/{RAW_TABLE}").filter(F.col("batch_id") == batch_id).drop("batch_id")
-        overwrite_partitions(spark, weather.weather_rejects(landed).withColumn("batch_id", F.lit(batch_id)),
-                             f"{root}/{REJECTS_TABLE}", ["batch_id"])
-        positions = (weather.hourly_positions(weather.parse_bodies(weather.ranked_responses(landed)))
-                     .filter(F.col("bucket_utc").isNotNull())
-                     .withColumn("mois_utc", F.date_format("bucket_utc", "yyyy-MM"))
-                     .withColumn("batch_id", F.lit(batch_id)))
-        overwrite_partitions(spark, positions, f"{root}/{POSITIONS_TABLE}", ["mois_utc", "batch_id"])
-        mine = read_table(spark, f"{root}/{POSITIONS_TABLE}").filter(F.col("batch_id") == batch_id)
-        touched = mine.select("station_code", "bucket_utc", "mois_utc").distinct()
-        stored = read_table(spark, f"{root}/{POSITIONS_TABLE}")
-        relevant = (stored.join(touched.select("mois_utc").distinct(), "mois_utc", "left_semi")
-                    .join(touched, ["station_code", "bucket_utc", "mois_utc"], "left_semi"))
-        clean = (weather.classify(weather.latest_hours(relevant))
-                 .withColumn("mois_utc", F.date_format("bucket_utc", "yyyy-MM")))
-        replace_keys(spark, f"{root}/{CLEAN_TABLE}", clean.select(*weather.CLEAN_COLUMNS, "mois_utc"),
-                     touched, ["station_code", "bucket_utc"], ["mois_utc"])
-    return handle
-
 
 def run_weather_stream(spark: SparkSession, source_dir: str, root: str, checkpoint_dir: str,
                        max_files_per_trigger: int = 1) -> None:
     """Processes every weather-response file available in ``source_dir`` and stops."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        weather_store.add_responses(batch.sparkSession, root, batch)
+
     stream = (spark.readStream.schema(WEATHER_RESPONSES)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
-    query = (stream.writeStream.foreachBatch(_handler(spark, root))
+    query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def clean_weather(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, f"{root}/{CLEAN_TABLE}").select(*weather.CLEAN_COLUMNS)
+    return weather_store.clean_weather(spark, root).select(*weather.CLEAN_COLUMNS)

@@ -8,8 +8,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from aerolake.operators import weather
-from aerolake.streaming import weather_landing
+from aerolake.operators import facts, weather
+from aerolake.plans import weather_store
+from aerolake.streaming import refresh, weather_landing
 from tests import builders as b
 
 HOURS = ["2024-01-10T05:00", "2024-01-10T06:00", "2024-01-10T07:00"]
@@ -42,11 +43,46 @@ def test_weather_stream_with_restart_equals_batch_cleaning(spark):
     cols = weather.CLEAN_COLUMNS
     assert sorted(map(tuple, streamed.select(*cols).collect())) == sorted(map(tuple, batch.select(*cols).collect()))
     assert streamed.filter((F.col("station_code") == "A_1") & (F.hour("bucket_utc") == 6)).count() == 0
-    rejects = spark.read.parquet(f"{store}/{weather_landing.REJECTS_TABLE}").collect()
+    rejects = spark.read.parquet(f"{store}/{weather_store.REJECTS_TABLE}").collect()
     assert [(r.station_code, r.reason) for r in rejects] == [("C_3", "broken_json")]
-    # Positions of both micro-batches stay staged.
-    staged = spark.read.parquet(f"{store}/{weather_landing.POSITIONS_TABLE}")
-    assert staged.select("batch_id").distinct().count() == 2
+    # Responses of both micro-batches stay staged.
+    staged = spark.read.parquet(f"{store}/{weather_store.RAW_TABLE}")
+    assert staged.count() == 4
     # A third run with nothing new changes nothing.
     weather_landing.run_weather_stream(spark, source, store, checkpoint)
     assert weather_landing.clean_weather(spark, store).count() == streamed.count()
+
+
+def test_weather_ties_are_ranked_over_all_batches(spark, tmp_path):
+    same = dt.datetime(2024, 1, 11)
+    tied = [b.weather_rows(spark, [("A_1", "2024-01-10", "2024-01-10", _body([t, t, t]), same)]) for t in (9.0, 1.0)]
+    broken = b.weather_rows(spark, [("A_1", "2024-01-10", "2024-01-10", "<html>busy</html>", same)])
+    results = []
+    for order in (tied, tied[::-1]):
+        root = str(tmp_path / str(len(results)))
+        for batch in [broken, *order]:  # the first batch holds nothing usable
+            batch.coalesce(1).write.parquet(f"{root}/source", mode="append")
+            weather_landing.run_weather_stream(spark, f"{root}/source", f"{root}/store", f"{root}/checkpoint")
+        results.append({float(r.temperature_c) for r in weather_landing.clean_weather(spark, f"{root}/store").collect()})
+    assert results == [{9.0}, {9.0}]
+
+
+def test_reading_stream_survives_a_first_batch_without_readings(spark, tmp_path):
+    def body(value, hour):
+        return {"results": [{"value": value, "unit": "ug/m3", "datetimeFrom": {"utc": f"2024-01-10T{hour}:10:00Z"}}]}
+
+    batches = [b.measurements(spark, rows) for rows in (
+        [("A_1", 11, "pm25", "<html>busy</html>", None)], [("A_1", 11, "pm25", body(10, "05"), None)],
+        [("A_1", 12, "pm25", body(20, "05"), None), ("Z_9", 13, "pm25", body(20, "05"), None)])]
+
+    class Land:
+        stations = spark.createDataFrame([("A_1",)], "station_code string")
+        weather = weather.weather_clean(b.weather_rows(spark, [("A_1", "2024-01-10", "2024-01-10", _body([1.0, 2.0, 3.0]), None)]))
+
+    root = str(tmp_path)
+    for batch in batches:
+        batch.coalesce(1).write.parquet(f"{root}/source", mode="append")
+        refresh.run_refresh_stream(spark, f"{root}/source", f"{root}/store", f"{root}/checkpoint", Land)
+    rows = refresh.stream_fact(spark, f"{root}/store").collect()
+    assert [(r.station_code, float(r.valeur)) for r in rows] == [("A_1", 15.0)]
+    assert set(rows[0].asDict()) == set(facts.FACT_COLUMNS)
