@@ -13,7 +13,9 @@ rewrites only the months a batch touches.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ from aerolake.operators.merge import (
 )
 from aerolake.plans import constraints, incremental, published, weather_store
 from aerolake.plans.landing import Landing
+from aerolake.settings import RunSettings
+from aerolake.sources import fetch
 from aerolake.sources import raw as raw_sources
 
 # table name -> (schema, natural key, partition columns)
@@ -195,14 +199,14 @@ def run_together(actions: list) -> None:
 
 # workflow steps ----------------------------------------------------------------
 
-def load_stations(wh: Warehouse, land: Landing) -> None:
+def load_stations(wh: Warehouse, locations: DataFrame, as_of: dt.datetime) -> None:
     """Parse lookups, pick one item per station, keep active ones, upsert countries then stations."""
-    wh.replace("stg_pollution_json_raw", land.locations)
+    wh.replace("stg_pollution_json_raw", locations)
     wh.replace("rejects_location", stations.location_rejects(wh.read("stg_pollution_json_raw")))
     located = wh.read("stg_pollution_json_raw")
-    countries = stations.country_load(located, land.as_of).withColumn("id_pays", surrogate_key("pays_code"))
+    countries = stations.country_load(located, as_of).withColumn("id_pays", surrogate_key("pays_code"))
     wh.upsert("dim_pays", countries)
-    st = (stations.station_load(located, land.as_of)
+    st = (stations.station_load(located, as_of)
           .join(wh.read("dim_pays").select("pays_code", "id_pays"), "pays_code")
           .withColumn("id_station", surrogate_key("station_code")))
     wh.upsert("dim_station", st)
@@ -303,7 +307,7 @@ def full_rebuild(spark: SparkSession, root: str, land: Landing) -> DataFrame:
     """Reset the warehouse (keeping the run log) and load everything in order; returns the stored fact."""
     init_tables(spark, root, reset=True)
     wh = Warehouse(spark, root)
-    load_stations(wh, land)
+    load_stations(wh, land.locations, land.as_of)
     load_weather(wh, land.weather_raw)
     flatten_measurements(wh, land.measurements)
     load_calendar(wh)
@@ -317,52 +321,93 @@ def pollution_only_refresh(spark: SparkSession, root: str, land: Landing) -> Dat
     """Stations, sensor windows, readings, calendar and fact against the stored weather."""
     init_tables(spark, root)
     wh = Warehouse(spark, root)
-    load_stations(wh, land)
-    record_measurement_requests(wh, land)
+    load_stations(wh, land.locations, land.as_of)
+    record_measurement_requests(wh, land.as_of)
     flatten_measurements(wh, land.measurements)
     load_calendar(wh)
     load_pollution_fact(wh, land.inserted_at)
     return stored_fact(wh)
 
 
-def record_measurement_requests(wh: Warehouse, land: Landing) -> None:
+def record_measurement_requests(wh: Warehouse, as_of: dt.datetime) -> None:
     """Stores the next reading window per catalog sensor, from the stored fact's high-water marks."""
     located = wh.read("stg_pollution_json_raw")
     active = wh.read("dim_station").filter(F.col("is_active"))
     sensors = stations.sensor_catalog(located, active)
-    windows = incremental.measurement_windows(sensors, active, stored_fact(wh), land.as_of)
+    windows = incremental.measurement_windows(sensors, active, stored_fact(wh), as_of)
     wh.replace("stg_measurement_requests", windows)
 
 
+@contextmanager
+def logged_run(wh: Warehouse, as_of: dt.datetime) -> Iterator[None]:
+    """A run-log row around the steps of a refresh, with both fact sizes before and after.
+
+    A failing step stops the run and marks the row failed, so no run stays "running" forever.
+    """
+    _rewrite_log(wh, incremental.start_refresh(wh.read(RUN_LOG), stored_fact(wh), stored_indicators(wh), as_of))
+    try:
+        yield
+    except Exception as err:
+        _rewrite_log(wh, incremental.fail_refresh(wh.read(RUN_LOG), as_of, type(err).__name__))
+        raise
+    _rewrite_log(wh, incremental.finish_refresh(wh.read(RUN_LOG), stored_fact(wh), stored_indicators(wh), as_of))
+
+
 def refresh(spark: SparkSession, root: str, land: Landing) -> DataFrame:
     """Incremental refresh of an existing warehouse with the batch that ``land`` holds.
 
-    Opens a run-log row with both fact sizes, reloads stations, appends the batch's
-    weather responses, records the next request windows, replaces the reading
-    staging with the batch, extends the calendar, upserts the fact (keeping first
-    insert times), reloads the indicators, republishes the views and closes the
-    log row with the sizes after the run.  A failing step stops the run and marks the
-    log row failed, so no run stays "running" forever.
+    Reloads stations, adds the batch's weather responses, records the next request windows,
+    replaces the reading staging with the batch, extends the calendar, upserts the fact (keeping
+    first insert times), reloads the indicators and republishes the views.  Replaying the same
+    batch leaves every table as it was, but for the run log.
     """
     init_tables(spark, root)
     wh = Warehouse(spark, root)
-    log = wh.read(RUN_LOG)
-    started = incremental.start_refresh(log, stored_fact(wh), stored_indicators(wh), land.as_of)
-    _rewrite_log(wh, started)
-    try:
-        load_stations(wh, land)
+    with logged_run(wh, land.as_of):
+        load_stations(wh, land.locations, land.as_of)
         load_weather(wh, land.weather_raw)
-        record_measurement_requests(wh, land)
+        record_measurement_requests(wh, land.as_of)
         flatten_measurements(wh, land.measurements)
         load_calendar(wh)
         load_pollution_fact(wh, land.inserted_at)
         load_indicators(wh, land)
         published.publish(wh)
-    except Exception as err:
-        _rewrite_log(wh, incremental.fail_refresh(wh.read(RUN_LOG), land.as_of, type(err).__name__))
-        raise
-    finished = incremental.finish_refresh(wh.read(RUN_LOG), stored_fact(wh), stored_indicators(wh), land.as_of)
-    _rewrite_log(wh, finished)
+    return stored_fact(wh)
+
+
+def request(wh: Warehouse, source: str, requests: DataFrame, **options) -> DataFrame:
+    """Sends the requests once, stores the answers, records failures, and returns the usable answers in the landed shape."""
+    path = wh.path(f"responses/{source}")
+    write_table(fetch.fetch(requests, **options), path, "overwrite")
+    responses = read_table(wh.spark, path)
+    wh.append("rejects_request", fetch.failed(responses, source))
+    return fetch.successful(responses)
+
+
+def fetch_and_refresh(spark: SparkSession, root: str, seed: DataFrame, settings: RunSettings,
+                      transport: fetch.Transport = fetch.urllib_transport, api_key: str | None = None, partitions: int = 8) -> DataFrame:
+    """Requests everything new from the three sources, lands and loads it; returns the hourly fact.
+
+    seed: one row per station to look up (``pays_code``, ``pays_nom``, ``station_code``, ``city``,
+    ``openaq_location_id``).  Weather and readings are requested from where the stored state ends, page by
+    page; a request that fails is kept in ``rejects_request`` with its reason, and everything else loads.
+    The key is sent as a header only.  ``partitions`` bounds the requests under way at a time.
+    """
+    init_tables(spark, root)
+    wh, as_of = Warehouse(spark, root), settings.as_of
+    options = {"transport": transport, "partitions": partitions}
+    with logged_run(wh, as_of):
+        load_stations(wh, request(wh, "locations", fetch.location_requests(seed, settings.locations_base), api_key=api_key, **options), as_of)
+        active = wh.read("dim_station").filter(F.col("is_active"))
+        ranges = incremental.weather_windows(active, wh.read("stg_meteo_json_raw"), as_of)
+        load_weather(wh, request(wh, "weather", fetch.weather_requests(ranges, settings.weather_base), **options))
+        record_measurement_requests(wh, as_of)
+        windows = fetch.measurement_requests(wh.read("stg_measurement_requests"), settings.sensors_base)
+        wh.replace("stg_sensor_measurements_raw", request(wh, "measurements", windows, api_key=api_key, page_size=rules.PAGE_LIMIT, **options))
+        flatten_measurements(wh, wh.read("stg_sensor_measurements_raw"))
+        load_calendar(wh)
+        load_pollution_fact(wh, as_of)
+        published.publish(wh)
     return stored_fact(wh)
 
 
