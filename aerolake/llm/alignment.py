@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from aerolake.llm.bpe import ByteBpe, WordCache
 from aerolake.llm.storage import kept
@@ -23,8 +24,11 @@ SPACE = "▁"
 SPACED = re.compile(" *[^ ]+| +")
 PAIR = 1 << 32
 COMMON_PAIRS = 1_000_000
+WORDS_HELD = 150_000
+BLOCK_BYTES = 1 << 19
+LINK_ROWS = 1000
 SEPARATORS = (",", "|", ";", "")
-ALIGNED = "row long, key {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links array<long>"
+ALIGNED = "row long, key {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links binary"
 
 
 class BytePieces:
@@ -32,12 +36,13 @@ class BytePieces:
 
     def __init__(self, path: str):
         self.bpe = ByteBpe(path)
+        self.word_ids = WordCache(lambda word: array("I", self.bpe.word.encode_ordinary(word)).tobytes(), WORDS_HELD)
         self.bytes = [b""] * (1 + max([*self.bpe.tokens.values(), *self.bpe.special.values()]))
         for token, i in self.bpe.tokens.items():
             self.bytes[i] = token
 
     def ids(self, text: str) -> bytes:
-        return b"".join(map(self.bpe.word_ids.__getitem__, self.bpe.words(text)))
+        return b"".join(map(self.word_ids.__getitem__, self.bpe.words(text)))
 
 
 class SpacedPieces:
@@ -53,7 +58,7 @@ class SpacedPieces:
         self.bytes = [bytes([int(self.model.id_to_piece(i)[3:5], 16)]) if self.model.is_byte(i)
                       else self.model.id_to_piece(i).replace(SPACE, " ").encode() for i in pieces]
         self.space = self.model.piece_to_id(SPACE)
-        self.word_ids = WordCache(self._word_ids)
+        self.word_ids = WordCache(self._word_ids, WORDS_HELD)
 
     def _word_ids(self, word: str) -> bytes:
         # The model itself adds the first space.
@@ -121,7 +126,7 @@ def listed_groups(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.n
 
 
 def aligned_texts(docs: DataFrame, bytes_file: str, spaces_file: str, key: str, text: str) -> DataFrame:
-    """One row per document with its counts, the digest of its groups, and `links`: an id pair for every overlap, sorted."""
+    """One row per document with its counts, the digest of its groups, and `links`: an id pair for every overlap, sorted and compressed."""
     kind = docs.schema[key].dataType.simpleString()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +134,8 @@ def aligned_texts(docs: DataFrame, bytes_file: str, spaces_file: str, key: str,
         spelled = [pa.array(s.bytes, pa.large_binary()) for s in sides]
         size = max(map(len, spelled))
         decimals = pa.array([f"{i}{mark}".encode() for mark in SEPARATORS for i in range(size)], pa.large_binary())
-        for batch in blocks(batches, "text"):
+        pack = ZstdCompressor(level=1).compress
+        for batch in blocks(batches, "text", BLOCK_BYTES):
             texts = [" " + t if t else "" for t in batch.column("text").to_pylist()]
             coded = [t.encode() for t in texts]
             good = np.array([bool(t) for t in texts])
@@ -138,7 +144,7 @@ def aligned_texts(docs: DataFrame, bytes_file: str, spaces_file: str, key: str,
                 good &= restored(tokens, spelling, coded)
             at = np.flatnonzero(good)
             counts = np.zeros((4, len(texts)), np.int64)
-            digests, links, link_ends = [""] * len(texts), np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int32)
+            digests, links = [""] * len(texts), [b""] * len(texts)
             if len(at):
                 a, b = (tokens.take(pa.array(at)) for tokens in lists)
                 ids_a, ids_b = a.flatten().to_numpy(), b.flatten().to_numpy()
@@ -154,29 +160,34 @@ def aligned_texts(docs: DataFrame, bytes_file: str, spaces_file: str, key: str,
                 counts[2, at] = np.bincount(owner[cut], minlength=len(at))
                 counts[3, at] = np.bincount(owner, minlength=len(at))
                 codes = ids_a[met_a].astype(np.int64) * PAIR + ids_b[met_b]
-                links = codes[np.lexsort((codes, owner))]
-                link_ends = np.concatenate([[0], np.cumsum(counts[3])]).astype(np.int32)
+                codes = codes[np.lexsort((codes, owner))]
+                for i, part in zip(at.tolist(), np.split(codes, np.cumsum(counts[3, at])[:-1])):
+                    links[i] = pack(part.tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("key"), *map(pa.array, counts), pa.array(digests), pa.ListArray.from_arrays(link_ends, links)],
+                [batch.column("row"), batch.column("key"), *map(pa.array, counts), pa.array(digests), pa.array(links, pa.binary())],
                 ["row", "key", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
     return rows.mapInArrow(align, ALIGNED.format(kind=kind))
 
 
-def distinct_links(batch: pa.RecordBatch) -> pa.Table:
-    """`place` (of the document in the batch), `pair` and `times` for every id pair that a document holds linked."""
-    links = batch.column("links")
-    place, pair = pc.list_parent_indices(links).to_numpy(), links.flatten().to_numpy()
-    first = np.flatnonzero(np.diff(pair, prepend=-1) | np.diff(place, prepend=-1))
-    return pa.table({"place": place[first], "pair": pair[first], "times": np.diff(first, append=len(pair))})
+def distinct_links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Table]]:
+    """Parts of the batches, each with `place` (of the document in the part), `pair` and `times` for every id pair that a document holds linked."""
+    unpack = ZstdDecompressor().decompress
+    for batch in batches:
+        for start in range(0, batch.num_rows, LINK_ROWS):
+            part = batch.slice(start, LINK_ROWS)
+            links = [np.frombuffer(unpack(b) if b else b"", np.int64) for b in part.column("links").to_pylist()]
+            place, pair = np.repeat(np.arange(len(links)), list(map(len, links))), np.concatenate(links)
+            first = np.flatnonzero((np.diff(pair, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 0))
+            yield part, pa.table({"place": place[first], "pair": pair[first], "times": np.diff(first, append=len(pair))})
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """`pair`, `n` (documents that hold it linked) and `best`: whether no other pair of its first id has a larger n."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counted = distinct_links(batch).group_by("pair", use_threads=False).aggregate([("pair", "count")])
+        for _, links in distinct_links(batches):
+            counted = links.group_by("pair", use_threads=False).aggregate([("pair", "count")])
             yield from counted.select(["pair", "pair_count"]).rename_columns(["pair", "n"]).to_batches()
 
     counts = aligned.select("links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
@@ -214,8 +225,8 @@ def tokenizer_alignment(docs: DataFrame, bytes_file: str, spaces_file: str, key:
     kept_names = ["row", "key", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            joined = distinct_links(batch).join(usual, "pair", join_type="left outer", use_threads=False)
+        for batch, links in distinct_links(batches):
+            joined = links.join(usual, "pair", join_type="left outer", use_threads=False)
             known, times = joined["n"].is_valid(), joined["times"]
             place, size = joined["place"].to_numpy(), batch.num_rows
             # Sums below 2^53 are exact in double precision.

@@ -36,12 +36,12 @@ def byte_symbols() -> dict[int, str]:
 class WordCache(dict):
     """Answers by word; emptied when full, so its memory is bounded."""
 
-    def __init__(self, answer):
+    def __init__(self, answer, most: int = WORDS_KEPT):
         super().__init__()
-        self.answer = answer
+        self.answer, self.most = answer, most
 
     def __missing__(self, word):
-        if len(self) >= WORDS_KEPT:
+        if len(self) >= self.most:
             self.clear()
         value = self[word] = self.answer(word)
         return value
