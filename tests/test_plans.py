@@ -9,7 +9,7 @@ import pytest
 from aerolake import jobs
 
 # Workflows that write tables as they run; their plans are the stored reads.
-WRITING = {"full_rebuild", "pollution_only_refresh", "schema_init", "column_cleanup"}
+WRITING = {"full_rebuild", "published_views", "pollution_only_refresh", "schema_init", "column_cleanup"}
 NAMES = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                if f.__module__ == "aerolake.jobs" and not n.startswith("_") and n not in WRITING)
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
