@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from aerolake.llm.storage import kept
 
-PIVOTS = 16
+LEAST_PIVOTS = 16
 BLOCK_ROWS = 1024
 LARGEST = 1 << 53
-BLOCK = "cell int, low double, high double, ids binary, vectors binary, kind string, size int"
+BLOCK = "cell int, low double, high double, ids binary, vectors binary, kind string, size int, others int"
 
 
 def matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -49,7 +49,8 @@ def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 def in_blocks(rows: DataFrame, pivots: np.ndarray, width: int, radius: float | None) -> DataFrame:
     """Rows (id, vector) as blocks of up to BLOCK_ROWS vectors of one cell, at similar distance from its pivot.
 
-    radius: of the data's ball; None for queries, whose additional component is 0.
+    radius: of the data's ball; None for queries, whose additional component is 0. `others` is how many
+    rows of a block, at least, have another id than any given one.
     """
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,24 +72,25 @@ def in_blocks(rows: DataFrame, pivots: np.ndarray, width: int, radius: float | N
                 part = vectors[a:b]
                 kind = next(k for k in ("<i2", "<i4", "<i8") if np.abs(part).max(initial=0) <= np.iinfo(k).max)
                 out.append((int(cells[a]), float(away[a:b].min()), float(away[a:b].max()), ids[a:b].tobytes(),
-                            part.astype(kind).tobytes(), kind, b - a))
-            columns = list(zip(*out)) if out else [()] * 7
-            kinds = (pa.int32(), pa.float64(), pa.float64(), pa.binary(), pa.binary(), pa.string(), pa.int32())
+                            part.astype(kind).tobytes(), kind, b - a, b - a - int(np.unique(ids[a:b], return_counts=True)[1].max())))
+            columns = list(zip(*out)) if out else [()] * 8
+            kinds = (pa.int32(), pa.float64(), pa.float64(), pa.binary(), pa.binary(), pa.string(), pa.int32(), pa.int32())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["cell", "low", "high", "ids", "vectors", "kind", "size"])
+                                             ["cell", "low", "high", "ids", "vectors", "kind", "size", "others"])
 
     placed = rows.mapInArrow(place, "id long, vector array<long>, cell int, away double")
     return placed.repartitionByRange("cell", "away", "id").sortWithinPartitions("cell", "away", "id").mapInArrow(gather, BLOCK)
 
 
-def nearest(queries: DataFrame, data: DataFrame, k: int, n_pivots: int = PIVOTS) -> DataFrame:
+def nearest(queries: DataFrame, data: DataFrame, k: int, n_pivots: int | None = None) -> DataFrame:
     """`query_id`, `rank` (from 1), `vec_id`, `score`: the k data rows of largest inner product for every query.
 
     Both inputs have `id` (long) and `vector` (array of long). Ties go to the smaller id. A data row
     with the query's own id is left out; repeated ids are separate rows. Null vectors take no part;
     shorter vectors end in zeros; other columns aren't read.
 
-    Pivots are data rows picked by hash. Each cell's radius and its k nearest distances, a few
+    Pivots are data rows picked by hash; unless given, their number grows with the square root of the
+    rows, so that cells do too. Each cell's radius and its k nearest distances, a few
     numbers per pivot, bound how far the neighbours of a cell's queries can be. A block of data
     goes only to the cells whose bound it meets, and meets their queries block by block, so a
     crowded cell is many small tasks.
@@ -99,24 +101,25 @@ def nearest(queries: DataFrame, data: DataFrame, k: int, n_pivots: int = PIVOTS)
     if not widths:
         return empty
     norm = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-    radius = data.agg(F.sqrt(F.max(norm))).first()[0]
+    radius, n_rows = data.agg(F.sqrt(F.max(norm)), F.count("*")).first()
     if radius is None:
         return empty
+    n_pivots = n_pivots or max(LEAST_PIVOTS, int(n_rows ** 0.5) // 16)
     picked = data.orderBy(F.xxhash64("id"), "id").limit(n_pivots).select("vector").toArrow()
     pivots = np.unique(lifted(matrix(picked["vector"], widths), radius), axis=0)
     blocks, asked = kept(in_blocks(data, pivots, widths, radius)), kept(in_blocks(queries, pivots, widths, None))
 
-    # A block of n rows up to `high` away holds n neighbours within that distance of its pivot.
-    near = blocks.withColumn("place", F.sum("size").over(
-        Window.partitionBy("cell").orderBy("high", "low").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")).where(
-        F.col("place") <= k).select("cell", "high", "size").collect()
+    # A block up to `high` away holds `others` neighbours of any query within that distance of its pivot.
+    near = blocks.where("others > 0").withColumn("place", F.sum("others").over(
+        Window.partitionBy("cell").orderBy("high", "low").rowsBetween(Window.unboundedPreceding, 0)) - F.col("others")).where(
+        F.col("place") < k).select("cell", "high", "others").collect()
     reach = {r.cell: r.far for r in asked.groupBy("cell").agg(F.max("high").alias("far")).collect()}
     between, slack, routes = distances(pivots, pivots), 1e-6 * (1 + radius), []
     for cell, far in reach.items():
         bound, found = np.inf, 0
-        for limit, size in sorted((far + between[cell, b.cell] + b.high, b.size) for b in near):
-            found += size
-            if found > k:  # one may be the query itself
+        for limit, others in sorted((far + between[cell, b.cell] + b.high, b.others) for b in near):
+            found += others
+            if found >= k:
                 bound = limit
                 break
         for other in range(len(pivots)):

@@ -35,3 +35,14 @@ def test_few_rows_large_numbers_and_empty_input(spark):
     clipped = [(q, r, i, min(max(s, -(1 << 63)), (1 << 63) - 1)) for q, r, i, s in brute_force(data, data, 5)]
     assert got == clipped
     assert nearest.nearest(frame, frame.limit(0), 5).count() == nearest.nearest(frame.limit(0), frame, 5).count() == 0
+
+
+def test_an_id_that_repeats_often(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 8)
+    random = np.random.default_rng(3)
+    data = [(i, [int(x) for x in random.normal(0, 100, 4)]) for i in range(200)]
+    data += [(7, [400 + i, 400, 400, 400]) for i in range(60)]  # all nearer to row 7's query than any other id
+    frame = spark.createDataFrame(data, "id long, vector array<long>")
+    queries = [(7, [400, 400, 400, 400]), (8, [1, 2, 3, 4])]
+    got = nearest.nearest(spark.createDataFrame(queries, "id long, vector array<long>"), frame, 5).collect()
+    assert sorted((r.query_id, r.rank, -r.score) for r in got) == sorted((q, rank, -score) for q, rank, _, score in brute_force(queries, data, 5))
