@@ -35,8 +35,13 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray, length: int = BANDS * R
     return np.stack([np.minimum.reduceat(second_permutation(scattered + np.uint32(k)), starts) for k in range(length)])
 
 
+def named_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """`doc`, `text` and `body`, a hash of the text that tells apart the texts of one key."""
+    return docs.select(F.col(key).alias("doc"), F.col(text).alias("text"), F.xxhash64(text).alias("body"))
+
+
 def sketches(docs: DataFrame, size: int, key: str, text: str) -> DataFrame:
-    """`doc`, `n_shingles`, `content` (hash of the shingle set) and `bands` of every document."""
+    """`doc`, `body` (hash of the text), `n_shingles`, `content` and `content2` (hashes of the shingle set) and `bands` of every row."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "text"):
             shingles, bounds = shingle_hashes(*word_hashes(*text_bytes(batch.column("text"))), size)
@@ -55,11 +60,11 @@ def sketches(docs: DataFrame, size: int, key: str, text: str) -> DataFrame:
             lists = pa.ListArray.from_arrays(
                 np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel().view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array(counts, pa.int64()), *(pa.array(c.view(np.int64)) for c in content), lists],
-                ["doc", "n_shingles", "content", "content2", "bands"])
+                [batch.column("doc"), batch.column("body"), pa.array(counts, pa.int64()), *(pa.array(c.view(np.int64)) for c in content), lists],
+                ["doc", "body", "n_shingles", "content", "content2", "bands"])
 
-    return docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).mapInArrow(
-        sketch, "doc long, n_shingles long, content long, content2 long, bands array<long>")
+    return named_texts(docs, key, text).mapInArrow(
+        sketch, "doc long, body long, n_shingles long, content long, content2 long, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -113,7 +118,7 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, ke
     Documents are linked if their sets of `size`-word shingles (A-Z lower-cased) have a Jaccard
     similarity of at least `percent` / 100; a component's id is its smallest key. Texts of fewer
     words count as one shingle; null and blank texts have none and no links. Repeated keys and null
-    keys are allowed: each row gets its answer. Other columns are not read.
+    keys are allowed: each row gets the answer of its own text. Other columns are not read.
 
     Documents of equal sets are one from the start. Those that share a MinHash band fall into
     candidate groups, which hold every possible link. A group is compared in cells of bounded size
@@ -123,31 +128,34 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80, ke
     full = sketched.where("n_shingles > 0 and doc is not null")
     same = ["n_shingles", "content", "content2"]
     classes = full.groupBy(*same).agg(F.min("doc").alias("first"))
-    leaders = kept(full.join(classes, same).where("doc = first").dropDuplicates(["doc"]).select("doc", "n_shingles", "bands"))
+    # A node of the graph is a shingle set, named by a hash; one document stands for it.
+    node = F.xxhash64(*same).alias("node")
+    leaders = kept(full.join(classes, same).where("doc = first").dropDuplicates(same).select(node, "doc", "body", "n_shingles", "bands"))
 
-    buckets = leaders.select("doc", F.explode("bands").alias("band"))
-    lowest = buckets.groupBy("band").agg(F.min("doc").alias("low"), F.count("doc").alias("n")).where("n > 1")
-    groups = kept(components(buckets.join(lowest, "band").select(F.col("doc").alias("a"), F.col("low").alias("b"))))
+    buckets = leaders.select("node", F.explode("bands").alias("band"))
+    lowest = buckets.groupBy("band").agg(F.min("node").alias("low"), F.count("node").alias("n")).where("n > 1")
+    groups = kept(components(buckets.join(lowest, "band").select(F.col("node").alias("a"), F.col("low").alias("b"))))
 
-    members = groups.join(leaders.select(F.col("doc").alias("node"), "n_shingles"), "node")
+    members = groups.join(leaders.select("node", "doc", "body", "n_shingles"), "node")
     cells = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / CELL_SHINGLES).alias("parts"))
     placed = members.join(cells, "component").select(
-        F.col("node").alias("doc"), "component", "parts", F.expr("pmod(xxhash64(node), parts)").alias("part"))
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(placed, "doc")
+        "doc", "body", "node", "component", "parts", F.expr("pmod(xxhash64(node), parts)").alias("part"))
+    texts = named_texts(docs, key, text).join(placed, ["doc", "body"]).drop("doc", "body")
     spread = shingle_sets(texts, size).withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)"))).where(
         "parts = 1 or other <> part").withColumns(
         {"row": F.least("part", "other"), "col": F.greatest("part", "other")})
 
     def link(cell: pa.Table) -> pa.Table:
-        docs = cell["doc"].to_numpy()
-        found = links_within(docs, [np.frombuffer(s, np.uint64) for s in cell["shingles"].to_pylist()], percent)
+        nodes = cell["node"].to_numpy()
+        found = links_within(nodes, [np.frombuffer(s, np.uint64) for s in cell["shingles"].to_pylist()], percent)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    links = spread.select("component", "row", "col", "doc", "shingles").groupBy("component", "row", "col").applyInArrow(
+    links = spread.select("component", "row", "col", "node", "shingles").groupBy("component", "row", "col").applyInArrow(
         link, "a long, b long")
-    joined = components(links)
-    lead = classes.join(joined, F.col("first") == F.col("node"), "left").select(
-        *same, F.coalesce("component", "first").alias("component_id"))
+    joined, named = kept(components(links)), classes.select(*same, "first", node)
+    smallest = named.join(joined, "node").groupBy("component").agg(F.min("first").alias("component_id"))
+    lead = named.join(joined.join(smallest, "component"), "node", "left").select(
+        *same, F.coalesce("component_id", "first").alias("component_id"))
     return sketched.join(lead, same, "left").select(
         F.col("doc").alias(key), "n_shingles",
         F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc")).otherwise(F.col("doc")).alias("component_id"))

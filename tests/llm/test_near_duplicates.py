@@ -63,6 +63,17 @@ def test_null_and_repeated_keys_and_empty_input(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_one_key_with_several_texts(spark):
+    chosen = random.Random(5)
+    first, second = ([f"w{chosen.randrange(900)}" for _ in range(80)] for _ in range(2))
+    rows = [(4, " ".join(first)), (4, " ".join(second)), (4, " "), (4, " ".join(second).upper()), (6, " ".join([*first, "end"])),
+            (5, " ".join([*second, "end"])), (3, " ".join(["begin", *second])), (9, "apart from all the others")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates.near_duplicate_classes(docs).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == [
+        (3, 77, 3), (4, 0, 4), (4, 76, 3), (4, 76, 3), (4, 76, 4), (5, 77, 3), (6, 77, 4), (9, 1, 9)]
+
+
 def test_signatures_estimate_similarity():
     random_ids = np.random.default_rng(1).integers(0, 1 << 63, 3000, dtype=np.uint64)
     a, b = np.sort(random_ids[:2000]), np.sort(random_ids[500:2500])
