@@ -113,3 +113,13 @@ def test_forecast_beats_the_last_value_and_sees_no_test_value(spark):
     changed = fact.withColumn("valeur", F.when(tested, F.lit(999)).otherwise(F.col("valeur")).cast("decimal(12,4)"))
     again = {(r.station_code, r.date_heure_utc): r.prevision for r in forecast.pm25_forecast(changed).collect()}
     assert all(abs(again[k] - r.prevision) < 1e-9 for k, r in got.items())
+
+
+def test_reading_tasks_stay_small_on_compressible_data(spark):
+    # Adaptive execution merges partitions by compressed size unless their number is stated.
+    raw = b.measurements(spark, [("A_1", 1, "pm25", {"results": []}, None)])
+    active = spark.createDataFrame([("A_1",)], "station_code string")
+    hours = spark.createDataFrame([], "station_code string, bucket_utc timestamp_ntz")
+    for df in (readings.measurement_flatten(raw, active), readings.reading_outcomes(raw, active, hours)):
+        dealt = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "REPARTITION_BY_NUM" in line]
+        assert len(dealt) == 1 and "hashpartitioning(station_code" in dealt[0]
