@@ -43,6 +43,19 @@ def prepare_weather(spark: SparkSession, root: str, land: Landing) -> None:
     write_table(land.weather.select(*weather.CLEAN_COLUMNS), f"{root}/{WEATHER_TABLE}", "overwrite")
 
 
+def recomputed_facts(staged: DataFrame, touched: DataFrame, clean: DataFrame, active_stations: DataFrame, now: dt.datetime) -> DataFrame:
+    """The fact rows of the touched keys, from all staged readings.
+
+    Touched keys and weather hours grow with the data, so they are merge-joined; by their small
+    files alone Spark would broadcast them.
+    """
+    relevant = (staged.join(touched.hint("merge"), ["station_code", "bucket_utc", "parameter_code", "mois_utc"], "left_semi")
+                .dropDuplicates(readings.STAGING_COLUMNS + ["bucket_utc"]))
+    return (facts.pollution_fact(readings.hourly_mean(relevant), clean.hint("merge"), active_stations, now)
+            .withColumn("id_fait", surrogate_key(*facts.FACT_KEY))
+            .withColumn("mois_utc", _month("date_heure_utc")))
+
+
 def _handler(root: str, active_stations: DataFrame, clock):
     staged_schema, rejects_schema = T.StructType.fromDDL(STAGED_SCHEMA), T.StructType.fromDDL(REJECTS_SCHEMA)
 
@@ -60,12 +73,8 @@ def _handler(root: str, active_stations: DataFrame, clock):
 
         touched = mine.select("station_code", "bucket_utc", "parameter_code", "mois_utc").distinct()
         everything = read_table(spark, f"{root}/{STAGED_TABLE}", staged_schema).filter(in_partitions(touched, ["mois_utc"]))
-        relevant = (everything.join(touched, ["station_code", "bucket_utc", "parameter_code", "mois_utc"], "left_semi")
-                    .dropDuplicates(readings.STAGING_COLUMNS + ["bucket_utc"]))
         clean = read_table(spark, f"{root}/{WEATHER_TABLE}")
-        fact = (facts.pollution_fact(readings.hourly_mean(relevant), clean, active_stations, clock())
-                .withColumn("id_fait", surrogate_key(*facts.FACT_KEY))
-                .withColumn("mois_utc", _month("date_heure_utc")))
+        fact = recomputed_facts(everything, touched, clean, active_stations, clock())
         touched_keys = touched.withColumnRenamed("bucket_utc", "date_heure_utc")
         replace_keys(spark, f"{root}/{FACT_TABLE}", fact.select("id_fait", *facts.FACT_COLUMNS, "mois_utc"),
                      touched_keys, facts.FACT_KEY, ["mois_utc"], preserve=["inserted_at_utc"])

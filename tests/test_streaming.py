@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from aerolake.operators import facts, weather
+from aerolake.operators import facts, merge, weather
 from aerolake.plans import weather_store
 from aerolake.streaming import refresh, weather_landing
 from tests import builders as b
@@ -86,3 +87,21 @@ def test_reading_stream_survives_a_first_batch_without_readings(spark, tmp_path)
     rows = refresh.stream_fact(spark, f"{root}/store").collect()
     assert [(r.station_code, float(r.valeur)) for r in rows] == [("A_1", 15.0)]
     assert set(rows[0].asDict()) == set(facts.FACT_COLUMNS)
+
+
+def test_stored_keys_and_weather_are_never_broadcast(spark, tmp_path):
+    stations = spark.createDataFrame([("A_1",)], "station_code string")
+    keys = "station_code string, bucket_utc timestamp_ntz, parameter_code string, mois_utc string"
+    hour = dt.datetime(2024, 1, 10, 5)
+    touched = merge.stored(spark.createDataFrame([("A_1", hour, "pm25", "2024-01")], keys), f"{tmp_path}/touched")
+    reading = ("A_1", 1, 11, "pm25", hour, Decimal(10), "ug/m3", hour, "2024-01", 0)
+    staged = merge.stored(spark.createDataFrame([reading], refresh.STAGED_SCHEMA), f"{tmp_path}/staged")
+    clean = merge.stored(weather.weather_clean(b.weather_rows(
+        spark, [("A_1", "2024-01-10", "2024-01-10", _body([1.0, 2.0, 3.0]), None)])), f"{tmp_path}/weather")
+    fact = merge.stored(refresh.recomputed_facts(staged, touched, clean, stations.limit(0), hour), f"{tmp_path}/fact")
+    hours = touched.withColumnRenamed("bucket_utc", "date_heure_utc")
+    for df, columns in ((refresh.recomputed_facts(staged, touched, clean, stations, hour), ["bucket_utc"]),
+                        (merge.with_keys_replaced(fact, fact, hours, facts.FACT_KEY, ["inserted_at_utc"]), ["date_heure_utc"])):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join [" in line and any(c in line for c in columns)]
+        assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins), plan
