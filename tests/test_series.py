@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -123,3 +124,20 @@ def test_reading_tasks_stay_small_on_compressible_data(spark):
     for df in (readings.measurement_flatten(raw, active), readings.reading_outcomes(raw, active, hours)):
         dealt = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "REPARTITION_BY_NUM" in line]
         assert len(dealt) == 1 and "hashpartitioning(station_code" in dealt[0]
+
+
+def test_more_data_makes_more_tasks_not_larger_ones(spark, tmp_path):
+    # 24 MB of random text stand for bodies; they are only planned with, not parsed.
+    bodies = spark.range(3000).select(
+        F.lit("A_1").alias("station_code"), F.lit(1).cast("long").alias("openaq_location_id"), F.col("id").alias("sensor_id"),
+        F.lit("pm25").alias("parameter_code"), F.expr("randstr(8000, 5)").alias("api_result"), F.lit("2024-01-01").cast("timestamp_ntz").alias("fetched_at"))
+    bodies.write.parquet(str(tmp_path / "large"))
+    bodies.limit(10).write.parquet(str(tmp_path / "small"))
+    active = spark.createDataFrame([("A_1",)], "station_code string")
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def tasks(name):
+        plan = readings.measurement_flatten(spark.read.parquet(str(tmp_path / name)), active)._jdf.queryExecution().executedPlan().toString()
+        return int(re.search(r"hashpartitioning\(station_code#\d+, bucket_utc#\d+, (\d+)\), REPARTITION_BY_NUM", plan)[1])
+
+    assert tasks("small") == least and tasks("large") > least
