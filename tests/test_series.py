@@ -95,6 +95,18 @@ def test_every_element_has_one_outcome(spark):
     assert {json.loads(e)["value"] for r, e in rejects if r == "bad_value"} == {"n/a", 1e12}
 
 
+def test_readings_that_only_look_usual_are_quarantined(spark):
+    # Values and times made up for the test: days that don't exist, an hour 25, a value that rounds up beyond the fact's column.
+    good = [(v, "2024-02-29T23:59:59Z") for v in ("-1.5", 9999999.9, "12e1")] + [(1, t) for t in ("2024-12-31T00:00:00Z", "2023-04-30T01:00:00Z")]
+    bad_times = ["2023-02-29T00:00:00Z", "2024-02-30T00:00:00Z", "2024-04-31T00:00:00Z", "2024-13-01T00:00:00Z", "2024-01-01T25:00:00Z"]
+    bad = [("99999999.99999", good[0][1]), ("1.", good[0][1]), *[(1, t) for t in bad_times]]
+    raw = b.measurements(spark, [("A_1", n, "pm25", {"results": [{"value": v, "period": {"datetimeFrom": {"utc": t}}}]}, None)
+                                 for n, (v, t) in enumerate(good + bad)])
+    parsed = readings.parsed_readings(raw).collect()
+    assert {r.sensor_id for r in parsed if r.reason is None} == set(range(len(good)))
+    assert [r.reason for r in sorted(parsed, key=lambda r: r.sensor_id) if r.reason] == ["bad_value"] * 2 + ["bad_time"] * len(bad_times)
+
+
 def test_forecast_beats_the_last_value_and_sees_no_test_value(spark):
     chosen = random.Random(2)
     rows = []
